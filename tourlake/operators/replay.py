@@ -1,0 +1,135 @@
+"""Per-partition replay of ordered keyed messages, used when key columns vary.
+
+A keyed message changes every row whose key column holds its key value *at
+that moment*.  Whether a message reaches an existing row depends only on that
+row's own values, so rows can be replayed independently: each partition of
+rows sees the whole ordered message list and applies it with a local hash
+index.  Only inserts are global (a message inserts when no row anywhere
+matched), so they are resolved in a second pass over the messages alone.
+
+These functions run inside ``applyInPandas``; they hold one partition of rows
+and one micro-batch of messages, never a whole table.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def _clean(v):
+    if v is None:
+        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
+    if hasattr(v, "item"):
+        return v.item()
+    return v
+
+
+def _message_list(msgs: pd.DataFrame, columns: list[str]):
+    msgs = msgs.sort_values("seq", kind="stable")
+    out = []
+    seqs = msgs["seq"].tolist()
+    keys = msgs["key_column"].tolist()
+    values = {c: msgs[c].tolist() for c in columns}
+    extra = msgs["_matched"].tolist() if "_matched" in msgs.columns else [False] * len(seqs)
+    for i, seq in enumerate(seqs):
+        patch = {}
+        for c in columns:
+            v = _clean(values[c][i])
+            if v is not None:
+                patch[c] = v
+        out.append((int(seq), keys[i], patch, bool(extra[i]) if extra[i] is not None else False))
+    return out
+
+
+class _Rows:
+    """Column lists plus a value -> row-position index for each key column."""
+
+    def __init__(self, columns: list[str], key_columns: list[str]):
+        self.columns = columns
+        self.data: dict[str, list] = {c: [] for c in columns}
+        self.index: dict[str, dict] = {k: {} for k in key_columns}
+        self.n = 0
+
+    def add(self, values: dict):
+        i = self.n
+        self.n += 1
+        for c in self.columns:
+            v = values.get(c)
+            self.data[c].append(v)
+            if c in self.index and v is not None:
+                self.index[c].setdefault(v, set()).add(i)
+        return i
+
+    def load(self, pdf: pd.DataFrame):
+        cols = {c: [_clean(v) for v in pdf[c].tolist()] for c in self.columns}
+        for i in range(len(pdf)):
+            self.add({c: cols[c][i] for c in self.columns})
+
+    def matches(self, key_column: str, value):
+        return self.index[key_column].get(value)
+
+    def update(self, rows, key_column: str, patch: dict):
+        for c, v in patch.items():
+            if c == key_column:
+                continue
+            col = self.data[c]
+            idx = self.index.get(c)
+            for i in rows:
+                old = col[i]
+                if old == v:
+                    continue
+                col[i] = v
+                if idx is not None:
+                    if old is not None:
+                        bucket = idx.get(old)
+                        bucket.discard(i)
+                        if not bucket:
+                            del idx[old]
+                    idx.setdefault(v, set()).add(i)
+
+    def frame(self, dtypes: dict) -> pd.DataFrame:
+        return pd.DataFrame({c: pd.Series(self.data[c], dtype=dtypes[c]) for c in self.columns})
+
+
+def replay_existing(rows: pd.DataFrame, msgs: pd.DataFrame, columns: list[str], key_columns: list[str], dtypes: dict) -> pd.DataFrame:
+    """Apply every message in seq order to this partition's rows.
+
+    Returns the updated rows with ``_hit`` NULL, followed by one record per
+    message that matched at least one of these rows, with only ``_hit`` (its
+    seq) set.
+    """
+    table = _Rows(columns, key_columns)
+    table.load(rows)
+    hits = []
+    for seq, key_column, patch, _ in _message_list(msgs, columns):
+        found = table.matches(key_column, patch.get(key_column))
+        if found:
+            hits.append(seq)
+            table.update(list(found), key_column, patch)
+    out = table.frame(dtypes)
+    out["_hit"] = pd.Series([None] * len(out), dtype="Int64")
+    marks = pd.DataFrame({c: pd.Series([None] * len(hits), dtype=dtypes[c]) for c in columns})
+    marks["_hit"] = pd.Series(hits, dtype="Int64")
+    return pd.concat([out, marks], ignore_index=True)
+
+
+def replay_inserts(msgs: pd.DataFrame, columns: list[str], key_columns: list[str], dtypes: dict) -> pd.DataFrame:
+    """Rows created by keyed messages, given which messages matched an existing row.
+
+    ``_matched`` marks messages that reached an existing row; a message inserts
+    a row when neither an existing row nor an earlier inserted row matches it.
+    Inserted rows are then updated by later messages like any other row.
+    """
+    table = _Rows(columns, key_columns)
+    for _, key_column, patch, matched in _message_list(msgs, columns):
+        found = table.matches(key_column, patch.get(key_column))
+        if found:
+            table.update(list(found), key_column, patch)
+        elif not matched:
+            table.add(patch)
+    return table.frame(dtypes)
