@@ -20,7 +20,14 @@ def work_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        # Local mode runs on one machine, so a local folder is shared by all tasks.
+        import tempfile
+
+        d = tempfile.mkdtemp(prefix="tourlake-work-")
+        spark.sparkContext.setCheckpointDir(d)
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -52,12 +52,13 @@ def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
     return path
 
 
-def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType, below: int | None = None) -> DataFrame | None:
+def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType | None, below: int | None = None) -> DataFrame | None:
     """The newest complete version (below ``below`` when given), or None."""
     v = latest_version(spark, root, table, below)
     if v is None:
         return None
-    return spark.read.schema(schema).parquet(version_path(root, table, v))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(version_path(root, table, v))
 
 
 def read_all_versions(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
