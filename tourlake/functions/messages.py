@@ -78,16 +78,21 @@ def parse_strict_sql(text_sql: str) -> str:
 
 
 def kind_sql(v: str) -> str:
-    """JSON type name of a variant: object, array, string, number, boolean or null."""
+    """JSON type of a variant: null, object, array, string, boolean, integer (64-bit) or number."""
     def body(x):
+        def typed(t):
+            return (
+                f"CASE WHEN {t} LIKE 'OBJECT%' THEN 'object' "
+                f"WHEN {t} LIKE 'ARRAY%' THEN 'array' "
+                f"WHEN {t} = 'STRING' THEN 'string' "
+                f"WHEN {t} = 'BOOLEAN' THEN 'boolean' "
+                f"WHEN {t} = 'BIGINT' THEN 'integer' "
+                f"ELSE 'number' END"
+            )
         return (
             f"CASE WHEN {x} IS NULL THEN CAST(NULL AS STRING) "
             f"WHEN is_variant_null({x}) THEN 'null' "
-            f"WHEN schema_of_variant({x}) LIKE 'OBJECT%' THEN 'object' "
-            f"WHEN schema_of_variant({x}) LIKE 'ARRAY%' THEN 'array' "
-            f"WHEN schema_of_variant({x}) = 'STRING' THEN 'string' "
-            f"WHEN schema_of_variant({x}) = 'BOOLEAN' THEN 'boolean' "
-            f"ELSE 'number' END"
+            f"ELSE {let(f'schema_of_variant({x})', typed)} END"
         )
     return let(v, body)
 
@@ -148,7 +153,10 @@ def unwrap_json(df: DataFrame, text_col: str, prefix: str = "_u") -> DataFrame:
     ).drop(p)
     return out.withColumn(
         f"{p}_kind",
-        F.expr(f"CASE WHEN {p}_layers = 0 THEN 'invalid' ELSE {kind_sql(f'{p}_value')} END"),
+        F.expr(
+            f"CASE WHEN {p}_layers = 0 THEN 'invalid' "
+            f"ELSE replace({kind_sql(f'{p}_value')}, 'integer', 'number') END"
+        ),
     )
 
 
@@ -159,10 +167,14 @@ def ordered_fields(text: str, value: str) -> Column:
     the text; values come from the variant cast to a map.
     """
     k = _var("k")
+
+    def field(v):
+        return f"named_struct('name', {k}, 'value', {v}, 'kind', {kind_sql(v)})"
+
     return F.expr(
         let(
             f"try_cast({value} AS MAP<STRING, VARIANT>)",
-            lambda m: f"transform(json_object_keys({text}), {k} -> named_struct('name', {k}, 'value', {m}[{k}]))",
+            lambda m: f"transform(json_object_keys({text}), {k} -> {let(f'{m}[{k}]', field)})",
         )
     )
 
@@ -171,9 +183,17 @@ def ordered_fields(text: str, value: str) -> Column:
 # Each helper below may reference its ``fields`` argument several times, so it
 # must be given a lambda variable (see ``let``), never a larger expression.
 
-def _get(fs: str, name: str) -> str:
+def _get_field(fs: str, name: str) -> str:
     f = _var("f")
-    return f"try_element_at(filter({fs}, {f} -> {f}.name = {_sql_str(name)}), 1).value"
+    return f"try_element_at(filter({fs}, {f} -> {f}.name = {_sql_str(name)}), 1)"
+
+
+def _get(fs: str, name: str) -> str:
+    return f"{_get_field(fs, name)}.value"
+
+
+def _kind(fs: str, name: str) -> str:
+    return f"{_get_field(fs, name)}.kind"
 
 
 def _has(fs: str, name: str) -> str:
@@ -186,24 +206,24 @@ def _remove(fs: str, name: str) -> str:
     return f"filter({fs}, {f} -> {f}.name != {_sql_str(name)})"
 
 
-def _set(fs: str, name: str, value: str) -> str:
-    """Set a field: replaced in place when present, else appended last."""
+def _set(fs: str, name: str, value: str, kind: str) -> str:
+    """Set a field (value and its kind): replaced in place when present, else appended last."""
     n = _sql_str(name)
     f = _var("f")
     return (
         f"CASE WHEN {_has(fs, name)} "
         f"THEN transform({fs}, {f} -> CASE WHEN {f}.name = {n} "
-        f"THEN named_struct('name', {f}.name, 'value', {value}) ELSE {f} END) "
-        f"ELSE concat({fs}, array(named_struct('name', {n}, 'value', {value}))) END"
+        f"THEN named_struct('name', {f}.name, 'value', {value}, 'kind', {kind}) ELSE {f} END) "
+        f"ELSE concat({fs}, array(named_struct('name', {n}, 'value', {value}, 'kind', {kind}))) END"
     )
 
 
-def _is_object(v: str) -> str:
-    return f"coalesce(schema_of_variant({v}) LIKE 'OBJECT%', false)"
+def _is_object(kind: str) -> str:
+    return f"coalesce({kind} = 'object', false)"
 
 
-def _is_array(v: str) -> str:
-    return f"coalesce(schema_of_variant({v}) LIKE 'ARRAY%', false)"
+def _is_array(kind: str) -> str:
+    return f"coalesce({kind} = 'array', false)"
 
 
 def flatten_user_id_sql(fields: str) -> str:
@@ -211,13 +231,16 @@ def flatten_user_id_sql(fields: str) -> str:
     def body(fs):
         def with_user(u):
             def with_id(uid):
-                kept = f"CASE WHEN {uid} IS NOT NULL AND NOT is_variant_null({uid}) THEN {_set(fs, 'usuarios_id', uid)} ELSE {fs} END"
+                kept = (
+                    f"CASE WHEN {uid} IS NOT NULL AND NOT is_variant_null({uid}) "
+                    f"THEN {_set(fs, 'usuarios_id', uid, kind_sql(uid))} ELSE {fs} END"
+                )
                 return let(kept, lambda k: _remove(k, "usuarios"))
             def with_map(m):
                 return let(f"{m}['id']", with_id)
-            flattened = let(f"try_cast({u} AS MAP<STRING, VARIANT>)", with_map)
-            return f"CASE WHEN {_is_object(u)} THEN {flattened} ELSE {fs} END"
-        return let(_get(fs, "usuarios"), with_user)
+            flattened = let(f"try_cast({u}.value AS MAP<STRING, VARIANT>)", with_map)
+            return f"CASE WHEN {_is_object(u + '.kind')} THEN {flattened} ELSE {fs} END"
+        return let(_get_field(fs, "usuarios"), with_user)
     return let(fields, body)
 
 
@@ -226,20 +249,26 @@ def flatten_preference_id_sql(fields: str) -> str:
     def body(fs):
         def with_pref(pref):
             def with_map(pm):
+                def lift(nested):
+                    return _set(fs, "_idPreferencias", nested, kind_sql(nested))
                 nested = f"{pm}['_idPreferencias']"
-                lifted = f"CASE WHEN map_contains_key({pm}, '_idPreferencias') THEN {_set(fs, '_idPreferencias', nested)} ELSE {fs} END"
+                lifted = (
+                    f"CASE WHEN map_contains_key({pm}, '_idPreferencias') "
+                    f"THEN {let(nested, lift)} ELSE {fs} END"
+                )
                 return let(lifted, lambda k: _remove(k, "preferencia"))
-            return f"CASE WHEN {_is_object(pref)} THEN {let(f'try_cast({pref} AS MAP<STRING, VARIANT>)', with_map)} ELSE {fs} END"
-        return let(_get(fs, "preferencia"), with_pref)
+            cast = f"try_cast({pref}.value AS MAP<STRING, VARIANT>)"
+            return f"CASE WHEN {_is_object(pref + '.kind')} THEN {let(cast, with_map)} ELSE {fs} END"
+        return let(_get_field(fs, "preferencia"), with_pref)
     return let(fields, body)
 
 
 def rename_field_sql(fields: str, old: str = "_idTuristaXPreferencia", new: str = "_idTuristaXPreferencias") -> str:
     """Move the value of ``old`` (null included) to ``new``, replacing any value there."""
     def body(fs):
-        def moved(v):
-            return let(_remove(fs, old), lambda rest: _set(rest, new, v))
-        return f"CASE WHEN {_has(fs, old)} THEN {let(_get(fs, old), moved)} ELSE {fs} END"
+        def moved(f):
+            return let(_remove(fs, old), lambda rest: _set(rest, new, f"{f}.value", f"{f}.kind"))
+        return f"CASE WHEN {_has(fs, old)} THEN {let(_get_field(fs, old), moved)} ELSE {fs} END"
     return let(fields, body)
 
 
@@ -257,8 +286,8 @@ def element_text_sql(e: str) -> str:
 def joins_lists_sql(fields: str) -> str:
     """True when ``intereses`` is a non-empty array, which turns list joining on."""
     def body(i):
-        return f"coalesce({_is_array(i)} AND array_size(try_cast({i} AS ARRAY<VARIANT>)) > 0, false)"
-    return let(fields, lambda fs: let(_get(fs, "intereses"), body))
+        return f"coalesce({_is_array(i + '.kind')} AND array_size(try_cast({i}.value AS ARRAY<VARIANT>)) > 0, false)"
+    return let(fields, lambda fs: let(_get_field(fs, "intereses"), body))
 
 
 def join_list_fields_sql(fields: str) -> str:
@@ -267,8 +296,9 @@ def join_list_fields_sql(fields: str) -> str:
         f = _var("f")
         e = _var("e")
         joined = (
-            f"transform({fs}, {f} -> CASE WHEN {_is_array(f + '.value')} THEN named_struct('name', {f}.name, 'value', "
-            f"CAST(array_join(transform(try_cast({f}.value AS ARRAY<VARIANT>), {e} -> {element_text_sql(e)}), ',') AS VARIANT)) "
+            f"transform({fs}, {f} -> CASE WHEN {_is_array(f + '.kind')} THEN named_struct('name', {f}.name, 'value', "
+            f"CAST(array_join(transform(try_cast({f}.value AS ARRAY<VARIANT>), {e} -> {element_text_sql(e)}), ',') AS VARIANT), "
+            f"'kind', 'string') "
             f"ELSE {f} END)"
         )
         return f"CASE WHEN {joins_lists_sql(fs)} THEN {joined} ELSE {fs} END"
@@ -298,7 +328,7 @@ def queue_rules_sql(fields: str, queue: str = "queue") -> str:
 def drop_null_fields_sql(fields: str) -> str:
     """Remove top-level fields whose value is JSON null."""
     f = _var("f")
-    return f"filter({fields}, {f} -> NOT is_variant_null({f}.value))"
+    return f"filter({fields}, {f} -> {f}.kind != 'null')"
 
 
 def detect_key_sql(fields: str) -> str:
@@ -313,6 +343,17 @@ def integer_sql(v: str) -> str:
     return let(v, lambda x: f"CASE WHEN schema_of_variant({x}) = 'BIGINT' THEN variant_get({x}, '$', 'bigint') END")
 
 
+def integer_field_sql(field: str) -> str:
+    """The value of a field struct as bigint when it is a JSON integer, else NULL."""
+    return let(field, lambda f: f"CASE WHEN {f}.kind = 'integer' THEN variant_get({f}.value, '$', 'bigint') END")
+
+
+def key_field_sql(fields: str, name_sql: str) -> str:
+    """The field struct named ``name_sql`` (a SQL expression), or NULL."""
+    f = _var("f")
+    return f"try_element_at(filter({fields}, {f} -> {f}.name = {name_sql}), 1)"
+
+
 def field_value_sql(fields: str, name_sql: str) -> str:
     f = _var("f")
     return f"try_element_at(filter({fields}, {f} -> {f}.name = {name_sql}), 1).value"
@@ -344,23 +385,23 @@ def column_name_sql(target: str, field_name: str) -> str:
 def fits_sql(target: str, f: str) -> str:
     """Whether field ``f`` (struct of name and value) fits the type of its column."""
     kind = f"{COLUMN_KIND}[concat({target}, '.', lower({f}.name))]"
-    sv = f"schema_of_variant({f}.value)"
-    int32 = f"({sv} = 'BIGINT' AND variant_get({f}.value, '$', 'bigint') BETWEEN -2147483648 AND 2147483647)"
+    k = f"{f}.kind"
+    int32 = f"({k} = 'integer' AND variant_get({f}.value, '$', 'bigint') BETWEEN -2147483648 AND 2147483647)"
     return (
-        f"CASE {kind} WHEN 'string' THEN {sv} = 'STRING' "
-        f"WHEN 'long' THEN {sv} = 'BIGINT' "
+        f"CASE {kind} WHEN 'string' THEN {k} = 'string' "
+        f"WHEN 'long' THEN {k} = 'integer' "
         f"WHEN 'int' THEN {int32} "
-        f"WHEN 'int_or_bool' THEN ({int32} OR {sv} = 'BOOLEAN') "
+        f"WHEN 'int_or_bool' THEN ({int32} OR {k} = 'boolean') "
         f"ELSE false END"
     )
 
 
 def value_text_sql(f: str) -> str:
     """A checked field value as text: integers in decimal, strings as is, booleans as 1 and 0."""
-    sv = f"schema_of_variant({f}.value)"
+    k = f"{f}.kind"
     return (
-        f"CASE WHEN {sv} = 'STRING' THEN variant_get({f}.value, '$', 'string') "
-        f"WHEN {sv} = 'BOOLEAN' THEN CASE WHEN variant_get({f}.value, '$', 'boolean') THEN '1' ELSE '0' END "
+        f"CASE WHEN {k} = 'string' THEN variant_get({f}.value, '$', 'string') "
+        f"WHEN {k} = 'boolean' THEN CASE WHEN variant_get({f}.value, '$', 'boolean') THEN '1' ELSE '0' END "
         f"ELSE CAST(variant_get({f}.value, '$', 'bigint') AS STRING) END"
     )
 
@@ -368,7 +409,7 @@ def value_text_sql(f: str) -> str:
 def reason_after_rules_sql(fields: str, target: str) -> str:
     """Reject reason found after the queue rules and null dropping, NULL when the fields fit."""
     def body(fs):
-        non_scalar = f"exists({fs}, f -> {_is_object('f.value')} OR {_is_array('f.value')})"
+        non_scalar = f"exists({fs}, f -> f.kind IN ('object', 'array'))"
         unknown = (
             f"(exists({fs}, f -> NOT array_contains({COLUMNS_BY_TABLE}[{target}], lower(f.name))) "
             f"OR size(array_distinct(transform({fs}, f -> lower(f.name)))) < size({fs}))"

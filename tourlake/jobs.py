@@ -209,7 +209,7 @@ def _names(fields_sql: str) -> F.Column:
 
 
 def _integer_field(fields_sql: str, name: str) -> F.Column:
-    return F.expr(M.let(fields_sql, lambda fs: M.integer_sql(M.field_value_sql(fs, M._sql_str(name)))))
+    return F.expr(M.let(fields_sql, lambda fs: M.integer_field_sql(M.key_field_sql(fs, M._sql_str(name)))))
 
 
 def flatten_user_id(spark, base):
@@ -233,8 +233,8 @@ def join_list_fields(spark, base):
     df = _objects(spark, base, list(schemas.INTEREST_QUEUES)).withColumn("_r", F.expr(M.join_list_fields_sql("fields")))
 
     def text_of(name):
-        return F.expr(M.let(M.field_value_sql("_r", M._sql_str(name)),
-                            lambda v: f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') END"))
+        return F.expr(M.let(M.key_field_sql("_r", M._sql_str(name)),
+                            lambda f: f"CASE WHEN {f}.kind = 'string' THEN variant_get({f}.value, '$', 'string') END"))
 
     return df.select(
         "seq", text_of("intereses").alias("intereses"), text_of("pais").alias("pais"),
@@ -251,7 +251,7 @@ def detect_key(spark, base):
     df = _objects(spark, base, list(schemas.ROUTES))
     return df.select(
         "seq", "queue", F.col("key_field").alias("key_column"),
-        F.expr(M.integer_sql(M.field_value_sql("clean", "key_field"))).alias("key_value"),
+        "key_value",
     )
 
 

@@ -14,9 +14,17 @@ from tourlake import schemas
 from tourlake.functions import messages as M
 
 
-def distinct_envelopes(envelopes: DataFrame) -> DataFrame:
-    """One row per ``seq``: envelopes with equal ``seq`` are replayed copies of one message."""
-    return envelopes.dropDuplicates(["seq"])
+def distinct_envelopes(envelopes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per ``seq``: envelopes with equal ``seq`` are replayed copies of one message.
+
+    The envelopes are hash-partitioned on ``seq`` into a fixed number of
+    partitions (default ``spark.sql.shuffle.partitions``) so the CPU-heavy
+    parsing that follows keeps its parallelism; the deduplication then runs
+    inside each partition without a second shuffle.
+    """
+    spark = envelopes.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return envelopes.repartition(n, "seq").dropDuplicates(["seq"])
 
 
 def route_messages(envelopes: DataFrame) -> DataFrame:
@@ -58,7 +66,7 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
         F.when(accepted, F.expr(M.column_name_sql("target", "key_field"))),
     ).withColumn(
         "key_value",
-        F.expr(M.integer_sql(M.field_value_sql("clean", "key_field"))),
+        F.expr(M.integer_field_sql(M.key_field_sql("clean", "key_field"))),
     ).withColumn(
         "patch",
         F.when(accepted, F.expr(M.patch_sql("clean", "target"))),

@@ -131,7 +131,7 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
 
     session.work_dir(spark)
     session.ship_package(spark)
-    keyed = keyed.withColumn("_kv", key_value(used)).checkpoint()
+    keyed = session.materialize(keyed.withColumn("_kv", key_value(used)), "keyed-messages")
     flagged = table
     markers = []
     for i, k in enumerate(used):
@@ -144,10 +144,10 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
         touched_flag = touched_flag | m
     flagged = flagged.withColumn("_touched", touched_flag).select(*columns, "_touched")
     untouched = flagged.filter(~F.col("_touched")).select(*columns)
-    touched = flagged.filter(F.col("_touched")).select(*columns).checkpoint()
+    touched = session.materialize(flagged.filter(F.col("_touched")).select(*columns), "touched-rows")
 
     n_touched = touched.count()
-    parts = max(1, math.ceil(n_touched / ROWS_PER_TASK))
+    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_touched / ROWS_PER_TASK))
     dtypes = _pandas_dtypes(schema)
     out_schema = T.StructType(schema.fields + [T.StructField("_hit", T.LongType())])
     msg_cols = ["seq", "key_column", *columns]
@@ -162,8 +162,8 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
         rows_p.groupBy("_p")
         .cogroup(msgs_p.groupBy("_p"))
         .applyInPandas(run_existing, out_schema)
-        .checkpoint()
     )
+    replayed = session.materialize(replayed, "replayed-rows")
     hits = replayed.filter(F.col("_hit").isNotNull()).select(F.col("_hit").alias("seq")).distinct().withColumn("_matched", F.lit(True))
     msgs_m = keyed.select(*msg_cols).join(hits, "seq", "left").withColumn(
         "_matched", F.coalesce(F.col("_matched"), F.lit(False))

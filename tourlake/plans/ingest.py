@@ -19,7 +19,8 @@ from tourlake.sources import versions as V
 def parse_batch(envelopes: DataFrame) -> DataFrame:
     """Deduplicated, parsed envelopes, materialised once for the seven consumers."""
     parsed = N.parse_envelopes(N.distinct_envelopes(envelopes))
-    return parsed.select("seq", "queue", "body", "target", "reason", "key_field", "key_column", "patch").checkpoint()
+    kept = parsed.select("seq", "queue", "body", "target", "reason", "key_field", "key_column", "patch")
+    return session.materialize(kept, "parsed-envelopes")
 
 
 def apply_batch(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -60,3 +60,16 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.join("tourlake", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(path)
     sc._tourlake_shipped = True
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh Parquet folder in the work folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the stored files,
+    not from the whole upstream plan) and, unlike ``DataFrame.checkpoint``,
+    computes the plan only once.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
