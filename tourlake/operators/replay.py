@@ -13,6 +13,7 @@ and one micro-batch of messages, never a whole table.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 
 
@@ -47,53 +48,75 @@ def _message_list(msgs: pd.DataFrame, columns: list[str]):
 
 
 class _Rows:
-    """Column lists plus a value -> row-position index for each key column."""
+    """Rows as NumPy object columns plus a value -> row-positions index per key column.
 
-    def __init__(self, columns: list[str], key_columns: list[str]):
+    A message that reaches many rows (a hot service or provider) updates them
+    with one vectorised assignment, and moving those rows to a new key value
+    appends one position array to that value's bucket.  Buckets are cleaned
+    lazily: a lookup joins its arrays, keeps the positions whose value still
+    matches and stores them back as one array.
+    """
+
+    def __init__(self, columns: list[str], key_columns: list[str], capacity: int):
         self.columns = columns
-        self.data: dict[str, list] = {c: [] for c in columns}
+        self.data = {c: np.empty(max(capacity, 1), dtype=object) for c in columns}
         self.index: dict[str, dict] = {k: {} for k in key_columns}
         self.n = 0
 
+    def load(self, pdf: pd.DataFrame):
+        n = len(pdf)
+        for c in self.columns:
+            s = pdf[c].astype(object)
+            self.data[c][:n] = s.where(s.notna(), None).to_numpy()
+        self.n = n
+        for k, idx in self.index.items():
+            values = pdf[k]
+            present = np.flatnonzero(values.notna().to_numpy())
+            if len(present):
+                groups = pd.Series(present).groupby(values.iloc[present].to_numpy()).indices
+                for v, pos in groups.items():
+                    idx[_clean(v)] = [present[pos]]
+
     def add(self, values: dict):
         i = self.n
         self.n += 1
         for c in self.columns:
             v = values.get(c)
-            self.data[c].append(v)
+            self.data[c][i] = v
             if c in self.index and v is not None:
-                self.index[c].setdefault(v, set()).add(i)
-        return i
-
-    def load(self, pdf: pd.DataFrame):
-        cols = {c: [_clean(v) for v in pdf[c].tolist()] for c in self.columns}
-        for i in range(len(pdf)):
-            self.add({c: cols[c][i] for c in self.columns})
-
-    def matches(self, key_column: str, value):
-        return self.index[key_column].get(value)
-
-    def update(self, rows, key_column: str, patch: dict):
+                self.index[c].setdefault(v, []).append(np.array([i], dtype=np.int64))
+
+    def matches(self, key_column: str, value) -> np.ndarray:
+        if value is None:
+            return _EMPTY
+        idx = self.index[key_column]
+        bucket = idx.get(value)
+        if not bucket:
+            return _EMPTY
+        cand = bucket[0] if len(bucket) == 1 else np.unique(np.concatenate(bucket))
+        live = cand[self.data[key_column][cand] == value]
+        if len(live):
+            idx[value] = [live]
+        else:
+            del idx[value]
+        return live
+
+    def update(self, rows: np.ndarray, key_column: str, patch: dict):
         for c, v in patch.items():
             if c == key_column:
                 continue
             col = self.data[c]
-            idx = self.index.get(c)
-            for i in rows:
-                old = col[i]
-                if old == v:
-                    continue
-                col[i] = v
-                if idx is not None:
-                    if old is not None:
-                        bucket = idx.get(old)
-                        bucket.discard(i)
-                        if not bucket:
-                            del idx[old]
-                    idx.setdefault(v, set()).add(i)
+            if c in self.index:
+                moved = rows[col[rows] != v]
+                if len(moved):
+                    self.index[c].setdefault(v, []).append(moved)
+            col[rows] = v
 
     def frame(self, dtypes: dict) -> pd.DataFrame:
-        return pd.DataFrame({c: pd.Series(self.data[c], dtype=dtypes[c]) for c in self.columns})
+        return pd.DataFrame({c: pd.Series(self.data[c][: self.n], dtype=dtypes[c]) for c in self.columns})
+
+
+_EMPTY = np.empty(0, dtype=np.int64)
 
 
 def replay_existing(rows: pd.DataFrame, msgs: pd.DataFrame, columns: list[str], key_columns: list[str], dtypes: dict) -> pd.DataFrame:
@@ -103,14 +126,14 @@ def replay_existing(rows: pd.DataFrame, msgs: pd.DataFrame, columns: list[str],
     message that matched at least one of these rows, with only ``_hit`` (its
     seq) set.
     """
-    table = _Rows(columns, key_columns)
+    table = _Rows(columns, key_columns, len(rows))
     table.load(rows)
     hits = []
     for seq, key_column, patch, _ in _message_list(msgs, columns):
         found = table.matches(key_column, patch.get(key_column))
-        if found:
+        if len(found):
             hits.append(seq)
-            table.update(list(found), key_column, patch)
+            table.update(found, key_column, patch)
     out = table.frame(dtypes)
     out["_hit"] = pd.Series([None] * len(out), dtype="Int64")
     marks = pd.DataFrame({c: pd.Series([None] * len(hits), dtype=dtypes[c]) for c in columns})
@@ -125,11 +148,12 @@ def replay_inserts(msgs: pd.DataFrame, columns: list[str], key_columns: list[str
     a row when neither an existing row nor an earlier inserted row matches it.
     Inserted rows are then updated by later messages like any other row.
     """
-    table = _Rows(columns, key_columns)
-    for _, key_column, patch, matched in _message_list(msgs, columns):
+    messages = _message_list(msgs, columns)
+    table = _Rows(columns, key_columns, len(messages))
+    for _, key_column, patch, matched in messages:
         found = table.matches(key_column, patch.get(key_column))
-        if found:
-            table.update(list(found), key_column, patch)
+        if len(found):
+            table.update(found, key_column, patch)
         elif not matched:
             table.add(patch)
     return table.frame(dtypes)
