@@ -154,3 +154,22 @@ def test_reject_summary_counts_each_seq_once(spark):
     got = {(r.queue, r.reason): r.total for r in N.reject_summary(N.parse_envelopes(N.distinct_envelopes(env))).collect()}
     assert got == {("nope", "unknown_queue"): 1, ("queue_reservas", "not_an_object"): 1}
     assert len(items) == 3
+
+
+def test_late_envelopes_match_brute_force(spark):
+    import datetime as dt
+
+    from tourlake.operators import arrival
+
+    t0 = dt.datetime(2026, 1, 1)
+    # Arrival positions and publish times made up for the test; None is an unknown time.
+    times = [0, 10, 20, None, 200, 50, 210, 90, 300, 30]
+    rows = [(i + 1, "q", None if m is None else t0 + dt.timedelta(minutes=m), b"{}") for i, m in enumerate(times)]
+    env = spark.createDataFrame(rows, schemas.ENVELOPE)
+    got = sorted((r.seq, r.lag_seconds) for r in arrival.late_envelopes(env, 3600, rows_per_bucket=3).collect())
+    want = []
+    for i, m in enumerate(times):
+        before = [x for x in times[:i] if x is not None]
+        if m is not None and before and (max(before) - m) * 60 > 3600:
+            want.append((i + 1, (max(before) - m) * 60))
+    assert got == sorted(want)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tourlake import schemas, session
 from tourlake.functions import messages as M
+from tourlake.operators import arrival as A
 from tourlake.operators import normalize as N
 from tourlake.operators import upsert as U
 from tourlake.plans import export as X
@@ -33,6 +34,11 @@ def _parsed(spark: SparkSession, base: str) -> DataFrame:
     return N.parse_envelopes(N.distinct_envelopes(S.read_envelopes(spark, base)))
 
 
+def _accepted(spark: SparkSession, base: str) -> DataFrame:
+    """Accepted messages from a parse that is written once, for jobs that read them several times."""
+    return N.normalize_messages(I.parse_batch(S.read_envelopes(spark, base)))
+
+
 # ---- reports -----------------------------------------------------------------
 
 def admin_dashboard(spark, base):
@@ -161,6 +167,11 @@ def dedup_envelopes(spark, base):
     return N.distinct_envelopes(S.read_envelopes(spark, base))
 
 
+def late_envelopes(spark, base):
+    """Envelopes published more than an hour before some envelope that arrived earlier."""
+    return A.late_envelopes(N.distinct_envelopes(S.read_envelopes(spark, base)))
+
+
 def route_messages(spark, base):
     return N.route_messages(N.distinct_envelopes(S.read_envelopes(spark, base)))
 
@@ -189,7 +200,7 @@ def decode_utf8(spark, base):
 
 
 def _valid_utf8(spark, base) -> DataFrame:
-    return _parsed(spark, base).filter(F.col("text").isNotNull())
+    return N.keep_where(_parsed(spark, base), F.col("text").isNotNull())
 
 
 def unwrap_json(spark, base):
@@ -201,7 +212,7 @@ def require_object(spark, base):
 
 
 def _objects(spark, base, queues) -> DataFrame:
-    return _parsed(spark, base).filter((F.col("_u_kind") == "object") & F.col("queue").isin(*queues))
+    return N.keep_where(_parsed(spark, base), (F.col("_u_kind") == "object") & F.col("queue").isin(*queues))
 
 
 def _names(fields_sql: str) -> F.Column:
@@ -276,14 +287,14 @@ def key_column_profile(spark, base):
 
 
 def upsert_runs(spark, base):
-    accepted = N.normalize_messages(_parsed(spark, base)).filter(F.col("key_column").isNotNull())
+    accepted = _accepted(spark, base).filter(F.col("key_column").isNotNull())
     return U.upsert_runs(accepted)
 
 
 # ---- upserts on bookings -----------------------------------------------------
 
 def _booking_patches(spark, base) -> DataFrame:
-    return N.typed_patches(N.normalize_messages(_parsed(spark, base)), "bookings")
+    return N.typed_patches(_accepted(spark, base), "bookings")
 
 
 def _id_keyed_bookings(spark, base) -> DataFrame:
@@ -321,7 +332,7 @@ def append_keyless(spark, base):
     """Append every accepted tourist-profile message to a stored copy of the tourists table."""
     path = session.new_folder(spark, "tourists")
     S.read_table(spark, base, "tourists").write.parquet(path)
-    patches = N.typed_patches(N.normalize_messages(_parsed(spark, base)), "tourists")
+    patches = N.typed_patches(_accepted(spark, base), "tourists")
     patches.filter(F.col("key_column").isNull()).select(*schemas.column_names("tourists")).write.mode("append").parquet(path)
     return spark.read.schema(schemas.TOURISTS).parquet(path)
 
@@ -329,7 +340,7 @@ def append_keyless(spark, base):
 def upsert_sink(spark, base):
     """Final services table written as a complete version, then read back from the newest version."""
     root = session.new_folder(spark, "state")
-    patches = N.typed_patches(N.normalize_messages(_parsed(spark, base)), "services")
+    patches = N.typed_patches(_accepted(spark, base), "services")
     merged = U.apply_messages(spark, S.read_table(spark, base, "services"), patches, schemas.SERVICES)
     V.write_version(merged, root, "services", 0)
     return V.read_version(spark, root, "services", schemas.SERVICES)

@@ -27,6 +27,18 @@ def distinct_envelopes(envelopes: DataFrame, partitions: int | None = None) -> D
     return envelopes.repartition(n, "seq").dropDuplicates(["seq"])
 
 
+def keep_where(df: DataFrame, condition: F.Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds.
+
+    Written as a generator (each row yields one row or none) rather than a
+    filter: the optimizer pushes a filter below the projections that compute
+    its columns, which would parse every envelope twice, once for the
+    condition and once for the output.
+    """
+    kept = df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep"))
+    return kept.drop("_keep")
+
+
 def route_messages(envelopes: DataFrame) -> DataFrame:
     """Each envelope with the table its queue feeds (NULL for other queues)."""
     return envelopes.select("seq", "queue", M.route_expr("queue").alias("target"))
@@ -76,14 +88,12 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def reject_messages(parsed: DataFrame) -> DataFrame:
     """Envelopes that cannot be applied, with the first reason that applies."""
-    return parsed.filter(F.col("reason").isNotNull()).select("seq", "queue", "body", "reason")
+    return keep_where(parsed, F.col("reason").isNotNull()).select("seq", "queue", "body", "reason")
 
 
 def normalize_messages(parsed: DataFrame) -> DataFrame:
     """Accepted messages as patches: table, key column (table spelling) and column -> value text."""
-    return parsed.filter(F.col("reason").isNull()).select(
-        "seq", "target", "key_column", "patch"
-    )
+    return keep_where(parsed, F.col("reason").isNull()).select("seq", "target", "key_column", "patch")
 
 
 def typed_patches(accepted: DataFrame, table: str) -> DataFrame:
@@ -109,7 +119,7 @@ def reject_summary(parsed: DataFrame) -> DataFrame:
 def key_column_profile(parsed: DataFrame) -> DataFrame:
     """Accepted messages per queue and detected key field, spelt as in the message."""
     return (
-        parsed.filter(F.col("reason").isNull())
+        keep_where(parsed, F.col("reason").isNull())
         .groupBy("queue", F.col("key_field").alias("key_column"))
         .agg(F.count(F.lit(1)).alias("total"))
     )
