@@ -68,9 +68,11 @@ def parse_strict_sql(text_sql: str) -> str:
     def body(t):
         def inner(w):
             two = f"try_parse_json(concat('[', {t}, ',0]'))"
+            # Leftover text can only close the array early if it holds a ']'.
+            closes_early = f"(instr({t}, ']') > 0 AND coalesce(array_size(try_cast({two} AS ARRAY<VARIANT>)), 0) != 2)"
             return (
                 f"CASE WHEN array_size(try_cast({w} AS ARRAY<VARIANT>)) = 1 "
-                f"AND array_size(try_cast({two} AS ARRAY<VARIANT>)) = 2 "
+                f"AND NOT {closes_early} "
                 f"THEN variant_get({w}, '$[0]') END"
             )
         return let(f"try_parse_json(concat('[', {t}, ']'))", inner)
