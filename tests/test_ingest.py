@@ -114,3 +114,10 @@ def test_versions_ignore_incomplete_folders(spark):
     V.write_version(df.union(df), root, "t", 1)
     os.remove(V.version_path(root, "t", 1).replace("file:", "") + "/_SUCCESS")
     assert V.latest_version(spark, root, "t") == 0
+
+
+def test_batch_ingest_in_bounded_chunks_equals_one_batch(spark, odd_model):
+    folder = data_dir("odd")
+    got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder),
+                         session.new_folder(spark, "state"), max_batch_envelopes=3000)
+    assert spark_rows(got) == odd_model[0]

@@ -36,7 +36,8 @@ def late_envelopes(envelopes: DataFrame, threshold_seconds: int = 3600, rows_per
     summary = df.groupBy("_b").agg(F.max("published_at").alias("_bmax"))
     ws = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_before", F.max("_bmax").over(ws)).select("_b", "_before")
-    out = df.join(F.broadcast(summary), "_b")
+    # One summary row per bucket of ``rows_per_bucket`` envelopes: small at any scale.
+    out = df.join(F.broadcast(summary) if buckets <= 1_000_000 else summary, "_b")
     newest = F.greatest(F.col("_local"), F.col("_before"))
     lag = F.unix_timestamp(newest) - F.unix_timestamp(F.col("published_at"))
     return out.select("seq", "queue", "published_at", newest.alias("newest_before"), lag.cast("bigint").alias("lag_seconds")).filter(

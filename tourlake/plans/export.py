@@ -15,7 +15,7 @@ def json_records(df: DataFrame) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write one JSON object per line; a report without rows still gets its folder."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def read_records(spark: SparkSession, path: str, report: str | None = None) -> DataFrame:

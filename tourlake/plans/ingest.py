@@ -79,9 +79,41 @@ def read_state(spark: SparkSession, root: str, below: int | None = None) -> dict
     return {n: V.read_version(spark, root, n, st, below) for n, st in schemas.TABLES.items()}
 
 
+# Largest number of envelopes applied as one batch; a backfill above it runs as
+# several batches in seq order, which bounds the per-batch replay and insert work.
+MAX_BATCH_ENVELOPES = 1_000_000
+
+
+def seq_chunks(envelopes: DataFrame, max_rows: int) -> list[tuple[int, int]]:
+    """Contiguous seq ranges [lo, hi) holding about ``max_rows`` envelopes each."""
+    stats = envelopes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not stats["n"]:
+        return []
+    pieces = max(1, -(-stats["n"] // max_rows))
+    if pieces == 1:
+        return [(stats["lo"], stats["hi"] + 1)]
+    cuts = envelopes.approxQuantile("seq", [i / pieces for i in range(1, pieces)], 0.001)
+    bounds = [stats["lo"]] + sorted({int(c) for c in cuts if stats["lo"] < c <= stats["hi"]}) + [stats["hi"] + 1]
+    return list(zip(bounds[:-1], bounds[1:]))
+
+
 def batch_ingest(spark: SparkSession, tables: dict[str, DataFrame], envelopes: DataFrame, root: str,
-                 declared_keys: dict[str, str | None] | None = None) -> DataFrame:
-    """Backfill: apply the whole envelope table as one batch, write version 0, read it back as rows."""
-    new_tables, rejects = apply_batch(spark, tables, envelopes, declared_keys)
-    write_state(spark, root, new_tables, rejects, 0)
-    return tables_as_rows(read_state(spark, root))
+                 declared_keys: dict[str, str | None] | None = None,
+                 max_batch_envelopes: int = MAX_BATCH_ENVELOPES) -> DataFrame:
+    """Backfill: apply the whole envelope table in seq order and read the final tables back as rows.
+
+    Envelopes are applied in contiguous seq ranges of bounded size; each range
+    writes versions like one micro-batch of the stream, so the result is the
+    stream's result for the same input.
+    """
+    current = tables
+    for version, (lo, hi) in enumerate(seq_chunks(envelopes, max_batch_envelopes)):
+        chunk = envelopes.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
+        new_tables, rejects = apply_batch(spark, current, chunk, declared_keys)
+        changed = [n for n in schemas.TABLES if new_tables[n] is not current[n]]
+        write_state(spark, root, new_tables, rejects, version, changed)
+        current = {
+            n: (V.read_version(spark, root, n, schemas.TABLES[n]) if n in changed else current[n])
+            for n in schemas.TABLES
+        }
+    return tables_as_rows(current)
