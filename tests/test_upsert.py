@@ -98,3 +98,14 @@ def test_upsert_runs(spark):
     got = sorted(tuple(r) for r in U.upsert_runs(keyed, rows_per_bucket=2).collect())
     assert got == [("bookings", 1, "id", 1, 2, 2), ("bookings", 2, "_idturista", 5, 5, 1),
                    ("bookings", 3, "id", 9, 9, 1), ("services", 1, "serviceid", 3, 3, 1)]
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1_000_000])
+def test_hot_value_fallback_and_routing_agree(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(U, "ROWS_PER_TASK", rows_per_task)
+    rows = [{"id": 1, "_idServicio": 5, "_idTurista": 7}, {"id": 1, "_idServicio": 6, "_idTurista": 8},
+            {"id": 2, "_idServicio": 5, "_idTurista": 7}, {"id": 3, "_idServicio": 9, "_idTurista": 9}]
+    msgs = [(1, "id", {"id": 1, "estado": "a"}), (2, "_idServicio", {"_idServicio": 5, "id": 3}),
+            (3, "id", {"id": 3, "estado": "b"}), (4, "id", {"id": 4, "_idTurista": 7}),
+            (5, "_idTurista", {"_idTurista": 7, "estado": "c"}), (6, "id", {"id": 2, "estado": "d"})]
+    assert apply(spark, rows, msgs) == expected(rows, msgs)

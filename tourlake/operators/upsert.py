@@ -117,13 +117,14 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     1. Rows whose original value in a used key column equals some message's
        key value are the only rows any message can reach (a row is first
        reached through its original values); the rest pass through untouched.
-    2. Touched rows are hash-partitioned; each partition replays the batch's
-       messages in order (messages are replicated to every partition).
+    2. Touched rows are partitioned and each partition replays, in seq order,
+       the messages that can reach it (see ``_route``).
     3. Messages that reached no existing row are replayed once more over the
        rows they insert, in one task per batch.
     """
     columns = schema.fieldNames()
-    used = sorted(r[0] for r in keyed.select("key_column").distinct().collect())
+    counts = {r[0]: r[1] for r in keyed.groupBy("key_column").count().collect()}
+    used = sorted(counts)
     if not used:
         return table
     if len(used) == 1:
@@ -132,11 +133,12 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     session.work_dir(spark)
     session.ship_package(spark)
     keyed = session.materialize(keyed.withColumn("_kv", key_value(used)), "keyed-messages")
+    n_keyed = sum(counts.values())
     flagged = table
     markers = []
     for i, k in enumerate(used):
         ks = keyed.filter(F.col("key_column") == k).select(F.col("_kv").alias(f"_t{i}")).distinct()
-        ks = _maybe_broadcast(ks, keyed.count())
+        ks = _maybe_broadcast(ks, n_keyed)
         flagged = flagged.join(ks, flagged[k] == ks[f"_t{i}"], "left")
         markers.append(F.col(f"_t{i}").isNotNull())
     touched_flag = markers[0]
@@ -148,23 +150,19 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
 
     n_touched = touched.count()
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_touched / ROWS_PER_TASK))
+    route_col = max(used, key=lambda k: counts[k])
+    rows_p, msgs_p = _route(touched, keyed, columns, used, route_col, parts, n_keyed)
+
     dtypes = _pandas_dtypes(schema)
     out_schema = T.StructType(schema.fields + [T.StructField("_hit", T.LongType())])
-    msg_cols = ["seq", "key_column", *columns]
-
-    rows_p = touched.withColumn("_p", F.pmod(F.xxhash64(*columns), F.lit(parts)))
-    msgs_p = keyed.select(*msg_cols).withColumn("_p", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def run_existing(rows_pdf, msgs_pdf):
         return replay.replay_existing(rows_pdf, msgs_pdf, columns, used, dtypes)
 
-    replayed = (
-        rows_p.groupBy("_p")
-        .cogroup(msgs_p.groupBy("_p"))
-        .applyInPandas(run_existing, out_schema)
-    )
+    replayed = rows_p.groupBy("_p").cogroup(msgs_p.groupBy("_p")).applyInPandas(run_existing, out_schema)
     replayed = session.materialize(replayed, "replayed-rows")
     hits = replayed.filter(F.col("_hit").isNotNull()).select(F.col("_hit").alias("seq")).distinct().withColumn("_matched", F.lit(True))
+    msg_cols = ["seq", "key_column", *columns]
     msgs_m = keyed.select(*msg_cols).join(hits, "seq", "left").withColumn(
         "_matched", F.coalesce(F.col("_matched"), F.lit(False))
     )
@@ -179,6 +177,46 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     )
 
 
+def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[str], route_col: str,
+           parts: int, n_keyed: int) -> tuple[DataFrame, DataFrame]:
+    """Assign replay partitions to touched rows and to the messages each partition needs.
+
+    Rows are placed by the hash of their value in ``route_col`` (the most
+    common key column of the batch).  A message keyed on ``route_col`` with
+    value v can only reach rows whose ``route_col`` is v now; such a row either
+    held v from the start (and sits in v's partition) or got v from a message
+    keyed on another column that carries v.  So a ``route_col`` message goes
+    only to v's partition unless some message keyed on another column carries
+    v; every other message goes to all partitions.  When one value holds too
+    many rows for one task, rows are spread by all columns and every message
+    goes everywhere.
+    """
+    msg_cols = ["seq", "key_column", *columns]
+    hottest = (
+        touched.filter(F.col(route_col).isNotNull()).groupBy(route_col).count()
+        .agg(F.max("count")).first()[0] or 0
+    )
+    spread = F.pmod(F.xxhash64(*columns), F.lit(parts))
+    everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
+    if hottest > ROWS_PER_TASK // 2:
+        rows_p = touched.withColumn("_p", spread)
+        msgs_p = keyed.select(*msg_cols).withColumn("_p", F.explode(everywhere))
+        return rows_p, msgs_p
+    owner = F.pmod(F.xxhash64(F.col(route_col)), F.lit(parts))
+    rows_p = touched.withColumn("_p", F.when(F.col(route_col).isNotNull(), owner).otherwise(spread))
+    carried = (
+        keyed.filter((F.col("key_column") != route_col) & F.col(route_col).isNotNull())
+        .select(F.col(route_col).alias("_carried")).distinct().withColumn("_shared", F.lit(True))
+    )
+    carried = _maybe_broadcast(carried, n_keyed)
+    msgs = keyed.join(carried, keyed["_kv"] == carried["_carried"], "left")
+    local = (F.col("key_column") == route_col) & F.col("_shared").isNull()
+    msgs_p = msgs.select(*msg_cols, F.col("_kv"), local.alias("_local")).withColumn(
+        "_p", F.explode(F.when(F.col("_local"), F.array(F.pmod(F.xxhash64(F.col("_kv")), F.lit(parts)))).otherwise(everywhere))
+    ).select(*msg_cols, "_p")
+    return rows_p, msgs_p
+
+
 def apply_messages(spark: SparkSession, table: DataFrame, patches: DataFrame, schema: T.StructType) -> DataFrame:
     """Apply all patches of one table: keyed ones in seq order, keyless ones appended."""
     columns = schema.fieldNames()
