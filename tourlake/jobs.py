@@ -309,14 +309,16 @@ def match_existing(spark, base):
 
 def partial_update(spark, base):
     cols = schemas.column_names("bookings")
-    folded = U.fold_patches(_id_keyed_bookings(spark, base), "id", cols)
-    return U.partial_update(S.read_table(spark, base, "bookings"), folded, "id", cols)
+    patches = _id_keyed_bookings(spark, base)
+    folded = U.fold_patches(patches, "id", cols)
+    return U.partial_update(S.read_table(spark, base, "bookings"), folded, "id", cols, patches.count())
 
 
 def insert_missing(spark, base):
     cols = schemas.column_names("bookings")
-    folded = U.fold_patches(_id_keyed_bookings(spark, base), "id", cols)
-    return U.insert_missing(S.read_table(spark, base, "bookings"), folded, "id", cols)
+    patches = _id_keyed_bookings(spark, base)
+    folded = U.fold_patches(patches, "id", cols)
+    return U.insert_missing(S.read_table(spark, base, "bookings"), folded, "id", cols, patches.count())
 
 
 def ordered_upsert(spark, base):

@@ -53,9 +53,15 @@ def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
-def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Overwrite the folded columns on every table row whose key matches; NULL keys never match."""
+def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[str], folded_rows: int | None = None) -> DataFrame:
+    """Overwrite the folded columns on every table row whose key matches; NULL keys never match.
+
+    The folded side has one row per key of the batch; when its size is known
+    to be small it is broadcast, so the table is scanned once and not shuffled.
+    """
     f = folded.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_p_{c}") for c in columns if c != key])
+    if folded_rows is not None:
+        f = _maybe_broadcast(f, folded_rows)
     joined = table.join(f, table[key] == f["_k"], "left")
     return joined.select(
         *[
@@ -65,25 +71,45 @@ def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[
     )
 
 
-def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Folded patches whose key value is held by no table row, as new rows."""
-    existing = table.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
-    return folded.join(existing, folded[key] == existing["_k"], "left_anti").select(*columns)
+def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[str], folded_rows: int | None = None) -> DataFrame:
+    """Folded patches whose key value is held by no table row, as new rows.
+
+    The keys the table already holds are found by a semi-join of the table's
+    key column against the (broadcast, when small) batch keys, so only batch
+    sized data is shuffled; the anti-join then runs between two small sides.
+    """
+    keys = folded.select(F.col(key).alias("_k"))
+    if folded_rows is not None:
+        keys = _maybe_broadcast(keys, folded_rows)
+    existing = table.select(F.col(key).alias("_e")).join(keys, F.col("_e") == F.col("_k"), "left_semi").distinct()
+    return folded.join(existing, folded[key] == existing["_e"], "left_anti").select(*columns)
 
 
 def ordered_upsert(table: DataFrame, patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Apply patches that all key on ``key``: fold, update matching rows, insert the rest."""
     folded = fold_patches(patches, key, columns)
-    return partial_update(table, folded, key, columns).unionByName(insert_missing(table, folded, key, columns))
+    n = patches.count()
+    return partial_update(table, folded, key, columns, n).unionByName(insert_missing(table, folded, key, columns, n))
 
 
 def match_existing(table: DataFrame, keyed: DataFrame, columns: list[str]) -> DataFrame:
-    """For each keyed message, whether a table row holds its key value in its key column."""
+    """For each keyed message, whether a table row holds its key value in its key column.
+
+    Per key column, the message values (batch sized, broadcast when small) are
+    semi-joined with the table's column, so the table itself is not shuffled.
+    """
+    n = keyed.count()
     out = None
     for k in schemas_key_columns(columns):
-        values = table.select(F.col(k).alias("_v")).filter(F.col("_v").isNotNull()).distinct().withColumn("_m", F.lit(True))
         part = keyed.filter(F.col("key_column") == k).select("seq", "key_column", F.col(k).alias("key_value"))
-        part = part.join(values, part["key_value"] == values["_v"], "left").select(
+        wanted = _maybe_broadcast(part.select(F.col("key_value").alias("_w")).distinct(), n)
+        held = (
+            table.select(F.col(k).alias("_v"))
+            .join(wanted, F.col("_v") == F.col("_w"), "left_semi")
+            .distinct()
+            .withColumn("_m", F.lit(True))
+        )
+        part = part.join(held, part["key_value"] == held["_v"], "left").select(
             "seq", "key_column", "key_value", F.coalesce(F.col("_m"), F.lit(False)).alias("matched")
         )
         out = part if out is None else out.unionByName(part)
