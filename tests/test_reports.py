@@ -166,3 +166,11 @@ def test_reports_on_odd_rows(spark, name):
         con.execute(f"CREATE VIEW {n} AS SELECT * FROM '{data_dir('odd')}/{n}.parquet'")
     got = collections.Counter(rows(getattr(jobs, name)(spark, data_dir("odd"))))
     assert got == collections.Counter(tuple(r) for r in con.execute(SQL_OF[name]).fetchall())
+
+
+def test_catalog_tables_feed_reports(spark, t):
+    from tourlake.sources import tables as S
+
+    t["services"].createOrReplaceTempView("services_in_catalog")
+    services = S.read_catalog_table(spark, "services", "services_in_catalog")
+    assert rows(R.admin_dashboard(services)) == [("Todos", 6, 3, 1)]
