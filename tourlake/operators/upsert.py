@@ -24,7 +24,7 @@ from tourlake import schemas, session
 from tourlake.operators import replay
 
 # Key sets up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 # Target number of table rows per replay task.
 ROWS_PER_TASK = 200_000
 
