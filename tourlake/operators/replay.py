@@ -8,7 +8,7 @@ index.  Only inserts are global (a message inserts when no row anywhere
 matched), so they are resolved in a second pass over the messages alone.
 
 These functions run inside ``applyInPandas``; they hold one partition of rows
-and one micro-batch of messages, never a whole table.
+and the messages routed to it, never a whole table.
 """
 
 from __future__ import annotations
@@ -30,13 +30,14 @@ def _clean(v):
     return v
 
 
-def _message_list(msgs: pd.DataFrame, columns: list[str]):
+def _message_list(msgs: pd.DataFrame, columns: list[str], flag: str = "_matched"):
+    """Messages in seq order as (seq, key column, patch of sent columns, flag)."""
     msgs = msgs.sort_values("seq", kind="stable")
     out = []
     seqs = msgs["seq"].tolist()
     keys = msgs["key_column"].tolist()
     values = {c: msgs[c].tolist() for c in columns}
-    extra = msgs["_matched"].tolist() if "_matched" in msgs.columns else [False] * len(seqs)
+    extra = msgs[flag].tolist() if flag in msgs.columns else [False] * len(seqs)
     for i, seq in enumerate(seqs):
         patch = {}
         for c in columns:
@@ -120,20 +121,25 @@ _EMPTY = np.empty(0, dtype=np.int64)
 
 
 def replay_existing(rows: pd.DataFrame, msgs: pd.DataFrame, columns: list[str], key_columns: list[str], dtypes: dict) -> pd.DataFrame:
-    """Apply every message in seq order to this partition's rows.
+    """Apply every message routed here, in seq order, to this partition's rows.
 
-    Returns the updated rows with ``_hit`` NULL, followed by one record per
-    message that matched at least one of these rows, with only ``_hit`` (its
-    seq) set.
+    ``_local`` marks messages whose every possible match lives in this
+    partition: when such a message reaches no row here, it inserts one here.
+    Other messages only update the rows they reach.  Returns the rows
+    (updated and inserted) with ``_hit`` NULL, followed by one record per
+    non-local message that reached a row here, with only ``_hit`` (its seq) set.
     """
-    table = _Rows(columns, key_columns, len(rows))
+    table = _Rows(columns, key_columns, len(rows) + len(msgs))
     table.load(rows)
     hits = []
-    for seq, key_column, patch, _ in _message_list(msgs, columns):
+    for seq, key_column, patch, local in _message_list(msgs, columns, "_local"):
         found = table.matches(key_column, patch.get(key_column))
         if len(found):
-            hits.append(seq)
+            if not local:
+                hits.append(seq)
             table.update(found, key_column, patch)
+        elif local:
+            table.add(patch)
     out = table.frame(dtypes)
     out["_hit"] = pd.Series([None] * len(out), dtype="Int64")
     marks = pd.DataFrame({c: pd.Series([None] * len(hits), dtype=dtypes[c]) for c in columns})
@@ -142,11 +148,12 @@ def replay_existing(rows: pd.DataFrame, msgs: pd.DataFrame, columns: list[str],
 
 
 def replay_inserts(msgs: pd.DataFrame, columns: list[str], key_columns: list[str], dtypes: dict) -> pd.DataFrame:
-    """Rows created by keyed messages, given which messages matched an existing row.
+    """Rows created by non-local keyed messages, given which ones reached a row elsewhere.
 
-    ``_matched`` marks messages that reached an existing row; a message inserts
-    a row when neither an existing row nor an earlier inserted row matches it.
-    Inserted rows are then updated by later messages like any other row.
+    ``_matched`` marks messages that reached a row in the partitioned replay;
+    a message inserts a row when neither such a row nor an earlier row
+    inserted here matches it.  Rows inserted here can only be reached by
+    non-local messages, so these messages alone decide them.
     """
     messages = _message_list(msgs, columns)
     table = _Rows(columns, key_columns, len(messages))

@@ -145,8 +145,9 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
        reached through its original values); the rest pass through untouched.
     2. Touched rows are partitioned and each partition replays, in seq order,
        the messages that can reach it (see ``_route``).
-    3. Messages that reached no existing row are replayed once more over the
-       rows they insert, in one task per batch.
+    3. A message decided inside one partition (see ``_route``) also inserts
+       there; the other messages that reached no row are replayed once more
+       over the rows they insert, in one task per batch.
     """
     columns = schema.fieldNames()
     counts = {r[0]: r[1] for r in keyed.groupBy("key_column").count().collect()}
@@ -177,7 +178,7 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     n_touched = touched.count()
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_touched / ROWS_PER_TASK))
     route_col = max(used, key=lambda k: counts[k])
-    rows_p, msgs_p = _route(touched, keyed, columns, used, route_col, parts, n_keyed)
+    rows_p, msgs_p, shared = _route(touched, keyed, columns, used, route_col, parts, n_keyed)
 
     dtypes = _pandas_dtypes(schema)
     out_schema = T.StructType(schema.fields + [T.StructField("_hit", T.LongType())])
@@ -189,7 +190,7 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     replayed = session.materialize(replayed, "replayed-rows")
     hits = replayed.filter(F.col("_hit").isNotNull()).select(F.col("_hit").alias("seq")).distinct().withColumn("_matched", F.lit(True))
     msg_cols = ["seq", "key_column", *columns]
-    msgs_m = keyed.select(*msg_cols).join(hits, "seq", "left").withColumn(
+    msgs_m = shared.join(hits, "seq", "left").withColumn(
         "_matched", F.coalesce(F.col("_matched"), F.lit(False))
     )
 
@@ -204,7 +205,7 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
 
 
 def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[str], route_col: str,
-           parts: int, n_keyed: int) -> tuple[DataFrame, DataFrame]:
+           parts: int, n_keyed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Assign replay partitions to touched rows and to the messages each partition needs.
 
     Rows are placed by the hash of their value in ``route_col`` (the most
@@ -215,7 +216,8 @@ def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[
     only to v's partition unless some message keyed on another column carries
     v; every other message goes to all partitions.  When one value holds too
     many rows for one task, rows are spread by all columns and every message
-    goes everywhere.
+    goes everywhere.  Returns the placed rows, the placed messages (with
+    ``_local``) and the messages that are not local, once each.
     """
     msg_cols = ["seq", "key_column", *columns]
     hottest = (
@@ -226,8 +228,8 @@ def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[
     everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
     if hottest > ROWS_PER_TASK // 2:
         rows_p = touched.withColumn("_p", spread)
-        msgs_p = keyed.select(*msg_cols).withColumn("_p", F.explode(everywhere))
-        return rows_p, msgs_p
+        msgs_p = keyed.select(*msg_cols).withColumn("_local", F.lit(False)).withColumn("_p", F.explode(everywhere))
+        return rows_p, msgs_p, keyed.select(*msg_cols)
     owner = F.pmod(F.xxhash64(F.col(route_col)), F.lit(parts))
     rows_p = touched.withColumn("_p", F.when(F.col(route_col).isNotNull(), owner).otherwise(spread))
     carried = (
@@ -237,10 +239,11 @@ def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[
     carried = _maybe_broadcast(carried, n_keyed)
     msgs = keyed.join(carried, keyed["_kv"] == carried["_carried"], "left")
     local = (F.col("key_column") == route_col) & F.col("_shared").isNull()
-    msgs_p = msgs.select(*msg_cols, F.col("_kv"), local.alias("_local")).withColumn(
+    flagged = msgs.select(*msg_cols, F.col("_kv"), local.alias("_local"))
+    msgs_p = flagged.withColumn(
         "_p", F.explode(F.when(F.col("_local"), F.array(F.pmod(F.xxhash64(F.col("_kv")), F.lit(parts)))).otherwise(everywhere))
-    ).select(*msg_cols, "_p")
-    return rows_p, msgs_p
+    ).select(*msg_cols, "_local", "_p")
+    return rows_p, msgs_p, flagged.filter(~F.col("_local")).select(*msg_cols)
 
 
 def apply_messages(spark: SparkSession, table: DataFrame, patches: DataFrame, schema: T.StructType) -> DataFrame:
