@@ -81,6 +81,21 @@ ROW = st.fixed_dictionaries({"id": st.one_of(st.none(), VALUE), "_idServicio": V
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(ROW, max_size=4), raw=st.lists(MESSAGE, min_size=1, max_size=8))
 def test_upsert_equals_one_at_a_time(spark, rows, raw):
+    check_against_model(spark, rows, raw)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(ROW, max_size=4), raw=st.lists(MESSAGE, min_size=1, max_size=8))
+def test_routed_upsert_equals_one_at_a_time(spark, rows, raw):
+    saved = U.REPLICATED_MESSAGES
+    U.REPLICATED_MESSAGES = 0
+    try:
+        check_against_model(spark, rows, raw)
+    finally:
+        U.REPLICATED_MESSAGES = saved
+
+
+def check_against_model(spark, rows, raw):
     msgs = []
     for i, (key, p) in enumerate(raw):
         p = dict(p)
@@ -100,9 +115,10 @@ def test_upsert_runs(spark):
                    ("bookings", 3, "id", 9, 9, 1), ("services", 1, "serviceid", 3, 3, 1)]
 
 
-@pytest.mark.parametrize("rows_per_task", [2, 1_000_000])
-def test_hot_value_fallback_and_routing_agree(spark, monkeypatch, rows_per_task):
+@pytest.mark.parametrize("rows_per_task, replicated", [(2, 0), (1_000_000, 0), (1_000_000, 10**9)])
+def test_hot_value_fallback_and_routing_agree(spark, monkeypatch, rows_per_task, replicated):
     monkeypatch.setattr(U, "ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(U, "REPLICATED_MESSAGES", replicated)
     rows = [{"id": 1, "_idServicio": 5, "_idTurista": 7}, {"id": 1, "_idServicio": 6, "_idTurista": 8},
             {"id": 2, "_idServicio": 5, "_idTurista": 7}, {"id": 3, "_idServicio": 9, "_idTurista": 9}]
     msgs = [(1, "id", {"id": 1, "estado": "a"}), (2, "_idServicio", {"_idServicio": 5, "id": 3}),

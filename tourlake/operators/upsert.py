@@ -27,6 +27,9 @@ from tourlake.operators import replay
 BROADCAST_ROWS = 1_000_000
 # Target number of table rows per replay task.
 ROWS_PER_TASK = 200_000
+# Up to this many replicated message copies (messages x replay partitions),
+# every partition simply receives every message; above it messages are routed.
+REPLICATED_MESSAGES = 20_000_000
 
 
 def key_value(columns: list[str]) -> F.Column:
@@ -216,16 +219,22 @@ def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[
     only to v's partition unless some message keyed on another column carries
     v; every other message goes to all partitions.  When one value holds too
     many rows for one task, rows are spread by all columns and every message
-    goes everywhere.  Returns the placed rows, the placed messages (with
-    ``_local``) and the messages that are not local, once each.
+    goes everywhere; so it does when the batch is small enough for every
+    partition to receive every message (``REPLICATED_MESSAGES``).  Returns
+    the placed rows, the placed messages (with ``_local``) and the messages
+    that are not local, once each.
     """
     msg_cols = ["seq", "key_column", *columns]
+    spread = F.pmod(F.xxhash64(*columns), F.lit(parts))
+    everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
+    if n_keyed * parts <= REPLICATED_MESSAGES:
+        rows_p = touched.withColumn("_p", spread)
+        msgs_p = keyed.select(*msg_cols).withColumn("_local", F.lit(False)).withColumn("_p", F.explode(everywhere))
+        return rows_p, msgs_p, keyed.select(*msg_cols)
     hottest = (
         touched.filter(F.col(route_col).isNotNull()).groupBy(route_col).count()
         .agg(F.max("count")).first()[0] or 0
     )
-    spread = F.pmod(F.xxhash64(*columns), F.lit(parts))
-    everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
     if hottest > ROWS_PER_TASK // 2:
         rows_p = touched.withColumn("_p", spread)
         msgs_p = keyed.select(*msg_cols).withColumn("_local", F.lit(False)).withColumn("_p", F.explode(everywhere))
