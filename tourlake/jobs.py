@@ -42,117 +42,144 @@ def _accepted(spark: SparkSession, base: str) -> DataFrame:
 # ---- reports -----------------------------------------------------------------
 
 def admin_dashboard(spark, base):
+    """One row: 'Todos' with the counts of all, active and inactive services."""
     return R.admin_dashboard(S.read_table(spark, base, "services"))
 
 
 def preferences_by_demographic(spark, base):
+    """Service searches counted per gender, marital status and exact interest text."""
     return R.preferences_by_demographic(S.read_table(spark, base, "searches"))
 
 
 def interests_by_country(spark, base):
+    """Declared interest texts counted per country."""
     return R.interests_by_country(S.read_table(spark, base, "interests"))
 
 
 def providers_by_company(spark, base):
+    """Provider rows counted per company name."""
     return R.providers_by_company(S.read_table(spark, base, "providers"))
 
 
 def tourist_count(spark, base):
+    """Number of tourist rows (repeated profiles included)."""
     return R.tourist_count(S.read_table(spark, base, "tourists"))
 
 
 def tourists_by_gender(spark, base):
+    """Tourist rows counted per exact gender value."""
     return R.tourists_by_gender(S.read_table(spark, base, "tourists"))
 
 
 def top_interests(spark, base):
+    """The ten most frequent interest texts among searches, most frequent first."""
     return R.top_interests(S.read_table(spark, base, "searches"))
 
 
 def top_active_providers(spark, base):
+    """The five company names with the most active services, most first."""
     return R.top_active_providers(S.read_table(spark, base, "providers"), S.read_table(spark, base, "services"))
 
 
 def tourists_by_country(spark, base):
+    """Tourist rows per country as name/value pairs for a chart."""
     return R.tourists_by_country(S.read_table(spark, base, "tourists"))
 
 
 def bookings_with_service(spark, base):
+    """Every booking with its service name, NULL when the service is unknown."""
     return R.bookings_with_service(S.read_table(spark, base, "bookings"), S.read_table(spark, base, "services"))
 
 
 def orphan_bookings(spark, base):
+    """Bookings whose service or tourist is unknown, which provider reports lose."""
     t = _tables(spark, base)
     return R.orphan_bookings(t["bookings"], t["services"], t["tourists"])
 
 
 def provider_dashboard(spark, base, p=PROVIDER):
+    """Provider p's company name and counts of all, active and inactive services."""
     return R.provider_report("provider_dashboard", _tables(spark, base), p)
 
 
 def provider_service_count(spark, base, p=PROVIDER):
+    """Number of provider p's services, of any status."""
     return R.provider_report("provider_service_count", _tables(spark, base), p)
 
 
 def provider_service_list(spark, base, p=PROVIDER):
+    """Provider p's services with id, name and status."""
     return R.provider_report("provider_service_list", _tables(spark, base), p)
 
 
 def provider_booking_count(spark, base, p=PROVIDER):
+    """Number of bookings of provider p's services."""
     return R.provider_report("provider_booking_count", _tables(spark, base), p)
 
 
 def provider_bookings_by_service(spark, base, p=PROVIDER):
+    """Provider p's bookings per service name, most booked first."""
     return R.provider_report("provider_bookings_by_service", _tables(spark, base), p)
 
 
 def provider_bookings_by_status(spark, base, p=PROVIDER):
+    """Provider p's bookings per booking status."""
     return R.provider_report("provider_bookings_by_status", _tables(spark, base), p)
 
 
 def provider_bookings_by_gender(spark, base, p=PROVIDER):
+    """Provider p's bookings per gender of the booking tourist."""
     return R.provider_report("provider_bookings_by_gender", _tables(spark, base), p)
 
 
 def provider_bookings_by_country(spark, base, p=PROVIDER):
+    """Provider p's bookings per country of the booking tourist."""
     return R.provider_report("provider_bookings_by_country", _tables(spark, base), p)
 
 
 def provider_bookings_by_marital_status(spark, base, p=PROVIDER):
+    """Provider p's bookings per marital status of the tourist, most first."""
     return R.provider_report("provider_bookings_by_marital_status", _tables(spark, base), p)
 
 
 def provider_dashboards_all(spark, base):
+    """The provider dashboard of every provider number at once."""
     t = _tables(spark, base)
     return R.provider_dashboards_all(t["providers"], t["services"])
 
 
 def provider_booking_counts_all(spark, base):
+    """Booking counts of every provider's services, 0 for providers without bookings."""
     t = _tables(spark, base)
     return R.provider_booking_counts_all(t["bookings"], t["services"])
 
 
 def provider_bookings_by_service_all(spark, base):
+    """Bookings per provider and service name, for all providers."""
     t = _tables(spark, base)
     return R.provider_bookings_by_service_all(t["bookings"], t["services"])
 
 
 def provider_bookings_by_status_all(spark, base):
+    """Bookings per provider and booking status, for all providers."""
     t = _tables(spark, base)
     return R.provider_bookings_by_status_all(t["bookings"], t["services"])
 
 
 def provider_bookings_by_gender_all(spark, base):
+    """Bookings per provider and tourist gender, for all providers."""
     t = _tables(spark, base)
     return R.provider_bookings_by_gender_all(t["bookings"], t["services"], t["tourists"])
 
 
 def provider_bookings_by_country_all(spark, base):
+    """Bookings per provider and tourist country, for all providers."""
     t = _tables(spark, base)
     return R.provider_bookings_by_country_all(t["bookings"], t["services"], t["tourists"])
 
 
 def provider_bookings_by_marital_status_all(spark, base):
+    """Bookings per provider and tourist marital status, for all providers."""
     t = _tables(spark, base)
     return R.provider_bookings_by_marital_status_all(t["bookings"], t["services"], t["tourists"])
 
@@ -160,10 +187,12 @@ def provider_bookings_by_marital_status_all(spark, base):
 # ---- scans, sources and sinks ------------------------------------------------
 
 def table_scan(spark, base):
+    """The services table as stored, every row unchanged."""
     return S.table_scan(spark, base, "services")
 
 
 def dedup_envelopes(spark, base):
+    """One envelope per seq: replayed copies removed, bodies unchanged."""
     return N.distinct_envelopes(S.read_envelopes(spark, base))
 
 
@@ -173,6 +202,7 @@ def late_envelopes(spark, base):
 
 
 def route_messages(spark, base):
+    """Each envelope with the state table its queue feeds, NULL for other queues."""
     return N.route_messages(N.distinct_envelopes(S.read_envelopes(spark, base)))
 
 
@@ -183,10 +213,12 @@ def report_json(spark, base):
 
 
 def export_marketplace_reports(spark, base):
+    """The ten marketplace reports written as JSON lines, one folder each, read back."""
     return X.export_marketplace_reports(spark, _tables(spark, base), session.new_folder(spark, "marketplace-reports"))
 
 
 def export_provider_reports(spark, base, p=PROVIDER):
+    """Provider p's nine reports written as JSON lines, one folder each, read back."""
     R.check_provider(p)
     return X.export_provider_reports(spark, _tables(spark, base), session.new_folder(spark, "provider-reports"), p)
 
@@ -194,6 +226,7 @@ def export_provider_reports(spark, base, p=PROVIDER):
 # ---- message transforms ------------------------------------------------------
 
 def decode_utf8(spark, base):
+    """Each envelope's body decoded as strict UTF-8, with a validity flag."""
     env = N.distinct_envelopes(S.read_envelopes(spark, base))
     text = M.decode_utf8(F.col("body"))
     return env.select("seq", "queue", text.alias("text"), text.isNotNull().alias("valid"))
@@ -204,10 +237,12 @@ def _valid_utf8(spark, base) -> DataFrame:
 
 
 def unwrap_json(spark, base):
+    """Parse layers and JSON type of each valid-UTF-8 body."""
     return _valid_utf8(spark, base).select("seq", "queue", F.col("_u_layers").alias("layers"), F.col("_u_kind").alias("kind"))
 
 
 def require_object(spark, base):
+    """Whether each valid-UTF-8 body unwraps to a JSON object."""
     return _valid_utf8(spark, base).select("seq", "queue", (F.col("_u_kind") == "object").alias("is_object"))
 
 
@@ -224,16 +259,19 @@ def _integer_field(fields_sql: str, name: str) -> F.Column:
 
 
 def flatten_user_id(spark, base):
+    """Provider messages with a nested user id lifted to usuarios_id."""
     df = _objects(spark, base, [schemas.PROVIDER_QUEUE]).withColumn("_r", F.expr(M.flatten_user_id_sql("fields")))
     return df.select("seq", _integer_field("_r", "usuarios_id").alias("usuarios_id"), _names("_r").alias("fields"))
 
 
 def flatten_preference_id(spark, base):
+    """Preference messages with a nested preference id lifted to the top level."""
     df = _objects(spark, base, list(schemas.PREFERENCE_QUEUES)).withColumn("_r", F.expr(M.flatten_preference_id_sql("fields")))
     return df.select("seq", _integer_field("_r", "_idPreferencias").alias("_idPreferencias"), _names("_r").alias("fields"))
 
 
 def rename_field(spark, base):
+    """Tourist-preference messages with _idTuristaXPreferencia renamed."""
     df = _objects(spark, base, ["queue_turistaxpreferencia"]).withColumn("_r", F.expr(M.rename_field_sql("fields")))
     return df.select(
         "seq", _integer_field("_r", "_idTuristaXPreferencias").alias("_idTuristaXPreferencias"), _names("_r").alias("fields")
@@ -241,6 +279,7 @@ def rename_field(spark, base):
 
 
 def join_list_fields(spark, base):
+    """Interest messages with list fields joined into comma text when intereses is a non-empty list."""
     df = _objects(spark, base, list(schemas.INTEREST_QUEUES)).withColumn("_r", F.expr(M.join_list_fields_sql("fields")))
 
     def text_of(name):
@@ -254,11 +293,13 @@ def join_list_fields(spark, base):
 
 
 def drop_null_fields(spark, base):
+    """Field names of each routed object message after dropping null fields."""
     df = _objects(spark, base, list(schemas.ROUTES))
     return df.select("seq", _names("clean").alias("fields"))
 
 
 def detect_key(spark, base):
+    """Each routed object message's upsert key field and its integer value."""
     df = _objects(spark, base, list(schemas.ROUTES))
     return df.select(
         "seq", "queue", F.col("key_field").alias("key_column"),
@@ -267,26 +308,32 @@ def detect_key(spark, base):
 
 
 def project_to_schema(spark, base):
+    """Accepted service messages as typed services columns."""
     return N.project_to_schema(_parsed(spark, base), "services")
 
 
 def normalize_messages(spark, base):
+    """Accepted messages as (seq, target table, key column, patch of column texts)."""
     return N.normalize_messages(_parsed(spark, base))
 
 
 def reject_messages(spark, base):
+    """Envelopes that cannot be applied, with the first reason that applies."""
     return N.reject_messages(_parsed(spark, base))
 
 
 def reject_summary(spark, base):
+    """Rejected envelopes counted per queue and reason."""
     return N.reject_summary(_parsed(spark, base))
 
 
 def key_column_profile(spark, base):
+    """Accepted messages counted per queue and detected key field."""
     return N.key_column_profile(_parsed(spark, base))
 
 
 def upsert_runs(spark, base):
+    """Each table's keyed messages cut into runs of one key column, in seq order."""
     accepted = _accepted(spark, base).filter(F.col("key_column").isNotNull())
     return U.upsert_runs(accepted)
 
@@ -302,12 +349,14 @@ def _id_keyed_bookings(spark, base) -> DataFrame:
 
 
 def match_existing(spark, base):
+    """For each keyed booking message, whether its key value is already in the table."""
     cols = schemas.column_names("bookings")
     keyed = _booking_patches(spark, base).filter(F.col("key_column").isNotNull())
     return U.match_existing(S.read_table(spark, base, "bookings"), keyed, cols)
 
 
 def partial_update(spark, base):
+    """Bookings with id-keyed messages folded and applied to matching rows."""
     cols = schemas.column_names("bookings")
     patches = _id_keyed_bookings(spark, base)
     folded = U.fold_patches(patches, "id", cols)
@@ -315,6 +364,7 @@ def partial_update(spark, base):
 
 
 def insert_missing(spark, base):
+    """Rows that id-keyed booking messages create because their id is new."""
     cols = schemas.column_names("bookings")
     patches = _id_keyed_bookings(spark, base)
     folded = U.fold_patches(patches, "id", cols)
@@ -322,11 +372,13 @@ def insert_missing(spark, base):
 
 
 def ordered_upsert(spark, base):
+    """Bookings after all id-keyed messages: matching rows updated, new ids inserted."""
     cols = schemas.column_names("bookings")
     return U.ordered_upsert(S.read_table(spark, base, "bookings"), _id_keyed_bookings(spark, base), "id", cols)
 
 
 def dynamic_key_upsert(spark, base):
+    """Bookings after every accepted booking message, each on its own detected key."""
     return U.apply_messages(spark, S.read_table(spark, base, "bookings"), _booking_patches(spark, base), schemas.BOOKINGS)
 
 
@@ -351,10 +403,12 @@ def upsert_sink(spark, base):
 # ---- ingest --------------------------------------------------------------------
 
 def batch_ingest(spark, base):
+    """Backfill all envelopes into the six tables; the final rows as (target, JSON row)."""
     return I.batch_ingest(spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state"))
 
 
 def declared_key_ingest(spark, base):
+    """Backfill with each table's declared key instead of the detected one."""
     return I.batch_ingest(
         spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state"),
         schemas.DECLARED_KEYS,
@@ -383,17 +437,21 @@ def _live(spark, base, name, report, order_by=None):
 
 
 def live_admin_dashboard(spark, base):
+    """The marketplace service counts, refreshed after every streamed micro-batch."""
     return _live(spark, base, "admin_dashboard", lambda t: R.admin_dashboard(t["services"]))
 
 
 def live_top_interests(spark, base):
+    """The ten most frequent interest texts, refreshed after every micro-batch."""
     return _live(spark, base, "top_interests", lambda t: R.top_interests(t["searches"]), ("total", "intereses"))
 
 
 def live_top_active_providers(spark, base):
+    """The five companies with most active services, refreshed after every micro-batch."""
     return _live(spark, base, "top_active_providers", lambda t: R.top_active_providers(t["providers"], t["services"]),
                  ("total", "nombre_empresa"))
 
 
 def live_provider_dashboard(spark, base, p=PROVIDER):
+    """Provider p's dashboard, refreshed after every micro-batch."""
     return _live(spark, base, "provider_dashboard", lambda t: R.provider_dashboard(t["providers"], t["services"], p))
