@@ -100,3 +100,18 @@ def test_drop_nulls_and_detect_key(spark, envelopes):
         want_keys[seq] = (q, key, integral(clean[key]) if key is not None else None)
     assert {s: list(r.fields) for s, r in fields.items()} == want_fields
     assert {s: (r.queue, r.key_column, r.key_value) for s, r in keys.items()} == want_keys
+
+
+def test_late_envelopes_over_odd_table(spark):
+    folder = data_dir("odd")
+    raw = duckdb.connect().execute(
+        f"SELECT DISTINCT seq, epoch_us(published_at) FROM '{folder}/queue_messages.parquet' ORDER BY seq"
+    ).fetchall()
+    want, newest = {}, None
+    for seq, ts in raw:
+        if ts is not None and newest is not None and newest - ts > 3600 * 10**6:
+            want[seq] = (newest - ts) // 10**6
+        if ts is not None:
+            newest = ts if newest is None else max(newest, ts)
+    got = {r.seq: r.lag_seconds for r in jobs.late_envelopes(spark, folder).collect()}
+    assert got == want

@@ -19,7 +19,8 @@ def late_envelopes(envelopes: DataFrame, threshold_seconds: int = 3600, rows_per
     running maximum over the whole table; it is computed as a segmented scan:
     a window inside each seq bucket, plus a small per-bucket summary carried
     across bucket edges, so no single task holds the table.
-    Output: seq, queue, published_at, newest_before, lag_seconds.
+    Output: seq, queue, published_at, newest_before and lag_seconds, the
+    whole seconds of the exact lag.
     """
     df = envelopes.select("seq", "queue", "published_at")
     stats = df.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -39,7 +40,9 @@ def late_envelopes(envelopes: DataFrame, threshold_seconds: int = 3600, rows_per
     # One summary row per bucket of ``rows_per_bucket`` envelopes: small at any scale.
     out = df.join(F.broadcast(summary) if buckets <= 1_000_000 else summary, "_b")
     newest = F.greatest(F.col("_local"), F.col("_before"))
-    lag = F.unix_timestamp(newest) - F.unix_timestamp(F.col("published_at"))
-    return out.select("seq", "queue", "published_at", newest.alias("newest_before"), lag.cast("bigint").alias("lag_seconds")).filter(
-        F.col("lag_seconds") > threshold_seconds
+    lag_micros = F.unix_micros(newest) - F.unix_micros(F.col("published_at"))
+    late = out.select("seq", "queue", "published_at", newest.alias("newest_before"), lag_micros.alias("_lag"))
+    return late.filter(F.col("_lag") > F.lit(threshold_seconds * 1_000_000)).select(
+        "seq", "queue", "published_at", "newest_before",
+        F.floor(F.col("_lag") / F.lit(1_000_000)).cast("bigint").alias("lag_seconds"),
     )
