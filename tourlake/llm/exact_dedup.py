@@ -9,7 +9,7 @@ aggregation that first combines the copies within each partition.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourlake.llm.quotient_filter import ROW, QuotientFilter, merge
-from tourlake.llm.routing import may_be_in
+from tourlake.llm.routing import column_may_be_in
 from tourlake.session import materialize, ship_package
 
 RESULT = ("keep_id", "group_size", "kept", "text_sha256")
@@ -28,15 +28,25 @@ def normalized(text: Column | str) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
-    """Values of the only column (64-bit integers) that occur more than once, with their counts."""
-    ship_package(fingerprints.sparkSession)
+def _first_column(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield batch.column(0).to_numpy()
+
+
+def repeated_fingerprints(
+    rows: DataFrame, read: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]] = _first_column
+) -> DataFrame:
+    """Fingerprints (64-bit integers) that occur more than once, with their counts.
+
+    ``read`` gets them from the rows of a partition; by default they are the only column.
+    """
+    ship_package(rows.sparkSession)
     # As many ranges as shuffle partitions, so a range's size follows the cluster's own setting.
-    range_bits = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     shift = np.uint64(64 - range_bits)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = [b.column(0).to_numpy().astype(np.uint64) for b in batches]
+        values = [v.astype(np.uint64) for v in read(batches)]
         values = np.sort(np.concatenate([np.zeros(0, np.uint64), *values]))
         ranges = (values >> shift).astype(np.int64)
         cuts = np.flatnonzero(np.diff(ranges)) + 1
@@ -53,7 +63,7 @@ def repeated_fingerprints(fingerprints: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pydict(
             {"fingerprint": whole.fingerprints()[many].astype(np.int64), "copies": whole.counts[many]})
 
-    filters = fingerprints.mapInArrow(build, f"range long, {ROW}")
+    filters = rows.mapInArrow(build, f"range long, {ROW}")
     return filters.groupBy("range").applyInArrow(combine, "fingerprint long, copies long")
 
 
@@ -73,7 +83,7 @@ def mark_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     documents = documents.drop(*RESULT)
     mark = F.xxhash64(normalized(text))
     repeated = materialize(repeated_fingerprints(documents.select(mark.alias("fingerprint"))), "repeated")
-    routed = documents.withColumn("__routed", may_be_in(mark, repeated.select("fingerprint")))
+    routed = documents.withColumn("__routed", column_may_be_in(mark, repeated.select("fingerprint")))
     digest = F.sha2(normalized(text), 256)
     groups = (
         routed.where("__routed").groupBy(normalized(text).alias("__text"))
@@ -84,7 +94,8 @@ def mark_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
         "*", F.col(doc_id).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"),
         digest.alias("text_sha256"))
     # Rows with the same text and id are few, even where many rows share a text.
-    same = Window.partitionBy("text_sha256", doc_id).orderBy(F.lit(0))
+    # One key for both columns: a window over them would keep a common text's rows together from the join on.
+    same = Window.partitionBy(F.sha2(F.concat_ws(":", "text_sha256", doc_id), 256)).orderBy(F.lit(0))
     grouped = (
         routed.where("__routed").drop("__routed").withColumn("text_sha256", digest)
         .join(groups, "text_sha256")

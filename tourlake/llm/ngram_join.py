@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tourlake.llm import words
 from tourlake.llm.components import connected_components
-from tourlake.llm.routing import may_be_in
+from tourlake.llm.routing import column_may_be_in
 from tourlake.session import materialize, ship_package
 
 WORDS = 5
@@ -202,7 +202,7 @@ def link_documents(
     met = materialize(met.toDF("set_key", "cluster").join(sets.drop("bands"), "set_key"), "met")
 
     # The texts of those sets alone are read again; each set goes to every pair of blocks that its own is in.
-    chosen = documents.where(may_be_in(F.xxhash64("doc_id"), met.select(F.xxhash64("first_id"))))
+    chosen = documents.where(column_may_be_in(F.xxhash64("doc_id"), met.select(F.xxhash64("first_id"))))
     full = materialize(_sets(chosen, size).join(met.select("set_key", "cluster", "copies"), "set_key"), "full-sets")
     blocks = full.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.length("grams")) / (8 * BLOCK_NGRAMS))).cast("int").alias("blocks"))
@@ -234,6 +234,6 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
         linked.where(F.struct("doc_id") != F.struct(F.col("class_id").alias("doc_id")))
         .select(F.xxhash64("doc_id").alias("__key")).distinct(), "near-duplicates")
     marked = documents.withColumn("__key", F.xxhash64(key))
-    routed = marked.withColumn("__routed", may_be_in(F.col("__key"), dropped))
+    routed = marked.withColumn("__routed", column_may_be_in(F.col("__key"), dropped))
     kept = routed.where(~F.col("__routed")).unionByName(routed.where("__routed").join(dropped, "__key", "left_anti"))
     return kept.select(*documents.columns)

@@ -12,6 +12,7 @@ from tourlake.llm import mixing as M
 from tourlake.llm import ngram_join as N
 from tourlake.llm import packing as P
 from tourlake.llm import quality as Q
+from tourlake.llm import repeated_passages as R
 from tourlake.llm import secret_scan as S
 from tourlake.llm import toxicity as T
 from tourlake.session import ship_package
@@ -108,3 +109,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return X.extract_text(read(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def new_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier document has."""
+    return R.remove_repeated_passages(read(spark, folder, "documents")).drop("kept_text")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,11 @@ from pyspark.sql import functions as F
 MAX_BITS = 28
 
 
-def may_be_in(key: Column, keys: DataFrame) -> Column:
-    """True where ``key`` is in the only column of ``keys``, and for few other values.
+def may_be_in(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that is true for all values in the only column of ``keys``, and for few others.
 
-    Both are hashes (64-bit integers). The keys' leading bits set a bitmap whose
-    size follows their number up to a fixed maximum; beyond that more rows pass,
+    The keys are hashes (64-bit integers). Their leading bits set a bitmap whose
+    size follows their number up to a fixed maximum; beyond that more values pass,
     none is lost.
     """
     keys = keys.toDF("key")
@@ -23,13 +25,24 @@ def may_be_in(key: Column, keys: DataFrame) -> Column:
     slot = F.shiftrightunsigned("key", 64 - bits)
     found = keys.groupBy(F.shiftright(slot, 6).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("bits"))
-    found = found.toPandas()  # 2 ** (MAX_BITS - 6) rows at most
+    found = found.toArrow()  # 2 ** (MAX_BITS - 6) rows at most
     bitmap = np.zeros(1 << bits - 6, np.uint64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint64)
+    shared = keys.sparkSession.sparkContext.broadcast(bitmap)
+
+    def look_up(values: np.ndarray) -> np.ndarray:
+        at = values.astype(np.uint64) >> np.uint64(64 - bits)
+        return (shared.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+    return look_up
+
+
+def column_may_be_in(key: Column, keys: DataFrame) -> Column:
+    """``may_be_in`` for a column of hashes."""
+    look_up = may_be_in(keys)
 
     @F.arrow_udf("boolean")
-    def look_up(values: pa.Array) -> pa.Array:
-        at = values.to_numpy().astype(np.uint64) >> np.uint64(64 - bits)
-        return pa.array((bitmap[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool))
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(look_up(values.to_numpy()))
 
-    return look_up(key)
+    return run(key)

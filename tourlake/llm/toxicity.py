@@ -46,21 +46,28 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-def _train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
+Piece = tuple[np.ndarray, np.ndarray]  # text index and feature of some texts
+
+
+def _train(pieces: list[Piece], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
     """Logistic regression on log-count ratios; ``weight`` restores the labels' true shares."""
     n, size = len(toxic), 1 << BITS
     if not toxic.any():
         return ToxicityModel(np.zeros(size, np.float32), -20.0)
     if toxic.all():
         return ToxicityModel(np.zeros(size, np.float32), 20.0)
-    seen = np.bincount(features, minlength=size)
-    with_toxic = np.bincount(features, weights=toxic[rows], minlength=size)
+    seen, with_toxic = np.zeros(size), np.zeros(size)
+    for rows, features in pieces:
+        seen += np.bincount(features, minlength=size)
+        with_toxic += np.bincount(features[toxic[rows] > 0], minlength=size)
     ratio = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((seen - with_toxic + 1) / (n - toxic.sum() + 2))
     ratio[(seen < 3) | (np.abs(ratio) < MIN_RATIO)] = 0
+    told = [ratio[features] != 0 for _, features in pieces]
+    rows = np.concatenate([r[use] for (r, _), use in zip(pieces, told, strict=True)])
+    features = np.concatenate([f[use] for (_, f), use in zip(pieces, told, strict=True)])
     values = (ratio[features] * _SCALE).astype(np.float32)
-    used = values != 0
-    rows, features, values = rows[used], features[used], values[used]
-    w, bias = np.zeros(size), float(np.log(np.average(toxic, weights=weight) / (1 - np.average(toxic, weights=weight))))
+    share = np.average(toxic, weights=weight)
+    w, bias = np.zeros(size), float(np.log(share / (1 - share)))
     first, second, share = np.zeros(size), np.zeros(size), weight / weight.sum()
     for step in range(1, 81):  # full-batch steps of adaptive size
         margin = np.bincount(rows, weights=values * w[features], minlength=n) + bias
@@ -74,16 +81,15 @@ def _train(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, weight: np
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, features, toxic, weight, n = [], [], [], [], 0
+    pieces, toxic, weight, n = [], [], [], 0
     for piece in words.slices(batches, "text"):
-        r, f = _features(words.text_column(piece, "text"))
-        rows.append((r + n).astype(np.int32))
-        features.append(f.astype(np.int32))
+        rows, features = _features(words.text_column(piece, "text"))
+        pieces.append(((rows + n).astype(np.int32), features.astype(np.int32)))
         toxic.append(piece.column("toxic").to_numpy(zero_copy_only=False).astype(float))
         weight.append(piece.column("weight").to_numpy(zero_copy_only=False))
         n += piece.num_rows
     if n:
-        model = _train(*map(np.concatenate, (rows, features, toxic, weight)))
+        model = _train(pieces, np.concatenate(toxic), np.concatenate(weight))
         yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 
