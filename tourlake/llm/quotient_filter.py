@@ -17,6 +17,15 @@ import numpy as np
 ROW = "quotient_bits int, occupied binary, run_ends binary, remainders binary, counts binary, length long"
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit values with their first bytes together, then their second, and so on: unused bytes compress away."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
 @dataclass
 class QuotientFilter:
     quotient_bits: int
@@ -49,8 +58,8 @@ class QuotientFilter:
             "quotient_bits": self.quotient_bits,
             "occupied": np.packbits(self.occupied).tobytes(),
             "run_ends": np.packbits(self.run_ends).tobytes(),
-            "remainders": self.remainders.tobytes(),
-            "counts": self.counts.tobytes(),
+            "remainders": _planes(self.remainders),
+            "counts": _planes(self.counts),
             "length": len(self.counts),
         }
 
@@ -59,7 +68,7 @@ class QuotientFilter:
         bits = lambda name, n: np.unpackbits(np.frombuffer(row[name], np.uint8), count=n).astype(bool)
         return cls(
             row["quotient_bits"], bits("occupied", 1 << row["quotient_bits"]), bits("run_ends", row["length"]),
-            np.frombuffer(row["remainders"], np.uint64), np.frombuffer(row["counts"], np.int64))
+            _from_planes(row["remainders"], np.uint64), _from_planes(row["counts"], np.int64))
 
 
 def merge(filters: Iterable[QuotientFilter]) -> QuotientFilter:

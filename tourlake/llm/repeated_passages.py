@@ -11,7 +11,8 @@ that has it.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,15 +22,17 @@ from pyspark.sql import functions as F
 
 from tourlake.llm import words
 from tourlake.llm.exact_dedup import repeated_fingerprints
-from tourlake.llm.routing import may_be_in
+from tourlake.llm.routing import column_may_be_in, may_be_in
 from tourlake.session import materialize, ship_package
 
 WINDOW, ANCHOR = 50, 16
 RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
 
 _BYTES = words.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-#: Bytes of passages compared at once inside a task.
-_CHUNK = 16 << 20
+#: Text bytes whose windows are hashed at once, and bytes of passages that travel or are compared at once.
+_SLICE, _CHUNK = 1 << 20, 2 << 20
+#: Bits of an anchor's hash that tell repeated anchors; a few others pass too and are sorted out later.
+_ANCHOR_BITS = np.uint64(0xFFFFFFFFFFF << 20)
 
 
 def rolling(data: np.ndarray, size: int) -> np.ndarray:
@@ -87,7 +90,8 @@ def anchored(data: np.ndarray, offsets: np.ndarray) -> Anchored:
     windows = np.diff(np.concatenate([starts, [len(place)]]))
     inside = place[starts] >= 0
     starts, windows = starts[inside], windows[inside]
-    return Anchored(hashed[place[starts]], row[starts], starts, windows)
+    # Anchors have small hashes by choice; scrambled anew they spread evenly.
+    return Anchored(words.mix(hashed[place[starts]]), row[starts], starts, windows)
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,75 +104,92 @@ def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Anchors of each text, each once."""
-    for piece in words.slices(batches, "text"):
+    for piece in words.slices(batches, "text", _SLICE):
         found = anchored(*_bytes(words.text_column(piece, "text")))
         order = np.lexsort((found.anchors, found.rows))
-        anchors, rows = found.anchors[order], found.rows[order]
+        anchors, rows = found.anchors[order] & _ANCHOR_BITS, found.rows[order]
         yield anchors[np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])[: len(anchors)]]
 
 
-def _passages(is_repeated) -> object:
+def _passages(is_repeated: Callable[[np.ndarray], np.ndarray], buckets: int):
+    """Passages around repeated anchors, dealt to buckets by anchor; each row packs those of one bucket."""
+
+    def pack(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        numbers, data = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
+        bucket = (words.mix(numbers[0]) % np.uint64(buckets)).astype(np.int64)
+        ends = np.cumsum(numbers[4].astype(np.int64))
+        order = np.argsort(bucket, kind="stable")
+        rows = []
+        for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            text = b"".join(data[e - n : e].tobytes() for e, n in zip(ends[at].tolist(), numbers[4][at].tolist(), strict=True))
+            packed = zlib.compress(np.ascontiguousarray(numbers[:, at]).tobytes() + text, 1)
+            rows.append((int(bucket[at[0]]), len(at), packed))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "n", "packed"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in words.slices(batches, "text"):
+        waiting, size = [], 0
+        for piece in words.slices(batches, "text", _SLICE):
             data, offsets = _bytes(words.text_column(piece, "text"))
             found = anchored(data, offsets)
-            use = np.flatnonzero(is_repeated(found.anchors))
+            use = np.flatnonzero(is_repeated(found.anchors & _ANCHOR_BITS))
+            if not len(use):
+                continue
             rows, starts, lengths = found.rows[use], found.starts[use], found.windows[use] + WINDOW - 1
             ends = np.cumsum(lengths)
-            at = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
-            passages = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(use), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)),
-                                              pa.py_buffer(data[at])])
-            take = lambda name: piece.column(name).to_numpy()[rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.anchors[use].astype(np.int64)), pa.array(take("rank")), pa.array(take("document")),
-                 pa.array(starts - offsets[rows]), passages.cast(pa.binary())],
-                ["anchor", "rank", "document", "start", "passage"])
+            at = np.arange(int(ends[-1])) + np.repeat(starts - (ends - lengths), lengths)
+            own = [piece.column(name).to_numpy()[rows] for name in ("rank", "document")]
+            numbers = np.stack([x.astype(np.uint64) for x in (found.anchors[use], *own, starts - offsets[rows], lengths)])
+            waiting.append((numbers, data[at]))
+            size += len(at)
+            if size > _CHUNK:
+                yield pack(waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield pack(waiting)
 
     return run
 
 
+def _compare(rank: np.ndarray, document: np.ndarray, start: np.ndarray, length: np.ndarray, data: np.ndarray) -> pa.RecordBatch:
+    """Byte ranges of passages that a document of smaller rank has too."""
+    counts = length - WINDOW + 1
+    row = np.repeat(np.arange(len(counts)), counts)
+    within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    window = rolling(data, WINDOW)[(np.cumsum(length) - length)[row] + within]
+    order = np.argsort(window)
+    first = np.flatnonzero(np.concatenate([[True], window[order][1:] != window[order][:-1]]))
+    least = np.minimum.reduceat(rank[row][order], first)
+    repeated = np.zeros(len(row), bool)
+    repeated[order] = rank[row][order] > np.repeat(least, np.diff(np.concatenate([first, [len(row)]])))
+    # Neighbouring repeated windows of a passage make one range.
+    at = np.flatnonzero(repeated)
+    new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]])])[: len(at)]
+    begins, ends = at[new], at[np.concatenate([new[1:], [True]])[: len(at)]]
+    return pa.RecordBatch.from_pydict({
+        "document": document[row[begins]], "begin": start[row[begins]] + within[begins],
+        "end": start[row[ends]] + within[ends] + WINDOW})
+
+
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges that a document of smaller rank has too. Rows come sorted by anchor; whole anchors are compared."""
-
-    def compare(table: pa.Table) -> pa.RecordBatch:
-        table = table.combine_chunks()
-        rank, start = table["rank"].to_numpy(), table["start"].to_numpy()
-        data, offsets = _bytes(table["passage"].combine_chunks().cast(pa.large_binary()))
-        counts = np.diff(offsets) - WINDOW + 1
-        row = np.repeat(np.arange(len(counts)), counts)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-        window = rolling(data, WINDOW)[offsets[:-1][row] + within]
-        order = np.argsort(window, kind="stable")
-        first = np.flatnonzero(np.concatenate([[True], window[order][1:] != window[order][:-1]]))
-        least = np.minimum.reduceat(rank[row][order], first)
-        repeated = np.zeros(len(row), bool)
-        repeated[order] = rank[row][order] > np.repeat(least, np.diff(np.concatenate([first, [len(row)]])))
-        # Neighbouring repeated windows of a row make one range.
-        at = np.flatnonzero(repeated)
-        new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]])])[: len(at)]
-        begins = at[new]
-        ends = at[np.concatenate([new[1:], [True]])[: len(at)]]
-        return pa.RecordBatch.from_arrays(
-            [table["document"].combine_chunks().take(pa.array(row[begins])), pa.array(start[row[begins]] + within[begins]),
-             pa.array(start[row[ends]] + within[ends] + WINDOW)], ["document", "begin", "end"])
-
-    waiting, size = [], 0
+    """Repeated byte ranges of one bucket's passages; whole anchors are compared, a few at a time."""
+    numbers, texts = [], []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        waiting.append(batch)
-        size += batch.nbytes
-        if size > _CHUNK:
-            table = pa.Table.from_batches(waiting)
-            anchors = table["anchor"].to_numpy()
-            cut = int(np.searchsorted(anchors, anchors[-1]))
-            if cut:
-                yield compare(table.slice(0, cut))
-            waiting = table.slice(cut).combine_chunks().to_batches()
-            size = sum(b.num_rows for b in waiting) * batch.nbytes // batch.num_rows
-    if waiting:
-        yield compare(pa.Table.from_batches(waiting))
+        for n, packed in zip(batch.column("n").to_pylist(), batch.column("packed").to_pylist(), strict=True):
+            raw = zlib.decompress(packed)
+            numbers.append(np.frombuffer(raw, np.int64, 5 * n).reshape(5, n))
+            texts.append(np.frombuffer(raw, np.uint8, offset=40 * n))
+    anchor, rank, document, start, length = np.concatenate(numbers, axis=1)
+    data = np.concatenate(texts)
+    del numbers, texts
+    begin, order = np.cumsum(length) - length, np.argsort(anchor, kind="stable")
+    # Cut after the last anchor of each chunk.
+    chunk = np.cumsum(length[order]) // _CHUNK
+    new = np.concatenate([[True], anchor[order][1:] != anchor[order][:-1]])
+    chunk = chunk[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    for at in np.split(order, np.flatnonzero(np.diff(chunk)) + 1):
+        ends = np.cumsum(length[at])
+        own = data[np.arange(int(ends[-1])) + np.repeat(begin[at] - (ends - length[at]), length[at])]
+        yield _compare(rank[at], document[at], start[at], length[at], own)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,14 +229,18 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     repeated = materialize(
         repeated_fingerprints(documents.select("text"), _anchor_hashes).select("fingerprint"), "anchors")
     look_up = may_be_in(repeated)
-    passages = documents.mapInArrow(
-        _passages(look_up), "anchor long, rank long, document long, start long, passage binary")
+    # Several buckets for each shuffle partition, so a bucket's size follows the cluster's own setting.
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = (
-        passages.repartition("anchor").sortWithinPartitions("anchor")
-        .mapInArrow(_covered, "document long, begin long, end long")
+        documents.mapInArrow(_passages(look_up, buckets), "bucket long, n long, packed binary")
+        .groupBy("bucket").applyInArrow(_covered, "document long, begin long, end long")
         .groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))  # of one text
     )
-    joined = documents.join(materialize(ranges, "ranges"), "document", "left")
-    return joined.select("doc_id", "text", "ranges").mapInArrow(
-        _cut, "doc_id {}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string".format(
-            documents.schema["doc_id"].dataType.simpleString()))
+    ranges = materialize(ranges, "ranges")
+    # Texts without a repeated passage need no join.
+    routed = documents.withColumn("routed", column_may_be_in(F.col("document"), ranges.select("document")))
+    joined = routed.where("routed").join(ranges, "document", "left").select("doc_id", "text", "ranges")
+    whole = routed.where("not routed").select("doc_id", "text", F.lit(None).cast(joined.schema["ranges"].dataType).alias("ranges"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return whole.unionByName(joined).mapInArrow(
+        _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
