@@ -51,36 +51,40 @@ def test_flatten_user_id(spark, envelopes):
     got = run(spark, "flatten_user_id")
     want = {}
     for seq, q, value in objects(envelopes, ["queue_proveedor"]):
-        data, _ = sm.apply_queue_rules(q, value)
+        data, _ = sm.reshape(q, value)
         want[seq] = (integral(data.get("usuarios_id")), list(data))
     assert {s: (r.usuarios_id, list(r.fields)) for s, r in got.items()} == want
 
 
-def test_preference_rules(spark, envelopes):
-    got_pref, got_ren = run(spark, "flatten_preference_id"), run(spark, "rename_field")
-    want_pref, want_ren = {}, {}
-    for seq, q, value in objects(envelopes, ["queue_servicioxpreferencia", "queue_turistaxpreferencia"]):
-        data = dict(value)
-        pref = data.get("preferencia")
-        if isinstance(pref, dict):
-            if "_idPreferencias" in pref:
-                data["_idPreferencias"] = pref["_idPreferencias"]
-            data.pop("preferencia", None)
-        want_pref[seq] = (integral(data.get("_idPreferencias")), list(data))
-        if q == "queue_turistaxpreferencia":
-            data = dict(value)
-            if "_idTuristaXPreferencia" in data:
-                data["_idTuristaXPreferencias"] = data.pop("_idTuristaXPreferencia")
-            want_ren[seq] = (integral(data.get("_idTuristaXPreferencias")), list(data))
-    assert {s: (r._idPreferencias, list(r.fields)) for s, r in got_pref.items()} == want_pref
-    assert {s: (r._idTuristaXPreferencias, list(r.fields)) for s, r in got_ren.items()} == want_ren
+#: Made-up preference messages: queue, body, then the fields and the preference id that are expected, and after the
+#: renaming rule the fields and the id of the tourist's preference.
+PREFERENCES = [
+    ("queue_servicioxpreferencia", '{"a": 1, "preferencia": {"_idPreferencias": 7}}', ["a", "_idPreferencias"], 7, None, None),
+    ("queue_servicioxpreferencia", '{"preferencia": {"_idPreferencias": null}, "a": 1}', ["a", "_idPreferencias"], None, None, None),
+    ("queue_servicioxpreferencia", '{"preferencia": {"other": 3}, "a": 1}', ["a"], None, None, None),
+    ("queue_servicioxpreferencia", '{"preferencia": 5}', ["preferencia"], None, None, None),
+    ("queue_turistaxpreferencia", '{"_idPreferencias": 1, "b": 2, "preferencia": {"_idPreferencias": 9}}',
+     ["_idPreferencias", "b"], 9, ["_idPreferencias", "b", "preferencia"], None),
+    ("queue_turistaxpreferencia", '{"_idTuristaXPreferencia": 4, "b": 2}',
+     ["_idTuristaXPreferencia", "b"], None, ["b", "_idTuristaXPreferencias"], 4),
+]
+
+
+def test_preference_rules(spark, tmp_path):
+    rows = [(i, queue, None, bytearray(body.encode())) for i, (queue, body, *_) in enumerate(PREFERENCES)]
+    spark.createDataFrame(rows, "seq long, queue string, published_at timestamp, body binary").write.parquet(
+        str(tmp_path / "queue_messages.parquet"))
+    lifted = {r.seq: (list(r.fields), r._idPreferencias) for r in jobs.flatten_preference_id(spark, str(tmp_path)).collect()}
+    assert lifted == {i: (fields, value) for i, (_, _, fields, value, _, _) in enumerate(PREFERENCES)}
+    renamed = {r.seq: (list(r.fields), r._idTuristaXPreferencias) for r in jobs.rename_field(spark, str(tmp_path)).collect()}
+    assert renamed == {i: (p[4], p[5]) for i, p in enumerate(PREFERENCES) if p[4]}
 
 
 def test_join_list_fields(spark, envelopes):
     got = run(spark, "join_list_fields")
     want = {}
     for seq, q, value in objects(envelopes, list(schemas.INTEREST_QUEUES)):
-        data, joined = sm.apply_queue_rules(q, value)
+        data, joined = sm.reshape(q, value)
 
         def text(v):
             return v if isinstance(v, str) else None
@@ -93,10 +97,10 @@ def test_drop_nulls_and_detect_key(spark, envelopes):
     fields, keys = run(spark, "drop_null_fields"), run(spark, "detect_key")
     want_fields, want_keys = {}, {}
     for seq, q, value in objects(envelopes, list(schemas.ROUTES)):
-        data, _ = sm.apply_queue_rules(q, value)
+        data, _ = sm.reshape(q, value)
         clean = {k: v for k, v in data.items() if v is not None}
         want_fields[seq] = list(clean)
-        key = sm.detect_key(clean)
+        key = sm.key_field(clean)
         want_keys[seq] = (q, key, integral(clean[key]) if key is not None else None)
     assert {s: list(r.fields) for s, r in fields.items()} == want_fields
     assert {s: (r.queue, r.key_column, r.key_value) for s, r in keys.items()} == want_keys
