@@ -9,12 +9,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourlake.llm import exact_dedup, mixing, ngram_join, packing, toxicity
 from tourlake.llm.queries import read, toxicity_model
 from tourlake.session import materialize
 
 
+#: Columns that the stages work with. The others travel as one, so that none clashes with a result of a stage.
+USED = ("doc_id", "text", "source")
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    others = [c for c in docs.columns if c not in USED]
+    return docs.select(*(c for c in docs.columns if c in USED), F.struct(*others).alias("__others")) if others else docs
+
+
+def restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*(F.col(c) if c in USED else F.col("__others")[c].alias(c) for c in columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
     model = toxicity_model(spark, docs, sf_dir)
@@ -23,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_dedup.mark_duplicates(docs).where("kept").select(*docs.columns)
+    return restored(exact_dedup.mark_duplicates(carried(docs)).where("kept"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources want them."""
-    return mixing.repeat_documents(mixing.mix_sources(docs)).select(*docs.columns)
+    return restored(mixing.repeat_documents(mixing.mix_sources(carried(docs))), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

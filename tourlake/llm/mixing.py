@@ -82,14 +82,14 @@ def mix_sources(
     # Cells that the partial repetition takes whole, and the words left for the one after them.
     so_far = F.sum("words").over(Window.partitionBy("source").orderBy("__cell"))
     last = (
-        cells.join(plan, cells["source"].eqNullSafe(plan["source"])).drop(cells["source"])
+        cells.withColumnRenamed("source", "__of").join(plan, F.col("__of").eqNullSafe(F.col("source"))).drop("__of")
         .withColumn("before", so_far - F.col("words"))
         .where("before <= __rest and words > 0 and __rest > 0")
-        .groupBy("source").agg(F.max("__cell").alias("__last"), F.max("before").alias("__before"))
+        .groupBy(F.col("source").alias("__of")).agg(F.max("__cell").alias("__last"), F.max("before").alias("__before"))
     )
-    plan = plan.join(last, plan["source"].eqNullSafe(last["source"]), "left").drop(last["source"])
     plan = plan.withColumnRenamed("source", "__source")
-    planned = sized.join(plan, sized["source"].eqNullSafe(plan["__source"])).drop("__source")
+    plan = plan.join(last, F.col("__source").eqNullSafe(F.col("__of")), "left").drop("__of")
+    planned = sized.join(plan, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     # Only the last cell of each source is ordered, a thousandth of the source.
     last_cell = F.coalesce(F.col("__cell") == F.col("__last"), F.lit(False))
     order = Window.partitionBy("source").orderBy("__draw", "size", "doc_id").rowsBetween(Window.unboundedPreceding, -1)

@@ -10,6 +10,7 @@ full, but for a few whose lengths are powers of two.
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -39,12 +40,29 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
         self._tokenizer = Tokenizer.from_str(definition)
+        # A special token between words lets many be encoded at once and then told apart.
+        marks = [t for t in json.loads(definition).get("added_tokens", ())
+                 if t["special"] and not (t["lstrip"] or t["rstrip"] or t["normalized"] or t["single_word"])]
+        self._marks = [t["content"] for t in marks]
+        self._mark = (marks[-1]["content"], marks[-1]["id"]) if marks else None
         self._clear()
 
     def _clear(self) -> None:
         self._place: dict[str, int] = {}
         self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of each word's."""
+        if self._mark is None:
+            ids = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            return np.concatenate(ids), np.array([len(x) for x in ids])
+        text, mark = self._mark
+        lines = [text.join(new[i : i + 500]) + text for i in range(0, len(new), 500)]
+        ids = np.concatenate([
+            np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
+        ends = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's begin (one entry more than texts)."""
         found = words.split_words(texts)
@@ -53,11 +71,17 @@ class WordTokenizer:
             self._clear()
         new = [w for w in vocabulary if w not in self._place]
         if new:
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new)), strict=True))
-            ends = self._starts[-1] + np.cumsum([len(x) for x in ids])
-            self._ids = np.concatenate([self._ids, np.array([i for x in ids for i in x], np.uint32)])
-            self._starts = np.concatenate([self._starts, ends])
+            # Words that hold a special token themselves are encoded alone.
+            special = [w for w in new if any(m in w for m in self._marks)]
+            plain = [w for w in new if not any(m in w for m in self._marks)] if special else new
+            parts = [self._encode_words(plain)] if plain else []
+            for word in special:
+                ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
+                parts.append((ids, np.array([len(ids)])))
+            ids, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
+            self._place.update(zip([*plain, *special], range(len(self._place), len(self._place) + len(new)), strict=True))
+            self._ids = np.concatenate([self._ids, ids])
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
         place = np.fromiter((self._place[w] for w in vocabulary), np.int64, len(vocabulary))[found.codes]
         lengths = self._starts[place + 1] - self._starts[place]
         ends = np.cumsum(lengths)
