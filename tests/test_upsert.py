@@ -125,3 +125,21 @@ def test_hot_value_fallback_and_routing_agree(spark, monkeypatch, rows_per_task,
             (3, "id", {"id": 3, "estado": "b"}), (4, "id", {"id": 4, "_idTurista": 7}),
             (5, "_idTurista", {"_idTurista": 7, "estado": "c"}), (6, "id", {"id": 2, "estado": "d"})]
     assert apply(spark, rows, msgs) == expected(rows, msgs)
+
+
+def test_neighbouring_large_ids_stay_apart(spark):
+    big = 2**53
+    schema = schemas.TABLES["services"]
+    rows = [(big, None, "a", 1, 1), (big + 1, 5, "b", None, 1), (None, big + 3, "c", 1, None)]
+    messages = [  # seq, key column, then the columns that are sent
+        (1, "id", big + 1, None, "changed", None, None),
+        (2, "serviceid", None, big + 3, "also", None, None),
+        (3, "id", big + 2, None, "new", None, None),
+    ]
+    keyed = spark.createDataFrame(messages, "seq long, key_column string, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
+    got = U.apply_keyed(spark, spark.createDataFrame(rows, schema), keyed, schema).collect()
+    assert {tuple(r) for r in got} == {
+        (big, None, "a", 1, 1), (big + 1, 5, "changed", None, 1), (None, big + 3, "also", 1, None),
+        (big + 2, None, "new", None, None)}
+    assert len(got) == 4

@@ -183,8 +183,14 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     route_col = max(used, key=lambda k: counts[k])
     rows_p, msgs_p, shared = _route(touched, keyed, columns, used, route_col, parts, n_keyed)
 
-    dtypes = _pandas_dtypes(schema)
-    out_schema = T.StructType(schema.fields + [T.StructField("_hit", T.LongType())])
+    # The replay only compares and assigns values, so it takes them as text: pandas would turn integers
+    # beside a null into floats, which are inexact beyond 2**53.
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    rows_p, msgs_p, shared = (
+        df.withColumns({c: F.col(c).cast("string") for c in columns}) for df in (rows_p, msgs_p, shared))
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    dtypes = _pandas_dtypes(as_text)
+    out_schema = T.StructType(as_text.fields + [T.StructField("_hit", T.LongType())])
 
     def run_existing(rows_pdf, msgs_pdf):
         return replay.replay_existing(rows_pdf, msgs_pdf, columns, used, dtypes)
@@ -200,10 +206,10 @@ def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema:
     def run_inserts(pdf):
         return replay.replay_inserts(pdf, columns, used, dtypes)
 
-    inserted = msgs_m.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(run_inserts, schema)
+    inserted = msgs_m.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(run_inserts, as_text)
     return (
-        untouched.unionByName(replayed.filter(F.col("_hit").isNull()).select(*columns))
-        .unionByName(inserted)
+        untouched.unionByName(replayed.filter(F.col("_hit").isNull()).select(*typed))
+        .unionByName(inserted.select(*typed))
     )
 
 
