@@ -88,7 +88,8 @@ def mix_sources(
         .groupBy(F.col("source").alias("__of")).agg(F.max("__cell").alias("__last"), F.max("before").alias("__before"))
     )
     plan = plan.withColumnRenamed("source", "__source")
-    plan = plan.join(last, F.col("__source").eqNullSafe(F.col("__of")), "left").drop("__of")
+    # Stored, the plan has a known size: Spark sends it to all tasks while it is small.
+    plan = materialize(plan.join(last, F.col("__source").eqNullSafe(F.col("__of")), "left").drop("__of"), "mix-plan")
     planned = sized.join(plan, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
     # Only the last cell of each source is ordered, a thousandth of the source.
     last_cell = F.coalesce(F.col("__cell") == F.col("__last"), F.lit(False))

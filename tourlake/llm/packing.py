@@ -29,7 +29,7 @@ END_ID = 2
 RESULT = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 #: Distinct words whose token ids a task keeps; it starts anew beyond that.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 
 class WordTokenizer:

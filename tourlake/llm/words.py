@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once inside a task; bounds the task's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: A word, for functions that take a pattern.
 WORD = r"[^\x20\x09-\x0D]+"
