@@ -52,8 +52,9 @@ def test_provider_export_always_has_one_dashboard_row(spark):
 def final_tables(spark):
     folder = data_dir("odd")
     root = session.new_folder(spark, "state")
-    I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder), root)
-    return I.read_state(spark, root)
+    start = S.read_tables(spark, folder)
+    I.batch_ingest(spark, start, S.read_envelopes(spark, folder), root)
+    return I.read_state(spark, root, start)
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,7 @@ import os
 import time
 
 import duckdb
+import fixtures
 import pytest
 import sequential_model as sm
 from conftest import data_dir
@@ -92,6 +93,50 @@ def test_stream_equals_batch_and_survives_restart(spark, odd_model):
     assert collections.Counter((r.seq, r.queue, r.reason) for r in rejects) == odd_model[1]
 
 
+def test_files_in_any_order_give_the_result_of_one_batch(spark, odd_model):
+    from pyspark.sql import functions as F
+
+    folder = data_dir("odd")
+    work = session.new_folder(spark, "stream")
+    source = f"{work}/source"
+    env = S.read_envelopes(spark, folder)
+    for i in range(3):
+        env.filter(F.pmod(F.hash("seq"), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(source)
+    start = S.read_tables(spark, folder)
+    state, ckpt = f"{work}/state", f"{work}/checkpoint"
+    assert SI.run_ingest(spark, source, start, state, ckpt, stop_after_batches=1, max_files_per_trigger=1) >= 1
+    SI.run_ingest(spark, source, start, state, ckpt, max_files_per_trigger=1)
+    assert spark_rows(I.tables_as_rows(SI.final_tables(spark, state, start))) == odd_model[0]
+    rejects = SI.rejects(spark, state).collect()
+    assert collections.Counter((r.seq, r.queue, r.reason) for r in rejects) == odd_model[1]
+
+
+def service_message(seq, key, estado):
+    """An envelope made up for the tests that sets one service's estado."""
+    return (seq, "queue_services", None, bytearray(json.dumps({"id": key, "estado": estado}).encode()))
+
+
+def test_late_message_is_applied_at_its_place(spark):
+    root = session.new_folder(spark, "state")
+    start = fixtures.tables(spark)
+    write = SI.make_batch_writer(spark, root, start)
+    for batch, message in enumerate([(10, 101, 5), (30, 101, 7), (20, 101, 6), (20, 101, 6), (40, 102, 8)]):
+        write(spark.createDataFrame([service_message(*message)], schemas.ENVELOPE), batch)
+    estado = {r.id: r.estado for r in SI.final_tables(spark, root, start)["services"].collect()}
+    assert estado == {101: 7, 102: 8, 103: None, 104: 1, 105: 1, 106: 2}
+    # The version of the overtaken batch is gone; the states before and after it remain.
+    assert V.complete_versions(spark, root, "services") == [0, 2, 4]
+
+
+def test_kept_states_grow_with_the_logarithm_of_the_batches():
+    states = []
+    for batch in range(1000):
+        states = SI.thin_out([*states, SI.State(batch, batch, {"services": batch})])
+        assert states[-1].batch == batch
+        assert len(states) <= batch.bit_length() + 1
+    assert states[0].batch < 500
+
+
 def test_replayed_batch_rewrites_its_version(spark):
     folder = data_dir("sf0.001")
     root = session.new_folder(spark, "state")

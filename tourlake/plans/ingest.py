@@ -75,8 +75,13 @@ def write_state(spark: SparkSession, root: str, tables: dict[str, DataFrame], re
             V.write_version(df, root, name, version)
 
 
-def read_state(spark: SparkSession, root: str, below: int | None = None) -> dict[str, DataFrame]:
-    return {n: V.read_version(spark, root, n, st, below) for n, st in schemas.TABLES.items()}
+def read_state(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table's newest complete version, or its starting table when no batch changed it."""
+    out = {}
+    for name, st in schemas.TABLES.items():
+        stored = V.read_version(spark, root, name, st)
+        out[name] = start[name].select(*st.fieldNames()) if stored is None else stored
+    return out
 
 
 # Largest number of envelopes applied as one batch; a backfill above it runs as
@@ -109,9 +114,10 @@ def batch_ingest(spark: SparkSession, tables: dict[str, DataFrame], envelopes: D
     current = tables
     for version, (lo, hi) in enumerate(seq_chunks(envelopes, max_batch_envelopes)):
         chunk = envelopes.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
-        new_tables, rejects = apply_batch(spark, current, chunk, declared_keys)
-        changed = [n for n in schemas.TABLES if new_tables[n] is not current[n]]
-        write_state(spark, root, new_tables, rejects, version, changed)
+        with session.temporary_folders(spark):
+            new_tables, rejects = apply_batch(spark, current, chunk, declared_keys)
+            changed = [n for n in schemas.TABLES if new_tables[n] is not current[n]]
+            write_state(spark, root, new_tables, rejects, version, changed)
         current = {
             n: (V.read_version(spark, root, n, schemas.TABLES[n]) if n in changed else current[n])
             for n in schemas.TABLES

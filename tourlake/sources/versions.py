@@ -25,24 +25,31 @@ def version_path(root: str, table: str, version: int) -> str:
     return f"{root}/{table}/v={version:012d}"
 
 
-def complete_versions(spark: SparkSession, root: str, table: str) -> list[int]:
-    """Versions of a table whose marker exists, ascending."""
+def _folders(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Versions of a table that have a folder, complete or not, ascending."""
     fs, base = _fs(spark, f"{root}/{table}")
     if not fs.exists(base):
         return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for st in fs.listStatus(base):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), MARKER)):
-                out.append(int(name[2:]))
-    return sorted(out)
+    names = [st.getPath().getName() for st in fs.listStatus(base) if st.isDirectory()]
+    return sorted(int(n[2:]) for n in names if n.startswith("v="))
+
+
+def _is_complete(spark: SparkSession, root: str, table: str, version: int) -> bool:
+    fs, marker = _fs(spark, f"{version_path(root, table, version)}/{MARKER}")
+    return fs.exists(marker)
+
+
+def complete_versions(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Versions of a table whose marker exists, ascending."""
+    return [v for v in _folders(spark, root, table) if _is_complete(spark, root, table, v)]
 
 
 def latest_version(spark: SparkSession, root: str, table: str, below: int | None = None) -> int | None:
-    vs = [v for v in complete_versions(spark, root, table) if below is None or v < below]
-    return vs[-1] if vs else None
+    """The newest complete version; markers are looked up from the newest folder down to the first found."""
+    for v in reversed(_folders(spark, root, table)):
+        if (below is None or v < below) and _is_complete(spark, root, table, v):
+            return v
+    return None
 
 
 def write_version(df: DataFrame, root: str, table: str, version: int) -> str:
@@ -61,9 +68,14 @@ def read_version(spark: SparkSession, root: str, table: str, schema: T.StructTyp
     return reader.parquet(version_path(root, table, v))
 
 
-def read_all_versions(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """Union of every complete version, for append-only outputs such as rejects."""
-    paths = [version_path(root, table, v) for v in complete_versions(spark, root, table)]
+def read_all_versions(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                      after: int | None = None, through: int | None = None) -> DataFrame:
+    """Union of the complete versions above ``after`` and up to ``through``, for append-only outputs such as rejects."""
+    paths = [
+        version_path(root, table, v)
+        for v in _folders(spark, root, table)
+        if (after is None or v > after) and (through is None or v <= through) and _is_complete(spark, root, table, v)
+    ]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -1,14 +1,23 @@
 """Structured Streaming ingest of queue envelopes into the six state tables.
 
 ``readStream`` of envelope files (declared schema) feeds ``foreachBatch``.
-Each micro-batch ``b``:
-
-1. reads every table's newest complete version below ``b`` (or the starting
-   table) and the seq high-water mark of the batches before ``b``;
-2. drops envelopes at or below that mark (replayed copies of applied
-   messages; seq is the arrival position, so a new message is always above);
-3. applies the rest in seq order (``plans.ingest.apply_batch``);
-4. writes rejects, every changed table and then the new mark as version ``b``.
+The result is that of applying all messages once, in seq order, in whatever
+order and grouping their files arrive.  Each micro-batch ``b``:
+
+1. drops the envelopes that an earlier batch has already logged and logs the
+   others as version ``b`` of the message log;
+2. goes back to the newest kept state whose messages all come before the
+   batch's first ``seq``: normally that of the batch before, an older one (or
+   the starting tables) when a message arrives after its successors;
+3. applies everything logged since that state in seq order
+   (``plans.ingest.apply_batch``);
+4. writes rejects and every changed table as version ``b``, then the list of
+   kept states, which makes the batch visible to readers at once.
+
+A state is a version number for each table.  Kept are the newest state and one
+for each doubling of age, so their number grows with the logarithm of the
+batches; table versions that no kept state names are deleted.  How many states
+are kept decides how much is applied again for a late message, never the result.
 
 A replayed micro-batch recomputes from the same inputs and overwrites version
 ``b``, so it neither loses nor doubles anything; the checkpoint skips batches
@@ -19,6 +28,7 @@ the new tables and written as version ``b`` too.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +41,20 @@ from tourlake.sources import versions as V
 
 PROGRESS = "_progress"
 REJECTS = "_rejects"
-PROGRESS_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_seq", T.LongType())])
+LOG = "_log"
+# One row for each kept state: the batch that wrote it, the highest seq it holds, and each table's version
+# (a table that no batch changed yet has none).
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("max_seq", T.LongType()),
+    T.StructField("versions", T.MapType(T.StringType(), T.LongType())),
+])
+
+
+class State(NamedTuple):
+    batch: int
+    max_seq: int
+    versions: dict[str, int]
 
 
 def _as_glob(spark: SparkSession, path: str) -> str:
@@ -53,20 +76,51 @@ def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(_as_glob(spark, path))
 
 
-def _high_water_mark(spark: SparkSession, root: str, below: int) -> int | None:
-    prog = V.read_version(spark, root, PROGRESS, PROGRESS_SCHEMA, below)
-    if prog is None:
-        return None
-    return prog.agg(F.max("max_seq")).first()[0]
+def kept_states(spark: SparkSession, root: str, below: int | None = None) -> list[State]:
+    """The states kept by the newest complete batch (below ``below``), oldest first."""
+    stored = V.read_version(spark, root, PROGRESS, PROGRESS_SCHEMA, below)
+    return [] if stored is None else [State(*row) for row in stored.orderBy("batch").collect()]
+
+
+def thin_out(states: list[State]) -> list[State]:
+    """The newest state and, for each doubling of age in batches, the oldest one of that age."""
+    newest = states[-1].batch
+    by_age: dict[int, State] = {}
+    for state in states:
+        by_age.setdefault((newest - state.batch).bit_length(), state)
+    return sorted(by_age.values())
+
+
+def state_tables(spark: SparkSession, root: str, start: dict[str, DataFrame], state: State | None) -> dict[str, DataFrame]:
+    """The tables of a state; a table without a version is its starting table."""
+    versions = state.versions if state else {}
+    return {
+        name: spark.read.schema(st).parquet(V.version_path(root, name, versions[name]))
+        if name in versions
+        else start[name].select(*st.fieldNames())
+        for name, st in schemas.TABLES.items()
+    }
+
 
+def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The tables after the newest complete batch, or the starting tables before the first one."""
+    states = kept_states(spark, root)
+    return state_tables(spark, root, start, states[-1] if states else None)
 
-def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame], below: int | None = None) -> dict[str, DataFrame]:
-    """Each table's newest complete version (below ``below``), else its starting table."""
-    out = {}
-    for name, st in schemas.TABLES.items():
-        df = V.read_version(spark, root, name, st, below)
-        out[name] = df if df is not None else start[name].select(*st.fieldNames())
-    return out
+
+def unseen_envelopes(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, newest: State | None) -> DataFrame:
+    """Envelopes of the batch that no earlier batch logged.
+
+    A batch above every logged ``seq`` needs no look at the log.  Otherwise only
+    the log's ``seq`` column is read, within the range that overlaps.
+    """
+    if newest is None:
+        return batch
+    span = batch.filter(F.col("seq") <= newest.max_seq).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if span["lo"] is None:
+        return batch
+    logged = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, through=batch_id - 1)
+    return batch.join(logged.filter(F.col("seq").between(span["lo"], span["hi"])).select("seq"), "seq", "left_anti")
 
 
 def make_batch_writer(
@@ -75,25 +129,58 @@ def make_batch_writer(
     start: dict[str, DataFrame],
     declared_keys: dict[str, str | None] | None = None,
     live: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ):
-    """The ``foreachBatch`` function that applies one micro-batch to the versioned tables."""
+    """The ``foreachBatch`` function that applies one micro-batch to the versioned tables.
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tables = current_tables(spark, root, start, batch_id)
-        mark = _high_water_mark(spark, root, batch_id)
-        fresh = batch if mark is None else batch.filter(F.col("seq") > F.lit(mark))
-        new_tables, rejects = I.apply_batch(spark, tables, fresh, declared_keys)
+    ``after_batch`` is called with the number of each batch once its results are complete.
+    """
+    written: set[tuple[str, int]] = set()
+
+    def retire(states: list[State], batch_id: int) -> None:
+        """Delete table and report versions written here that neither the last batch nor a kept state needs."""
+        needed = {item for state in states for item in state.versions.items()}
+        needed |= {(f"_live/{name}", batch_id - 1) for name in live or {}}
+        for table, version in [w for w in written if w[1] < batch_id and w not in needed]:
+            session.delete_folder(spark, V.version_path(root, table, version))
+            written.discard((table, version))
+
+    def apply_new(states: list[State], batch_id: int) -> list[State]:
+        """Apply the envelopes logged by this batch and return the states to keep after it."""
+        fresh = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, after=batch_id - 1, through=batch_id)
+        span = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        if span["lo"] is None:
+            return states
+        earlier = [s for s in states if s.max_seq < span["lo"]]
+        base = earlier[-1] if earlier else None
+        tables = state_tables(spark, root, start, base)
+        pending = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, after=base.batch if base else None, through=batch_id)
+        new_tables, rejects = I.apply_batch(spark, tables, pending, declared_keys)
+        if len(earlier) < len(states):
+            # Envelopes applied again were rejected by their own batch.
+            rejects = rejects.join(fresh.select("seq"), "seq", "left_semi")
         changed = [n for n in schemas.TABLES if new_tables[n] is not tables[n]]
         I.write_state(spark, root, new_tables, rejects, batch_id, changed)
-        top = fresh.agg(F.max("seq").alias("m")).first()["m"]
-        new_mark = top if mark is None else (mark if top is None else max(mark, top))
-        V.write_version(
-            spark.createDataFrame([(batch_id, new_mark)], PROGRESS_SCHEMA), root, PROGRESS, batch_id
-        )
+        written.update((name, batch_id) for name in changed)
+        versions = {**(base.versions if base else {}), **dict.fromkeys(changed, batch_id)}
+        top = max([span["hi"]] + [s.max_seq for s in states])
+        return thin_out([*earlier, State(batch_id, top, versions)])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        states = kept_states(spark, root, batch_id)
+        retire(states, batch_id)
+        unseen = unseen_envelopes(spark, root, batch, batch_id, states[-1] if states else None)
+        V.write_version(unseen, root, LOG, batch_id)
+        with session.temporary_folders(spark):
+            states = apply_new(states, batch_id)
+        V.write_version(spark.createDataFrame(states, PROGRESS_SCHEMA).coalesce(1), root, PROGRESS, batch_id)
         if live:
-            now = current_tables(spark, root, start, batch_id + 1)
+            now = state_tables(spark, root, start, states[-1] if states else None)
             for name, report in live.items():
                 V.write_version(report(now), root, f"_live/{name}", batch_id)
+                written.add((f"_live/{name}", batch_id))
+        if after_batch:
+            after_batch(batch_id)
 
     return write_batch
 
@@ -109,13 +196,13 @@ def start_ingest(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the streaming ingest; ``root`` holds table versions, ``checkpoint`` the stream state."""
     session.work_dir(spark)
     stream = envelope_stream(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(make_batch_writer(spark, root, start, declared_keys, live)).option(
-        "checkpointLocation", checkpoint
-    )
+    write_batch = make_batch_writer(spark, root, start, declared_keys, live, after_batch)
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -127,25 +214,23 @@ def run_ingest(spark: SparkSession, source: str, start: dict[str, DataFrame], ro
                stop_after_batches: int | None = None, **kwargs) -> int:
     """Run the ingest until the source is drained, or stop it after some micro-batches.
 
-    Returns the number of batches committed in this run.  Stopping may cut a
+    Returns the number of batches completed in this run.  Stopping may cut a
     micro-batch half-way; the next run replays it from the checkpoint.
     """
-    q = start_ingest(spark, source, start, root, checkpoint, **kwargs)
+    done: set[int] = set()
+    q = start_ingest(spark, source, start, root, checkpoint, after_batch=done.add, **kwargs)
     try:
         if stop_after_batches is None:
             q.awaitTermination()
         else:
-            while q.isActive:
-                done = sum(1 for p in q.recentProgress if p.get("numInputRows") is not None)
-                if done >= stop_after_batches:
-                    break
+            while q.isActive and len(done) < stop_after_batches:
                 q.awaitTermination(0.2)
     finally:
         if q.isActive:
             q.stop()
     if q.exception() is not None:
         raise q.exception()
-    return len(q.recentProgress)
+    return len(done)
 
 
 def final_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -153,7 +238,9 @@ def final_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) ->
 
 
 def rejects(spark: SparkSession, root: str) -> DataFrame:
-    return V.read_all_versions(spark, root, REJECTS, schemas.REJECTS)
+    """Rejected envelopes of all complete batches, each once."""
+    newest = V.latest_version(spark, root, PROGRESS)
+    return V.read_all_versions(spark, root, REJECTS, schemas.REJECTS, through=-1 if newest is None else newest)
 
 
 def live_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
