@@ -46,7 +46,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-Piece = tuple[np.ndarray, np.ndarray]  # text index and feature of some texts
+Piece = tuple[np.ndarray, np.ndarray, np.ndarray]  # some texts, the number of features of each, and the features
 
 
 def _train(pieces: list[Piece], toxic: np.ndarray, weight: np.ndarray) -> ToxicityModel:
@@ -57,34 +57,38 @@ def _train(pieces: list[Piece], toxic: np.ndarray, weight: np.ndarray) -> Toxici
     if toxic.all():
         return ToxicityModel(np.zeros(size, np.float32), 20.0)
     seen, with_toxic = np.zeros(size), np.zeros(size)
-    for rows, features in pieces:
+    for texts, counts, features in pieces:
         seen += np.bincount(features, minlength=size)
-        with_toxic += np.bincount(features[toxic[rows] > 0], minlength=size)
+        with_toxic += np.bincount(features[np.repeat(toxic[texts] > 0, counts)], minlength=size)
     ratio = np.log((with_toxic + 1) / (toxic.sum() + 2)) - np.log((seen - with_toxic + 1) / (n - toxic.sum() + 2))
     ratio[(seen < 3) | (np.abs(ratio) < MIN_RATIO)] = 0
-    told = [ratio[features] != 0 for _, features in pieces]
-    rows = np.concatenate([r[use] for (r, _), use in zip(pieces, told, strict=True)])
-    features = np.concatenate([f[use] for (_, f), use in zip(pieces, told, strict=True)])
-    values = (ratio[features] * _SCALE).astype(np.float32)
+    telling = []
+    while pieces:  # each piece goes as its few telling features are kept
+        texts, counts, features = pieces.pop()
+        told = ratio[features] != 0
+        telling.append((np.repeat(texts.astype(np.int32), counts)[told], features[told]))
+    scaled = ratio * _SCALE
     share = np.average(toxic, weights=weight)
     w, bias = np.zeros(size), float(np.log(share / (1 - share)))
     first, second, share = np.zeros(size), np.zeros(size), weight / weight.sum()
     for step in range(1, 81):  # full-batch steps of adaptive size
-        margin = np.bincount(rows, weights=values * w[features], minlength=n) + bias
+        weights = scaled * w
+        margin = sum(np.bincount(rows, weights=weights[features], minlength=n) for rows, features in telling) + bias
         error = (1 / (1 + np.exp(-margin)) - toxic) * share
-        gradient = np.bincount(features, weights=values * error[rows], minlength=size) + 1e-5 * w
+        gradient = scaled * sum(np.bincount(f, weights=error[r], minlength=size) for r, f in telling) + 1e-5 * w
         first = 0.9 * first + 0.1 * gradient
         second = 0.99 * second + 0.01 * gradient**2
         w -= 0.3 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
         bias -= 0.3 * error.sum()
-    return ToxicityModel((w * ratio * _SCALE).astype(np.float32), bias)
+    return ToxicityModel((w * scaled).astype(np.float32), bias)
 
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces, toxic, weight, n = [], [], [], 0
-    for piece in words.slices(batches, "text"):
+    for piece in words.slices(batches, "text", words.SLICE_BYTES // 4):  # n-grams take many times a text's size
         rows, features = _features(words.text_column(piece, "text"))
-        pieces.append(((rows + n).astype(np.int32), features.astype(np.int32)))
+        texts = np.arange(n, n + piece.num_rows)
+        pieces.append((texts, np.bincount(rows, minlength=len(texts)), features.astype(np.int32)))
         toxic.append(piece.column("toxic").to_numpy(zero_copy_only=False).astype(float))
         weight.append(piece.column("weight").to_numpy(zero_copy_only=False))
         n += piece.num_rows
