@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourlake.llm import words
 from tourlake.llm.quotient_filter import ROW, QuotientFilter, merge
 from tourlake.llm.routing import column_may_be_in
-from tourlake.session import materialize, ship_package
+from tourlake.session import materialize
 
 RESULT = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -40,7 +41,7 @@ def repeated_fingerprints(
 
     ``read`` gets them from the rows of a partition; by default they are the only column.
     """
-    ship_package(rows.sparkSession)
+    words.prepare_python(rows.sparkSession)
     # As many ranges as shuffle partitions, so a range's size follows the cluster's own setting.
     range_bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
     shift = np.uint64(64 - range_bits)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tourlake.llm import html_tree as H
 from tourlake.llm import words
-from tourlake.session import materialize, ship_package
+from tourlake.session import materialize
 
 #: A node is template if so many pages have it, and such a share of them with the reference's text.
 MIN_PAGES, MIN_SAME = 5, 0.9
@@ -102,7 +102,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Pages without a readable URL count as one host. Null and empty pages, and
     pages without an article, have an empty text.
     """
-    ship_package(pages.sparkSession)
+    words.prepare_python(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", F.lower(F.coalesce(
         F.regexp_extract("url", HOST, 1), F.lit(""))).alias("host"))
     shapes = pages.select("host", "html").mapInArrow(_shapes, "host string, shape string, n long, hashes array<long>")

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm import letters, words
-from tourlake.session import ship_package
 
 SIZES = (2, 3, 4)
 SLOT_BITS = 20
@@ -67,7 +66,7 @@ def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE, s
 
     About ``per_language`` texts of each language are used, chosen by a seeded hash.
     """
-    ship_package(labelled.sparkSession)
+    words.prepare_python(labelled.sparkSession)
     labelled = labelled.where("lang is not null").select("text", "lang")
     totals = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages = sorted(totals)

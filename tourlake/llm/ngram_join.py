@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tourlake.llm import words
 from tourlake.llm.components import connected_components
 from tourlake.llm.routing import column_may_be_in
-from tourlake.session import materialize, ship_package
+from tourlake.session import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -188,7 +188,7 @@ def link_documents(
     included; ``class_id`` is the smallest doc_id that it hangs together with
     through links. Documents without words have no links and are their own class.
     """
-    ship_package(documents.sparkSession)
+    words.prepare_python(documents.sparkSession)
     bands, rows = choose_bands(similarity, recall)
     signed = materialize(_signatures(documents, size, bands, rows), "signatures")
     sets = signed.where("set_key is not null").groupBy("set_key").agg(

@@ -22,7 +22,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tourlake.llm import words
-from tourlake.session import ship_package
 
 LENGTH = 4096
 END_ID = 2
@@ -179,7 +178,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGT
     ``sequence_id`` and its ``offset`` there. Each task packs its own part of
     the input, so nothing is shuffled.
     """
-    ship_package(documents.sparkSession)
+    words.prepare_python(documents.sparkSession)
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as f:
         definition = documents.sparkSession.sparkContext.broadcast(f.read())

@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm import words
-from tourlake.session import ship_package
 
 BUCKET_BITS = 16
 #: Mean log-likelihood ratio from which a text counts as like the trusted ones.
@@ -53,7 +52,7 @@ def fit_likeness(documents: DataFrame) -> LikenessModel:
 
     Without any trusted text every ratio is 0 and nothing is told apart.
     """
-    ship_package(documents.sparkSession)
+    words.prepare_python(documents.sparkSession)
     size = 1 << BUCKET_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +141,7 @@ def judge(documents: DataFrame, model: LikenessModel, threshold: float = THRESHO
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     three-word windows. ``kept``: neither that, nor unlike the trusted texts.
     """
-    ship_package(documents.sparkSession)
+    words.prepare_python(documents.sparkSession)
     documents = documents.drop(*MEASURES, "likeness", "base_failed", "kept")
     measured = documents.withColumn("__quality", quality("text", model)).select(*documents.columns, "__quality.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))

@@ -15,7 +15,7 @@ from tourlake.llm import quality as Q
 from tourlake.llm import repeated_passages as R
 from tourlake.llm import secret_scan as S
 from tourlake.llm import toxicity as T
-from tourlake.session import ship_package
+from tourlake.llm import words
 
 #: Trusted texts that the quality model's target is counted from, at most.
 TRUSTED_TEXTS = 20_000
@@ -92,7 +92,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, places and a checksum of the secrets of every document."""
-    ship_package(spark)
+    words.prepare_python(spark)
     found = read(spark, folder, "documents").select("doc_id", S.secrets("text").alias("found")).select("doc_id", "found.*")
     joined = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

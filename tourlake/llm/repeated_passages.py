@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tourlake.llm import words
 from tourlake.llm.exact_dedup import repeated_fingerprints
 from tourlake.llm.routing import column_may_be_in, may_be_in
-from tourlake.session import materialize, ship_package
+from tourlake.session import materialize
 
 WINDOW, ANCHOR = 50, 16
 RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
@@ -222,7 +222,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     character cut in half is left out). Null texts are empty; a null id counts as
     larger than any other; rows with equal ids take nothing from each other.
     """
-    ship_package(documents.sparkSession)
+    words.prepare_python(documents.sparkSession)
     documents = documents.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("document"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"))

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm import letters, words
-from tourlake.session import ship_package
 
 SIZES = (3, 4, 5)
 BITS = 18
@@ -106,7 +105,7 @@ def fit_toxicity(
     one task fits them. Without any labelled toxic text every score is near 0.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    words.prepare_python(spark)
     present = {r["toxic"]: r["count"] for r in labelled.where("toxic in (0, 1)").groupBy("toxic").count().collect()}
     order = F.xxhash64(F.lit(seed), "text")
     sample = None

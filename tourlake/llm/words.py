@@ -13,16 +13,30 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from tourlake.session import ship_package
 
 #: Text bytes handled at once inside a task; bounds the task's memory whatever the batch size.
 SLICE_BYTES = 1 << 20
 
+#: Bytes of an Arrow batch on its way to a task, where the session sets no limit of its own.
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 #: A word, for functions that take a pattern.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prepare_python(spark: SparkSession) -> None:
+    """Ready a session for Python stages over texts: ship the package and keep batches of long texts small."""
+    ship_package(spark)
+    if _BATCH_LIMIT not in spark.conf.getAll:
+        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+
+
 @dataclass
 class Words:
     """All words of a slice of texts, in order."""
