@@ -1,14 +1,15 @@
 """Main text of web pages, with a wrapper induced from all pages of a host.
 
 The commonest layout of a host is its reference. Every page's tree is aligned
-with it by simple tree matching; nodes that hold the same text on nearly all
-pages are the template, the others are slots with content. A page's main text
-are the blocks in its slots, without page furniture that its markup names
-(menus, adverts, comments), and inside the article where it marks one.
+with it by simple tree matching; a text that nearly all pages hold at the same
+node is template. A page's main text are its other blocks, also those that
+differ at such a node, without page furniture that its markup names (menus,
+adverts, comments), and inside the article where it marks one.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,27 +20,24 @@ from tourlake.llm import html_tree as H
 from tourlake.llm import words
 from tourlake.session import materialize
 
-#: A node is template if so many pages have it, and such a share of them with the reference's text.
+#: A node's commonest text is template if so many pages have the node, and such a share of them that text.
 MIN_PAGES, MIN_SAME = 5, 0.9
 #: Share of link text above which a block outside a marked article is navigation.
 MAX_LINKS = 0.5
+#: Text counts that a task holds before it passes them on.
+MAX_COUNTS = 100_000
 HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Layouts of each host over one partition: how many pages have them, and the text hashes of one page."""
-    found: dict[tuple[str, str], list] = {}
+    """Layouts of each host over one partition, and how many pages have them."""
+    found: Counter[tuple[str, str]] = Counter()
     for piece in words.slices(batches, "html"):
         for host, source in zip(piece.column("host").to_pylist(), words.text_column(piece, "html"), strict=True):
-            page = H.parse(source.as_py())
-            hashes = [n.text_hash for n in H.in_order(page.root)]
-            seen = found.setdefault((host, H.shape(page.root)), [0, hashes])
-            seen[0] += 1
-            seen[1] = min(seen[1], hashes)
+            found[host, H.shape(H.parse(source.as_py()).root)] += 1
     if found:
         yield pa.RecordBatch.from_pydict({
-            "host": [h for h, _ in found], "shape": [s for _, s in found],
-            "n": [n for n, _ in found.values()], "hashes": [h for _, h in found.values()]})
+            "host": [h for h, _ in found], "shape": [s for _, s in found], "n": list(found.values())})
 
 
 def _align(page: H.Page, shape: str, reference: H.Node) -> dict[int, int]:
@@ -49,29 +47,31 @@ def _align(page: H.Page, shape: str, reference: H.Node) -> dict[int, int]:
     return dict(H.match_trees(page.root, reference)[1])
 
 
-def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and reference node: pages that have it, and those with the reference's text there."""
-    counts: dict[tuple[str, int], list[int]] = {}
+def _node_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each host, reference node and text hash: pages that have this text there."""
+    counts: Counter[tuple[str, int, int]] = Counter()
     trees: dict[str, H.Node] = {}
+
+    def batch() -> pa.RecordBatch:
+        hosts, nodes, hashes = zip(*counts, strict=True)
+        return pa.RecordBatch.from_pydict({"host": hosts, "node": nodes, "hash": hashes, "n": list(counts.values())})
+
     for piece in words.slices(batches, "html"):
-        columns = [piece.column(c).to_pylist() for c in ("host", "shape", "hashes", "html")]
-        for host, shape, hashes, source in zip(*columns, strict=True):
+        for host, shape, source in zip(*(piece.column(c).to_pylist() for c in ("host", "shape", "html")), strict=True):
             page = H.parse(source or "")
             if len(trees) > 1000:
                 trees.clear()
             reference = trees.get(shape) or trees.setdefault(shape, H.read_shape(shape))
-            for number, at in _align(page, shape, reference).items():
-                seen = counts.setdefault((host, at), [0, 0])
-                seen[0] += 1
-                seen[1] += page.nodes[number].text_hash == hashes[at]
+            counts.update((host, at, page.nodes[n].text_hash) for n, at in _align(page, shape, reference).items())
+        if len(counts) > MAX_COUNTS:
+            yield batch()
+            counts.clear()
     if counts:
-        yield pa.RecordBatch.from_pydict({
-            "host": [h for h, _ in counts], "node": [i for _, i in counts],
-            "pages": [n for n, _ in counts.values()], "same": [s for _, s in counts.values()]})
+        yield batch()
 
 
 def main_text(page: H.Page, template: set[int]) -> str:
-    """Blocks of a page that are its article; ``template`` has the page's constant nodes."""
+    """Blocks of a page that are its article; ``template`` has the page's nodes with a template text."""
     blocks = [b for b in page.blocks if not b.skipped]
     marked = [b for b in blocks if b.in_article]
     blocks = marked or [b for b in blocks if b.link_share <= MAX_LINKS]
@@ -83,14 +83,15 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trees: dict[str, H.Node] = {}
     for piece in words.slices(batches, "html"):
         texts = []
-        for shape, constant, source in zip(*(piece.column(c).to_pylist() for c in ("shape", "constant", "html")), strict=True):
+        columns = [piece.column(c).to_pylist() for c in ("shape", "nodes", "hashes", "html")]
+        for shape, nodes, hashes, source in zip(*columns, strict=True):
             page, template = H.parse(source or ""), set()
-            if constant:
+            if nodes:
                 if len(trees) > 1000:
                     trees.clear()
                 reference = trees.get(shape) or trees.setdefault(shape, H.read_shape(shape))
-                constant = set(constant)
-                template = {number for number, at in _align(page, shape, reference).items() if at in constant}
+                constant = dict(zip(nodes, hashes, strict=True))
+                template = {n for n, at in _align(page, shape, reference).items() if constant.get(at) == page.nodes[n].text_hash}
             texts.append(main_text(page, template))
         yield pa.RecordBatch.from_arrays(
             [piece.column("page_id"), piece.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
@@ -105,21 +106,22 @@ def extract_text(pages: DataFrame) -> DataFrame:
     words.prepare_python(pages.sparkSession)
     pages = pages.select("page_id", "url", "html", F.lower(F.coalesce(
         F.regexp_extract("url", HOST, 1), F.lit(""))).alias("host"))
-    shapes = pages.select("host", "html").mapInArrow(_shapes, "host string, shape string, n long, hashes array<long>")
+    shapes = pages.select("host", "html").mapInArrow(_shapes, "host string, shape string, n long")
     references = (
-        shapes.groupBy("host", "shape").agg(F.sum("n").alias("n"), F.min("hashes").alias("hashes"))
-        .groupBy("host").agg(F.max_by(F.struct("shape", "hashes"), F.struct("n", "shape")).alias("best"))
-        .select("host", "best.*")
+        shapes.groupBy("host", "shape").agg(F.sum("n").alias("n"))
+        .groupBy("host").agg(F.max_by("shape", F.struct("n", "shape")).alias("shape"))
     )
     references = materialize(references, "page-references")
-    agreement = pages.select("host", "html").join(references, "host").mapInArrow(
-        _agreement, "host string, node long, pages long, same long")
+    texts = pages.select("host", "html").join(references, "host").mapInArrow(
+        _node_texts, "host string, node long, hash long, n long")
     constant = (
-        agreement.groupBy("host", "node").agg(F.sum("pages").alias("pages"), F.sum("same").alias("same"))
-        .where((F.col("pages") >= MIN_PAGES) & (F.col("same") >= MIN_SAME * F.col("pages")))
-        .groupBy("host").agg(F.collect_list("node").alias("constant"))  # nodes of one page at most
+        texts.groupBy("host", "node", "hash").agg(F.sum("n").alias("n"))
+        .groupBy("host", "node").agg(F.sum("n").alias("pages"), F.max(F.struct("n", "hash")).alias("top"))
+        .where((F.col("pages") >= MIN_PAGES) & (F.col("top.n") >= MIN_SAME * F.col("pages")) & (F.col("top.hash") != 0))
+        .groupBy("host").agg(F.collect_list(F.struct("node", "top.hash")).alias("constant"))  # nodes of one page at most
+        .select("host", F.col("constant.node").alias("nodes"), F.col("constant.hash").alias("hashes"))
     )
-    wrappers = materialize(references.select("host", "shape").join(constant, "host"), "page-wrappers")
+    wrappers = materialize(references.join(constant, "host"), "page-wrappers")
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "shape", "constant").mapInArrow(
+    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "shape", "nodes", "hashes").mapInArrow(
         _extract, f"page_id {kind}, url string, text string")
