@@ -2,15 +2,16 @@
 
 A worklist starts with the text itself. Every layer is scanned, then its
 encoded parts (URL and Unicode escapes, base64, compressed data) are unwrapped
-into new layers, until nothing new appears; a layer seen before is not taken up
-again, so data that decodes to itself ends too. What is found in a layer is
-reported where it lies in the original text.
+into new layers, until nothing new appears; a layer seen before at the same
+place is not taken up again, so data that decodes to itself ends too. What is
+found in a layer is reported where it lies in the original text.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -56,6 +57,13 @@ class Layer:
             return start, end
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
 
+    def key(self) -> bytes:
+        """Equal for equal texts at the same place."""
+        digest = hashlib.blake2b(self.text.encode("utf-8", "surrogatepass"))
+        for places in (self.starts, self.ends):
+            digest.update(b"" if places is None else places.tobytes())
+        return digest.digest()
+
 
 def find(text: str) -> Iterator[tuple[str, int, int]]:
     """Secrets of one layer: leftmost matches of each kind, those too short left out."""
@@ -144,7 +152,7 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     """Secrets of the text itself, and those of all its layers; each (kind, start, end) by start, then kind."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(find(text), key=order)
-    spans, seen, work = set(plain), {text}, [Layer(text)]
+    spans, seen, work = set(plain), set(), [Layer(text)]
     while work:
         layer = work.pop()
         if layer.starts is not None:
@@ -155,8 +163,8 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
             begin += len(line) + 1
         found += [_unbase64(layer, match) for match in _BASE64.finditer(layer.text)]
         for new in found:
-            if new is not None and new.text not in seen:
-                seen.add(new.text)
+            if new is not None and (key := new.key()) not in seen:
+                seen.add(key)
                 work.append(new)
     return plain, sorted(spans, key=order)
 
