@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +37,25 @@ PATTERNS = {
 }
 #: A text without any of these has no secret and no encoded part (for a linear-time engine).
 SUSPECT = (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}"""
-           r"|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|&#|[A-Za-z0-9+/_-]{20}")
+           r"|%[0-9A-Fa-f]{2}|\\[ux][0-9A-Fa-f]{2}|&#|[A-Za-z0-9+/_-]{15}")
 
 _HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 _ESCAPES = re.compile(
     r"(?P<url>(?:%[0-9A-Fa-f]{2})+)|(?P<unicode>(?:\\u[0-9A-Fa-f]{4})+)|(?P<byte>(?:\\x[0-9A-Fa-f]{2})+)"
     r"|&#(?:x(?P<hexref>[0-9A-Fa-f]{1,6})|(?P<ref>[0-9]{1,7}));")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
-#: Bytes that one compressed part may unfold to; a longer one is scanned up to there, so that a few bytes can't fill a task.
-MAX_UNFOLDED = 64 << 20
+#: The shortest secret (32 equal digits, compressed) takes 15 characters.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{15,}={0,2}")
+#: Full base64 lines of one length, as encoders wrap them, and a shorter last one.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{60})(?:" + "|".join(
+    rf"[A-Za-z0-9+/]{{{n}}}(?=\r?\n)(?:\r?\n[ \t]*[A-Za-z0-9+/]{{{n}}}(?![A-Za-z0-9+/]))*"
+    rf"(?:\r?\n[ \t]*(?P<last{n}>[A-Za-z0-9+/]{{1,{n - 1}}}(?![A-Za-z0-9+/])))?" for n in range(60, 77, 4)) + ")={0,2}")
+#: Line ends that no encoded part continues over.
+_BREAK = re.compile(r"(?<![A-Za-z0-9+/_%\\-]{40})(?<![A-Za-z0-9+/_%\\-]{40}\r)\n")
+#: Decompressed data is read in pieces of this size, so that a few bytes can't fill a task.
+PIECE = 4 << 20
+#: A piece grows to this size while it has no line end to cut at; then the next one overlaps it by ``PIECE``.
+MAX_PIECE = 64 << 20
+_GZIP, _ZLIB = (b"\x1f\x8b",), (b"x\x01", b"x\x5e", b"x\x9c", b"x\xda")
 
 
 @dataclass
@@ -61,7 +73,8 @@ class Layer:
         """Equal for equal texts at the same place."""
         digest = hashlib.blake2b(self.text.encode("utf-8", "surrogatepass"))
         for places in (self.starts, self.ends):
-            digest.update(b"" if places is None else places.tobytes())
+            if places is not None:
+                digest.update((places[:1] if places.strides == (0,) else places).tobytes())
         return digest.digest()
 
 
@@ -74,33 +87,85 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
                 yield kind, match.start(), match.end()
 
 
-def _unfold(data: bytes) -> tuple[bytes, bool]:
-    """Decompress as often as the data is compressed (gzip or zlib); whether it was."""
-    seen, folded = set(), False
-    while data[:2] in (b"\x1f\x8b", b"x\x01", b"x\x5e", b"x\x9c", b"x\xda") and data not in seen:
-        seen.add(data)
-        try:
-            data = zlib.decompressobj(47).decompress(data, MAX_UNFOLDED)
-        except zlib.error:
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Decompressed data of all members in a row, up to where it ends or is damaged."""
+    engine = zlib.decompressobj(47)
+    for data in pieces:
+        more = True
+        while more:
+            try:
+                out = engine.decompress(data, PIECE)
+            except zlib.error:
+                return
+            if out:
+                yield out
+            data = engine.unconsumed_tail
+            if engine.eof:
+                data = engine.unused_data
+                if data and not data.startswith(_GZIP):
+                    return
+                engine = zlib.decompressobj(47)
+            more = bool(data) or len(out) == PIECE
+
+
+def _unfold(data: bytes) -> Iterator[str] | None:
+    """Text of gzip or zlib data, decompressed as often as it is compressed; None if it isn't.
+
+    The text comes in pieces that end where no secret or encoded part goes on.
+    """
+    seen, folded, first, rest = set(), False, data, iter(())
+    while first.startswith(_GZIP + _ZLIB) and first not in seen:
+        seen.add(first)
+        inner = _inflate(chain([first], rest))
+        if (head := next(inner, None)) is None:
             break
-        folded = True
-    return data, folded
+        folded, first, rest = True, head, inner
+    return _pieces(chain([first], rest)) if folded else None
+
+
+def _pieces(data: Iterable[bytes]) -> Iterator[str]:
+    decoder, text = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for part in data:
+        text += decoder.decode(part)
+        if len(text) < PIECE:
+            continue
+        cut = text.rfind("\n")
+        while cut > 0 and not _BREAK.match(text, cut):
+            cut = text.rfind("\n", 0, cut)
+        if cut > 0:
+            yield text[:cut]
+            text = text[cut:]
+        elif len(text) >= MAX_PIECE:
+            yield text
+            text = text[-PIECE:]
+    yield text + decoder.decode(b"", True)
+
+
+def _unfolded(layer: Layer, data: bytes, start: int, end: int) -> Iterator[Layer] | None:
+    """Layers of compressed data that lies from ``start`` to ``end``; None if it isn't compressed."""
+    texts = _unfold(data)
+    if texts is None:
+        return None
+    first, last = layer.span(start, end)
+    return (Layer(t, np.broadcast_to(np.int64(first), len(t)), np.broadcast_to(np.int64(last), len(t))) for t in texts if t)
+
+
+def _escaped_bytes(match: re.Match) -> bytes:
+    return bytes.fromhex(match.group().replace("%", "").replace("\\x", ""))
 
 
 def _decoded(match: re.Match) -> str:
     """The characters that a run of escapes stands for."""
-    run = match.group()
     if match["url"] or match["byte"]:
-        data, _ = _unfold(bytes.fromhex(run.replace("%", "").replace("\\x", "")))
-        return data.decode("utf-8", "replace")
+        return _escaped_bytes(match).decode("utf-8", "replace")
     if match["unicode"]:
-        return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+        return bytes.fromhex(match.group().replace("\\u", "")).decode("utf-16-be", "replace")
     number = int(match["hexref"], 16) if match["hexref"] else int(match["ref"])
     return chr(number) if number < 0x110000 and not 0xD800 <= number < 0xE000 else "�"
 
 
 def _unescape(layer: Layer, line_start: int, line: str) -> Layer | None:
-    """A line with its escapes replaced."""
+    """A line, or several that an encoded part may continue over, with the escapes replaced."""
     texts, starts, ends, at = [], [], [], 0
     place = lambda a, b: (np.arange(a, b) + line_start, np.arange(a, b) + line_start + 1)
     for match in _ESCAPES.finditer(line):
@@ -126,46 +191,81 @@ def _unescape(layer: Layer, line_start: int, line: str) -> Layer | None:
     return Layer("".join([*texts, line[at:]]), first, last)
 
 
-def _unbase64(layer: Layer, match: re.Match) -> Layer | None:
-    """The text in a base64 run, if it holds one."""
-    run = match.group().rstrip("=").replace("-", "+").replace("_", "/")
+def _unbase64(layer: Layer, start: int, end: int) -> Iterator[Layer]:
+    """The text in a base64 run, which may have line breaks, if it holds one."""
+    run = layer.text[start:end].rstrip("=")
+    places = None
+    if "\n" in run:
+        places = np.fromiter((m.start() for m in re.finditer(r"\S", run)), np.int64) + start
+        run = "".join(run.split())
+    run = run.replace("-", "+").replace("_", "/")
     try:
-        data, folded = _unfold(base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4)))
+        data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4))
+        unfolded = _unfolded(layer, data, start, end)
+        if unfolded is not None:
+            yield from unfolded
+            return
         text = data.decode("utf-8")
     except (binascii.Error, ValueError):
-        return None
+        return
     if not text or not text.replace("\n", " ").replace("\r", " ").replace("\t", " ").isprintable():
-        return None
-    if folded:
-        first, last = np.full(len(text), match.start()), np.full(len(text), match.end())
+        return
+    sizes = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
+    after = np.cumsum(sizes)
+    first, last = (after - sizes) * 4 // 3, -(-after * 4 // 3)
+    if places is None:
+        first, last = start + first, np.minimum(start + last, end)
     else:
-        sizes = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
-        after = np.cumsum(sizes)
-        first = match.start() + (after - sizes) * 4 // 3
-        last = np.minimum(match.start() - (-after * 4 // 3), match.end())
+        first, last = places[first], places[np.minimum(last, len(places)) - 1] + 1
     if layer.starts is not None:
         first, last = layer.starts[first], layer.ends[last - 1]
-    return Layer(text, first, last)
+    yield Layer(text, first, last)
+
+
+def _unwrapped(layer: Layer, match: re.Match) -> Iterator[Layer]:
+    """The text in base64 lines; the last line may be other text that happens to follow."""
+    last = match.lastgroup and match.start(match.lastgroup)
+    for end in (match.end(), last and len(layer.text[:last].rstrip())):
+        found = False
+        for new in _unbase64(layer, match.start(), end) if end else ():
+            found = True
+            yield new
+        if found:
+            return
+
+
+def _encoded(layer: Layer) -> Iterator[Layer]:
+    """What the encoded parts of a layer hold."""
+    begin = 0
+    for lines in _BREAK.split(layer.text) if _ESCAPES.search(layer.text) else ():
+        new = _unescape(layer, begin, lines)
+        if new is not None:
+            yield new
+            for match in _ESCAPES.finditer(lines):
+                if match["url"] or match["byte"]:
+                    yield from _unfolded(layer, _escaped_bytes(match), begin + match.start(), begin + match.end()) or ()
+        begin += len(lines) + 1
+    for match in _WRAPPED.finditer(layer.text):
+        if "\n" in match.group():
+            yield from _unwrapped(layer, match)
+    # Lines are read on their own too, as each may be a value of its own.
+    for match in _BASE64.finditer(layer.text):
+        yield from _unbase64(layer, *match.span())
 
 
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
     """Secrets of the text itself, and those of all its layers; each (kind, start, end) by start, then kind."""
     order = lambda s: (s[1], KINDS.index(s[0]), s[2])
     plain = sorted(find(text), key=order)
-    spans, seen, work = set(plain), set(), [Layer(text)]
+    spans, seen, work = set(plain), set(), [_encoded(Layer(text))]
     while work:
-        layer = work.pop()
-        if layer.starts is not None:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif (key := layer.key()) not in seen:
+            seen.add(key)
             spans.update((kind, *layer.span(a, b)) for kind, a, b in find(layer.text))
-        found, begin = [], 0
-        for line in layer.text.split("\n") if _ESCAPES.search(layer.text) else ():
-            found.append(_unescape(layer, begin, line))
-            begin += len(line) + 1
-        found += [_unbase64(layer, match) for match in _BASE64.finditer(layer.text)]
-        for new in found:
-            if new is not None and (key := new.key()) not in seen:
-                seen.add(key)
-                work.append(new)
+            work.append(_encoded(layer))
     return plain, sorted(spans, key=order)
 
 
