@@ -5,7 +5,8 @@ A passage counts as repeated if it is at least 50 bytes long. Every window of
 windows have equal anchors at the same place, so only windows whose anchor
 occurs in more than one document are looked at, and equal ones meet by their
 anchor. There they are sorted and each is held against the smallest document id
-that has it.
+that has it. Windows of very common anchors meet one by one, by their own hash,
+and each task first reduces equal ones to the smallest id it has seen.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ RESULT = ("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text")
 _BYTES = words.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 #: Text bytes whose windows are hashed at once, and bytes of passages that travel or are compared at once.
 _SLICE, _CHUNK = 1 << 20, 2 << 20
+#: Documents with an anchor above which its windows are dealt one by one.
+COMMON = 5000
+#: Windows of common anchors that a task remembers; after that it starts anew and sends some again.
+_REMEMBERED = 1 << 18
 #: Bits of an anchor's hash that tell repeated anchors; a few others pass too and are sorted out later.
 _ANCHOR_BITS = np.uint64(0xFFFFFFFFFFF << 20)
 
@@ -111,7 +116,54 @@ def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield anchors[np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (rows[1:] != rows[:-1])])[: len(anchors)]]
 
 
-def _passages(is_repeated: Callable[[np.ndarray], np.ndarray], buckets: int):
+def _ranges(row: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of each run of neighbouring repeated windows of a passage (``row``)."""
+    at = np.flatnonzero(repeated)
+    new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]])])[: len(at)]
+    return at[new], at[np.concatenate([new[1:], [True]])[: len(at)]]
+
+
+class _Reduced:
+    """The smallest rank that one task has seen for each window of common anchors."""
+
+    def __init__(self) -> None:
+        self.windows, self.ranks = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def least(self, windows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Take up new windows; the smallest rank so far for each of them."""
+        if len(self.windows) > _REMEMBERED:
+            self.__init__()
+        both, rank = np.concatenate([self.windows, windows]), np.concatenate([self.ranks, ranks])
+        order = np.lexsort((rank, both))
+        both, rank = both[order], rank[order]
+        first = np.concatenate([[True], both[1:] != both[:-1]])
+        self.windows, self.ranks = both[first], rank[first]
+        return self.ranks[np.searchsorted(self.windows, windows)]
+
+
+def _single_windows(
+    data: np.ndarray, found: Anchored, use: np.ndarray, offsets: np.ndarray, rank: np.ndarray, document: np.ndarray, seen: _Reduced
+) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of common anchors as passages of their own, and the ranges that are known to be repeated.
+
+    A range is a passage without text, with its end in place of the rank.
+    """
+    counts = found.windows[use]
+    row = np.repeat(np.arange(len(use)), counts)
+    at = found.starts[use][row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    text, window = found.rows[use][row], rolling(data, WINDOW)[at]
+    start = at - offsets[text]
+    repeated = rank[text] > seen.least(window, rank[text])
+    a, b = _ranges(row, repeated)
+    left = np.flatnonzero(~repeated)
+    columns = (
+        (window[left], document[text[a]]), (rank[text[left]], start[b] + WINDOW), (document[text[left]], document[text[a]]),
+        (start[left], start[a]), (np.full(len(left), WINDOW), np.zeros(len(a), np.int64)))
+    numbers = np.stack([np.concatenate([x.astype(np.uint64) for x in c]) for c in columns])
+    return numbers, data[(at[left][:, None] + np.arange(WINDOW)).ravel()]
+
+
+def _passages(is_repeated: Callable[[np.ndarray], np.ndarray], is_common: Callable[[np.ndarray], np.ndarray], buckets: int):
     """Passages around repeated anchors, dealt to buckets by anchor; each row packs those of one bucket."""
 
     def pack(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -127,18 +179,24 @@ def _passages(is_repeated: Callable[[np.ndarray], np.ndarray], buckets: int):
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "n", "packed"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting, size, seen = [], 0, _Reduced()
         for piece in words.slices(batches, "text", _SLICE):
             data, offsets = _bytes(words.text_column(piece, "text"))
             found = anchored(data, offsets)
             use = np.flatnonzero(is_repeated(found.anchors & _ANCHOR_BITS))
             if not len(use):
                 continue
+            rank, document = (piece.column(name).to_numpy() for name in ("rank", "document"))
+            common = is_common(found.anchors[use] & _ANCHOR_BITS)
+            if common.any():
+                waiting.append(_single_windows(data, found, use[common], offsets, rank, document, seen))
+                size += waiting[-1][0].nbytes + len(waiting[-1][1])
+                use = use[~common]
             rows, starts, lengths = found.rows[use], found.starts[use], found.windows[use] + WINDOW - 1
             ends = np.cumsum(lengths)
-            at = np.arange(int(ends[-1])) + np.repeat(starts - (ends - lengths), lengths)
-            own = [piece.column(name).to_numpy()[rows] for name in ("rank", "document")]
-            numbers = np.stack([x.astype(np.uint64) for x in (found.anchors[use], *own, starts - offsets[rows], lengths)])
+            at = np.arange(int(lengths.sum())) + np.repeat(starts - (ends - lengths), lengths)
+            numbers = np.stack([x.astype(np.uint64) for x in (
+                found.anchors[use], rank[rows], document[rows], starts - offsets[rows], lengths)])
             waiting.append((numbers, data[at]))
             size += len(at)
             if size > _CHUNK:
@@ -161,10 +219,7 @@ def _compare(rank: np.ndarray, document: np.ndarray, start: np.ndarray, length:
     least = np.minimum.reduceat(rank[row][order], first)
     repeated = np.zeros(len(row), bool)
     repeated[order] = rank[row][order] > np.repeat(least, np.diff(np.concatenate([first, [len(row)]])))
-    # Neighbouring repeated windows of a passage make one range.
-    at = np.flatnonzero(repeated)
-    new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (row[at[1:]] != row[at[:-1]])])[: len(at)]
-    begins, ends = at[new], at[np.concatenate([new[1:], [True]])[: len(at)]]
+    begins, ends = _ranges(row, repeated)
     return pa.RecordBatch.from_pydict({
         "document": document[row[begins]], "begin": start[row[begins]] + within[begins],
         "end": start[row[ends]] + within[ends] + WINDOW})
@@ -178,9 +233,17 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             raw = zlib.decompress(packed)
             numbers.append(np.frombuffer(raw, np.int64, 5 * n).reshape(5, n))
             texts.append(np.frombuffer(raw, np.uint8, offset=40 * n))
-    anchor, rank, document, start, length = np.concatenate(numbers, axis=1)
-    data = np.concatenate(texts)
-    del numbers, texts
+    numbers, data = np.concatenate(numbers, axis=1), np.concatenate(texts)
+    del texts
+    known = numbers[4] == 0
+    if known.any():
+        _, end, document, begin, _ = numbers[:, known]
+        yield pa.RecordBatch.from_pydict({"document": document, "begin": begin, "end": end})
+        numbers = numbers[:, ~known]
+    if not numbers.shape[1]:
+        return
+    anchor, rank, document, start, length = numbers
+    del numbers
     begin, order = np.cumsum(length) - length, np.argsort(anchor, kind="stable")
     # Cut after the last anchor of each chunk.
     chunk = np.cumsum(length[order]) // _CHUNK
@@ -227,12 +290,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("document"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"))
     repeated = materialize(
-        repeated_fingerprints(documents.select("text"), _anchor_hashes).select("fingerprint"), "anchors")
-    look_up = may_be_in(repeated)
+        repeated_fingerprints(documents.select("text"), _anchor_hashes), "anchors")
+    look_up = may_be_in(repeated.select("fingerprint"))
+    common = may_be_in(repeated.where(F.col("copies") > COMMON).select("fingerprint"))
     # Several buckets for each shuffle partition, so a bucket's size follows the cluster's own setting.
     buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = (
-        documents.mapInArrow(_passages(look_up, buckets), "bucket long, n long, packed binary")
+        documents.mapInArrow(_passages(look_up, common, buckets), "bucket long, n long, packed binary")
         .groupBy("bucket").applyInArrow(_covered, "document long, begin long, end long")
         .groupBy("document").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))  # of one text
     )
