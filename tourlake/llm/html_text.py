@@ -4,7 +4,8 @@ The commonest layout of a host is its reference. Every page's tree is aligned
 with it by simple tree matching; a text that nearly all pages hold at the same
 node is template. A page's main text are its other blocks, also those that
 differ at such a node, without page furniture that its markup names (menus,
-adverts, comments), and inside the article where it marks one.
+adverts, comments), and inside the article where it marks one. An element that
+holds most of the page's own text is layout around it, whatever its name.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tourlake.session import materialize
 
 #: A node's commonest text is template if so many pages have the node, and such a share of them that text.
 MIN_PAGES, MIN_SAME = 5, 0.9
-#: Share of link text above which a block outside a marked article is navigation.
+#: Share of link text above which a constant block outside a marked article is navigation.
 MAX_LINKS = 0.5
 #: Text counts that a task holds before it passes them on.
 MAX_COUNTS = 100_000
@@ -70,13 +71,29 @@ def _node_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch()
 
 
+def _layout(page: H.Page, own: list[H.Block]) -> set[int]:
+    """Elements named like furniture that hold most of the page's ``own`` text."""
+    if any(b.in_article and not b.named for b in own):
+        own = [b for b in own if b.in_article and not b.outside]
+    sizes: Counter[int] = Counter()
+    for b in own:
+        for element in b.named:
+            sizes[element] += len(b.text)
+    total = sum(len(b.text) for b in own)
+    # Comments are often longer than the article, so they count only where nothing else is.
+    return {e for e, size in sizes.items() if size == total or 2 * size > total and e not in page.comments}
+
+
 def main_text(page: H.Page, template: set[int]) -> str:
     """Blocks of a page that are its article; ``template`` has the page's nodes with a template text."""
     blocks = [b for b in page.blocks if not b.skipped]
+    if any(b.named for b in blocks):
+        layout = _layout(page, [b for b in blocks if b.node not in template] or blocks)
+        blocks = [b for b in blocks if layout.issuperset(b.named)]
     marked = [b for b in blocks if b.in_article]
-    blocks = marked or [b for b in blocks if b.link_share <= MAX_LINKS]
-    # Where all is constant the pages are copies of each other, and nothing tells template from content.
-    return "\n\n".join(b.text for b in [b for b in blocks if b.node not in template] or blocks)
+    own = [b for b in marked or blocks if b.node not in template]
+    # Where all is constant the pages are copies of each other, and nothing but links tells template from content.
+    return "\n\n".join(b.text for b in own or marked or [b for b in blocks if b.link_share <= MAX_LINKS])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

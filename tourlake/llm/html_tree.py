@@ -38,6 +38,8 @@ FURNITURE = (
 _FURNITURE = re.compile(
     r"(?!(?:has|with|without|no)[-_])(?:(?:{0})(?:[-_0-9].*)?|.*[-_](?:{0}))".format("|".join(FURNITURE)), re.IGNORECASE)
 
+_COMMENTS = re.compile(r"(?:.*[-_])?(?:comments?|disqus|reply|replies|respond)(?:[-_0-9].*)?", re.IGNORECASE)
+
 MAX_DEPTH, MAX_CHILDREN = 60, 60
 
 
@@ -59,6 +61,8 @@ class Block:
     skipped: bool
     in_article: bool
     link_share: float
+    named: tuple[int, ...]  # elements around it with a name of page furniture, outermost first
+    outside: int  # how many of them are around the marked article too
 
 
 @dataclass
@@ -66,6 +70,7 @@ class Page:
     root: Node
     nodes: list[Node]
     blocks: list[Block]
+    comments: set[int]  # those named elements that hold reader comments
 
 
 @dataclass
@@ -75,6 +80,8 @@ class _Open:
     skipped: bool
     in_article: bool
     in_link: bool
+    named: tuple[int, ...] = ()
+    outside: int = 0
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -85,19 +92,25 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in SKIPPED_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
-        # Reader comments are often articles of their own.
-        return tag == "article" and any(
-            name.lower().startswith("comment") for name in attributes.get("class", "").split())
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in SKIPPED_ROLES:
-        return True
+        return False
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or attributes.get("role") in SKIPPED_ROLES or (
+        "display:none" in attributes.get("style", "").replace(" ", ""))
+
+
+def _furniture_names(tag: str, attributes: dict[str, str]) -> list[str]:
+    """Class and id names that page furniture has; layout around an article can have them too."""
+    if not attributes or tag in ("html", "body", "main"):
+        return []
+    if tag == "article":  # Reader comments are often articles of their own.
+        return [n for n in attributes.get("class", "").split() if n.lower().startswith("comment")]
     names = [*attributes.get("class", "").split(), attributes.get("id", "")]
-    return any(_FURNITURE.fullmatch(n) for n in names if n) or "display:none" in attributes.get("style", "").replace(" ", "")
+    return [n for n in names if n and _FURNITURE.fullmatch(n)]
 
 
 def parse(source: str) -> Page:
     """Text blocks of a page in order, each with its place in the layout."""
     root = Node("#page", 0)
-    nodes, blocks = [root], []
+    nodes, blocks, comments, n_named = [root], [], set(), 0
     stack = [_Open("#page", root, False, False, False)]
     words: list[str] = []
     linked = 0
@@ -108,7 +121,7 @@ def parse(source: str) -> Page:
         if text:
             top = next(o for o in reversed(stack) if o.tag not in INLINE)
             top.node.text_hash = zlib.crc32(text.encode("utf-8", "replace"), top.node.text_hash)
-            blocks.append(Block(text, top.node.number, top.skipped, top.in_article, linked / len(text)))
+            blocks.append(Block(text, top.node.number, top.skipped, top.in_article, linked / len(text), top.named, top.outside))
         words.clear()
         linked = 0
 
@@ -167,15 +180,20 @@ def parse(source: str) -> Page:
         in_article = top.in_article or tag in ("article", "main") or attributes.get("role") == "main" or (
             attributes.get("itemprop") == "articleBody")
         skipped = top.skipped or _is_furniture(tag, attributes, top.in_article)
+        named, outside = top.named, top.outside if top.in_article or not in_article else len(top.named)
+        if names := _furniture_names(tag, attributes):
+            named, n_named = (*named, n_named), n_named + 1
+            if tag == "article" or any(map(_COMMENTS.fullmatch, names)):
+                comments.add(named[-1])
         label = tag + "".join("." + re.sub(r"\d+", "", c) for c in attributes.get("class", "").split()[:2])
         node = place(top.node, label, tag) if block else top.node
         if not token["attributes"].endswith("/") or tag not in ("path", "rect", "circle", "use"):
-            stack.append(_Open(tag, node, skipped, in_article, top.in_link or tag == "a"))
+            stack.append(_Open(tag, node, skipped, in_article, top.in_link or tag == "a", named, outside))
         if tag in RAW:
             end = re.compile(rf"</{tag}", re.IGNORECASE).search(source, at)
             at = end.start() if end else len(source)
     flush()
-    return Page(root, nodes, blocks)
+    return Page(root, nodes, blocks, comments)
 
 
 def shape(node: Node) -> str:
