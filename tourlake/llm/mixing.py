@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourlake.llm.words import WORD
@@ -22,8 +22,6 @@ MAX_REPEATS = 3
 CELLS = 1024
 RESULT = ("size", "source_size", "target", "taken")
 
-SPACE = r"[\x20\x09-\x0D]+"
-
 
 def water_fill(sizes: Sequence[float], weights: Sequence[float], budget: float, repeats: float) -> list[float]:
     """Words wanted from each source: by weight, but never above ``repeats`` times its size.
@@ -102,21 +100,7 @@ def mix_sources(
     return mixed.select(*documents.columns, *RESULT)
 
 
-def first_words(text: Column, words: Column) -> Column:
-    """A text up to the end of its ``words``-th word."""
-    padded = F.regexp_replace(text, f"^{SPACE}", "")
-    rest = F.split(padded, SPACE, words.cast("int") + 1)
-    after = F.when(F.size(rest) > words, F.length(F.element_at(rest, -1))).otherwise(0)
-    return F.rtrim(F.substring(padded, F.lit(1), F.length(padded) - after))
-
-
 def repeat_documents(mixed: DataFrame) -> DataFrame:
-    """The mix itself: every document as often as ``taken`` says, a partial repetition as its first words."""
-    whole = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-    copies = F.concat(
-        F.array_repeat(F.lit(0).cast("long"), whole),
-        F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<bigint>")))
-    exploded = mixed.withColumn("__words", F.explode(copies))
-    text = F.when(F.col("__words") == 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("__words")))
-    return exploded.withColumn("text", text).drop("__words", *RESULT)
+    """The mix itself: every document as often as ``taken`` says; one taken in part is whole or left out, as is nearer."""
+    copies = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
+    return mixed.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), copies))).drop("__copy", *RESULT)
