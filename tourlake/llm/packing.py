@@ -10,8 +10,6 @@ full, but for a few whose lengths are powers of two.
 
 from __future__ import annotations
 
-import json
-import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,71 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tourlake.llm import words
+from tourlake.llm.token_parts import part_tokenizer, read_definition
 
 LENGTH = 4096
 END_ID = 2
 RESULT = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-#: Distinct words whose token ids a task keeps; it starts anew beyond that.
-CACHED_WORDS = 200_000
-
-
-class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join what white space parts. Each distinct word is encoded once."""
-
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self._tokenizer = Tokenizer.from_str(definition)
-        # A special token between words lets many be encoded at once and then told apart.
-        marks = [t for t in json.loads(definition).get("added_tokens", ())
-                 if t["special"] and not (t["lstrip"] or t["rstrip"] or t["normalized"] or t["single_word"])]
-        self._marks = [t["content"] for t in marks]
-        self._mark = (marks[-1]["content"], marks[-1]["id"]) if marks else None
-        self._clear()
-
-    def _clear(self) -> None:
-        self._place: dict[str, int] = {}
-        self._ids, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and the number of each word's."""
-        if self._mark is None:
-            ids = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            return np.concatenate(ids), np.array([len(x) for x in ids])
-        text, mark = self._mark
-        lines = [text.join(new[i : i + 500]) + text for i in range(0, len(new), 500)]
-        ids = np.concatenate([
-            np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)])
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.diff(ends, prepend=-1) - 1
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text's begin (one entry more than texts)."""
-        found = words.split_words(texts)
-        vocabulary = found.vocabulary.to_pylist()
-        if len(self._place) > CACHED_WORDS:
-            self._clear()
-        new = [w for w in vocabulary if w not in self._place]
-        if new:
-            # Words that hold a special token themselves are encoded alone.
-            special = [w for w in new if any(m in w for m in self._marks)]
-            plain = [w for w in new if not any(m in w for m in self._marks)] if special else new
-            parts = [self._encode_words(plain)] if plain else []
-            for word in special:
-                ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, np.uint32)
-                parts.append((ids, np.array([len(ids)])))
-            ids, lengths = (np.concatenate(x) for x in zip(*parts, strict=True))
-            self._place.update(zip([*plain, *special], range(len(self._place), len(self._place) + len(new)), strict=True))
-            self._ids = np.concatenate([self._ids, ids])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
-        place = np.fromiter((self._place[w] for w in vocabulary), np.int64, len(vocabulary))[found.codes]
-        lengths = self._starts[place + 1] - self._starts[place]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.arange(total) + np.repeat(self._starts[place] - (ends - lengths), lengths)
-        return self._ids[at], np.concatenate([[0], ends])[found.starts]
+#: Text bytes encoded at once: the more, the fewer distinct words are looked up again.
+SLICE_BYTES = 4 << 20
 
 
 @dataclass
@@ -173,19 +114,18 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGT
     ``tokenizer`` is the path of a tokenizer definition (default:
     ``word_bpe_49k.json`` in ``TOKENIZER_DIR``) that drops white space. Every
     document ends with ``end_id``; null and empty texts are that id alone.
+    Repeated rows, and documents that share an id, are packed each on its own.
     Each row is a piece: its document, ``start`` (ids of the document before
     it), ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, its
     ``sequence_id`` and its ``offset`` there. Each task packs its own part of
     the input, so nothing is shuffled.
     """
     words.prepare_python(documents.sparkSession)
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as f:
-        definition = documents.sparkSession.sparkContext.broadcast(f.read())
+    definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordTokenizer(definition.value), SumOfSquaresPacker(length)
+        encoder, packer = part_tokenizer(definition.value), SumOfSquaresPacker(length)
         sequence_id = TaskContext.get().partitionId() << 36
         id_type = None
 
@@ -204,7 +144,7 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGT
             names = ("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
-        for piece in words.slices(batches, "text"):
+        for piece in words.slices(batches, "text", SLICE_BYTES):
             id_type = piece.schema.field("doc_id").type
             ids, starts = encoder.encode(words.text_column(piece, "text"))
             done = []

@@ -14,12 +14,16 @@ from tourlake.llm import packing as P
 from tourlake.llm import quality as Q
 from tourlake.llm import repeated_passages as R
 from tourlake.llm import secret_scan as S
+from tourlake.llm import token_count as K
 from tourlake.llm import toxicity as T
 from tourlake.llm import words
 
 #: Trusted texts that the quality model's target is counted from, at most.
 TRUSTED_TEXTS = 20_000
 
+#: Tokens that a model's window takes.
+TOKEN_LIMIT = 2048
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -73,6 +77,15 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def token_counts(spark: SparkSession, folder: str, limit: int = TOKEN_LIMIT) -> DataFrame:
+    """Tokens of every document, and whether they are more than a model's window takes."""
+    documents = read(spark, folder, "documents")
+    counted = documents.select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        K.token_count("text", spark).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of equal texts and the one that stays."""
     return D.mark_duplicates(read(spark, folder, "documents")).select("doc_id", *D.RESULT)
