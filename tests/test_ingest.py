@@ -10,6 +10,7 @@ import sequential_model as sm
 from conftest import data_dir
 
 from tourlake import schemas, session
+from tourlake.operators import reach
 from tourlake.plans import ingest as I
 from tourlake.sources import tables as S
 from tourlake.sources import versions as V
@@ -48,7 +49,7 @@ def test_batch_ingest_equals_one_at_a_time(spark, odd_model):
     folder = data_dir("odd")
     root = session.new_folder(spark, "state")
     got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder), root)
-    assert spark_rows(got) == odd_model[0]
+    assert spark_rows(I.tables_as_rows(got)) == odd_model[0]
     rejects = V.read_all_versions(spark, root, "_rejects", schemas.REJECTS)
     assert collections.Counter((r.seq, r.queue, r.reason) for r in rejects.collect()) == odd_model[1]
 
@@ -58,7 +59,7 @@ def test_declared_key_ingest_equals_one_at_a_time(spark):
     want, _ = model_rows(folder, schemas.DECLARED_KEYS)
     got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder),
                          session.new_folder(spark, "state"), schemas.DECLARED_KEYS)
-    assert spark_rows(got) == want
+    assert spark_rows(I.tables_as_rows(got)) == want
 
 
 def stage(spark, folder, target, pieces):
@@ -84,11 +85,11 @@ def test_stream_equals_batch_and_survives_restart(spark, odd_model):
     start = S.read_tables(spark, folder)
     state, ckpt = f"{work}/state", f"{work}/checkpoint"
     SI.run_ingest(spark, source, start, state, ckpt, stop_after_batches=2, max_files_per_trigger=1)
-    first = V.complete_versions(spark, state, "_progress")
+    first = V.complete_versions(spark, state, SI.MESSAGES)
     assert 1 <= len(first) < 4
-    SI.run_ingest(spark, source, start, state, ckpt, max_files_per_trigger=1)
-    assert V.complete_versions(spark, state, "_progress") == [0, 1, 2, 3]
-    assert spark_rows(I.tables_as_rows(SI.final_tables(spark, state, start))) == odd_model[0]
+    SI.run_ingest(spark, source, start, state, ckpt, max_files_per_trigger=1, merge_every=3)
+    assert V.complete_versions(spark, state, SI.MESSAGES) == [0, 1, 2, 3]
+    assert spark_rows(I.tables_as_rows(SI.current_tables(spark, state, start))) == odd_model[0]
     rejects = SI.rejects(spark, state).collect()
     assert collections.Counter((r.seq, r.queue, r.reason) for r in rejects) == odd_model[1]
 
@@ -106,7 +107,7 @@ def test_files_in_any_order_give_the_result_of_one_batch(spark, odd_model):
     state, ckpt = f"{work}/state", f"{work}/checkpoint"
     assert SI.run_ingest(spark, source, start, state, ckpt, stop_after_batches=1, max_files_per_trigger=1) >= 1
     SI.run_ingest(spark, source, start, state, ckpt, max_files_per_trigger=1)
-    assert spark_rows(I.tables_as_rows(SI.final_tables(spark, state, start))) == odd_model[0]
+    assert spark_rows(I.tables_as_rows(SI.current_tables(spark, state, start))) == odd_model[0]
     rejects = SI.rejects(spark, state).collect()
     assert collections.Counter((r.seq, r.queue, r.reason) for r in rejects) == odd_model[1]
 
@@ -116,25 +117,27 @@ def service_message(seq, key, estado):
     return (seq, "queue_services", None, bytearray(json.dumps({"id": key, "estado": estado}).encode()))
 
 
-def test_late_message_is_applied_at_its_place(spark):
+@pytest.mark.parametrize("merge_every", [None, 1, 2])
+def test_late_message_is_applied_at_its_place(spark, merge_every):
     root = session.new_folder(spark, "state")
     start = fixtures.tables(spark)
-    write = SI.make_batch_writer(spark, root, start)
+    write = SI.make_batch_writer(spark, root, start, merge_every=merge_every)
     for batch, message in enumerate([(10, 101, 5), (30, 101, 7), (20, 101, 6), (20, 101, 6), (40, 102, 8)]):
         write(spark.createDataFrame([service_message(*message)], schemas.ENVELOPE), batch)
-    estado = {r.id: r.estado for r in SI.final_tables(spark, root, start)["services"].collect()}
-    assert estado == {101: 7, 102: 8, 103: None, 104: 1, 105: 1, 106: 2}
-    # The version of the overtaken batch is gone; the states before and after it remain.
-    assert V.complete_versions(spark, root, "services") == [0, 2, 4]
+    for tables in (SI.current_tables(spark, root, start), SI.merge(spark, root, start)):
+        estado = {r.id: r.estado for r in tables["services"].collect()}
+        assert estado == {101: 7, 102: 8, 103: None, 104: 1, 105: 1, 106: 2}
 
 
-def test_kept_states_grow_with_the_logarithm_of_the_batches():
-    states = []
-    for batch in range(1000):
-        states = SI.thin_out([*states, SI.State(batch, batch, {"services": batch})])
-        assert states[-1].batch == batch
-        assert len(states) <= batch.bit_length() + 1
-    assert states[0].batch < 500
+def test_a_batch_stores_its_messages_and_leaves_the_tables(spark):
+    root = session.new_folder(spark, "state")
+    start = fixtures.tables(spark)
+    write = SI.make_batch_writer(spark, root, start)
+    write(spark.createDataFrame([service_message(1, 101, 5)], schemas.ENVELOPE), 0)
+    SI.merge(spark, root, start)
+    write(spark.createDataFrame([service_message(2, 102, 6)], schemas.ENVELOPE), 1)
+    assert V.complete_versions(spark, root, SI.MESSAGES) == [0, 1]
+    assert V.complete_versions(spark, root, "services") == [0]
 
 
 def test_replayed_batch_rewrites_its_version(spark):
@@ -144,12 +147,12 @@ def test_replayed_batch_rewrites_its_version(spark):
     writer = SI.make_batch_writer(spark, root, start)
     env = S.read_envelopes(spark, folder)
     writer(env, 0)
-    once = spark_rows(I.tables_as_rows(SI.final_tables(spark, root, start)))
+    once = spark_rows(I.tables_as_rows(SI.current_tables(spark, root, start)))
     writer(env, 0)
-    assert spark_rows(I.tables_as_rows(SI.final_tables(spark, root, start))) == once
+    assert spark_rows(I.tables_as_rows(SI.current_tables(spark, root, start))) == once
     assert V.complete_versions(spark, root, "_rejects") == [0]
     writer(env, 1)
-    assert spark_rows(I.tables_as_rows(SI.final_tables(spark, root, start))) == once
+    assert spark_rows(I.tables_as_rows(SI.current_tables(spark, root, start))) == once
 
 
 def test_versions_ignore_incomplete_folders(spark):
@@ -161,8 +164,8 @@ def test_versions_ignore_incomplete_folders(spark):
     assert V.latest_version(spark, root, "t") == 0
 
 
-def test_batch_ingest_in_bounded_chunks_equals_one_batch(spark, odd_model):
+def test_keys_cut_into_buckets_change_nothing(spark, odd_model, monkeypatch):
+    monkeypatch.setattr(reach, "ROWS_PER_BUCKET", 2000)
     folder = data_dir("odd")
-    got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder),
-                         session.new_folder(spark, "state"), max_batch_envelopes=3000)
-    assert spark_rows(got) == odd_model[0]
+    got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder), session.new_folder(spark, "state"))
+    assert spark_rows(I.tables_as_rows(got)) == odd_model[0]

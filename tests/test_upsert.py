@@ -6,6 +6,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tourlake import schemas
+from tourlake.operators import reach
 from tourlake.operators import upsert as U
 
 COLS = schemas.column_names("bookings")
@@ -23,7 +24,7 @@ def table(spark, rows):
 
 
 def apply(spark, rows, msgs):
-    out = U.apply_messages(spark, table(spark, rows), patches(spark, msgs), schemas.BOOKINGS)
+    out = U.apply_messages({"bookings": table(spark, rows)}, {"bookings": patches(spark, msgs)})["bookings"]
     return collections.Counter(tuple(r) for r in out.collect())
 
 
@@ -86,13 +87,13 @@ def test_upsert_equals_one_at_a_time(spark, rows, raw):
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=st.lists(ROW, max_size=4), raw=st.lists(MESSAGE, min_size=1, max_size=8))
-def test_routed_upsert_equals_one_at_a_time(spark, rows, raw):
-    saved = U.REPLICATED_MESSAGES
-    U.REPLICATED_MESSAGES = 0
+def test_messages_in_several_buckets_equal_one_at_a_time(spark, rows, raw):
+    saved = reach.ROWS_PER_BUCKET
+    reach.ROWS_PER_BUCKET = 2
     try:
         check_against_model(spark, rows, raw)
     finally:
-        U.REPLICATED_MESSAGES = saved
+        reach.ROWS_PER_BUCKET = saved
 
 
 def check_against_model(spark, rows, raw):
@@ -115,15 +116,19 @@ def test_upsert_runs(spark):
                    ("bookings", 3, "id", 9, 9, 1), ("services", 1, "serviceid", 3, 3, 1)]
 
 
-@pytest.mark.parametrize("rows_per_task, replicated", [(2, 0), (1_000_000, 0), (1_000_000, 10**9)])
-def test_hot_value_fallback_and_routing_agree(spark, monkeypatch, rows_per_task, replicated):
-    monkeypatch.setattr(U, "ROWS_PER_TASK", rows_per_task)
-    monkeypatch.setattr(U, "REPLICATED_MESSAGES", replicated)
+@pytest.mark.parametrize("rows_per_bucket", [2, 1_000_000])
+def test_hot_values_and_long_chains(spark, monkeypatch, rows_per_bucket):
+    monkeypatch.setattr(reach, "ROWS_PER_BUCKET", rows_per_bucket)
     rows = [{"id": 1, "_idServicio": 5, "_idTurista": 7}, {"id": 1, "_idServicio": 6, "_idTurista": 8},
             {"id": 2, "_idServicio": 5, "_idTurista": 7}, {"id": 3, "_idServicio": 9, "_idTurista": 9}]
+    rows += [{"id": 100 + i, "_idServicio": 5, "_idTurista": i} for i in range(60)]
     msgs = [(1, "id", {"id": 1, "estado": "a"}), (2, "_idServicio", {"_idServicio": 5, "id": 3}),
             (3, "id", {"id": 3, "estado": "b"}), (4, "id", {"id": 4, "_idTurista": 7}),
             (5, "_idTurista", {"_idTurista": 7, "estado": "c"}), (6, "id", {"id": 2, "estado": "d"})]
+    # Service 5 goes on and on, and a row wanders from tourist to tourist.
+    msgs += [(10 + i, "_idServicio", {"_idServicio": 5, "_idTurista": 50 + i % 7, "id": 200 + i}) for i in range(40)]
+    msgs += [(100 + i, "_idTurista", {"_idTurista": 1000 + i, "id": 900, "_idServicio": 77 + i}) for i in range(2)]
+    msgs += [(200 + i, "_idServicio", {"_idServicio": 78 + i, "_idTurista": i, "id": i}) for i in range(5)]
     assert apply(spark, rows, msgs) == expected(rows, msgs)
 
 
@@ -138,7 +143,7 @@ def test_neighbouring_large_ids_stay_apart(spark):
     ]
     keyed = spark.createDataFrame(messages, "seq long, key_column string, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schema.fields))
-    got = U.apply_keyed(spark, spark.createDataFrame(rows, schema), keyed, schema).collect()
+    got = U.apply_messages({"services": spark.createDataFrame(rows, schema)}, {"services": keyed})["services"].collect()
     assert {tuple(r) for r in got} == {
         (big, None, "a", 1, 1), (big + 1, 5, "changed", None, 1), (None, big + 3, "also", 1, None),
         (big + 2, None, "new", None, None)}

@@ -30,13 +30,14 @@ def _tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return S.read_tables(spark, base)
 
 
-def _parsed(spark: SparkSession, base: str) -> DataFrame:
-    return N.parse_envelopes(N.distinct_envelopes(S.read_envelopes(spark, base)))
+def _parsed(spark: SparkSession, base: str, queues=None) -> DataFrame:
+    return N.parse_envelopes(N.distinct_envelopes(S.read_envelopes(spark, base, queues)))
 
 
-def _accepted(spark: SparkSession, base: str) -> DataFrame:
-    """Accepted messages from a parse that is written once, for jobs that read them several times."""
-    return N.normalize_messages(I.parse_batch(S.read_envelopes(spark, base)))
+def _patches(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """A table's accepted messages, from a parse that is written once, for jobs that read them several times."""
+    queues = [queue for queue, target in schemas.ROUTES.items() if target == table]
+    return N.typed_patches(N.normalize_messages(I.parse_batch(S.read_envelopes(spark, base, queues))), table)
 
 
 # ---- reports -----------------------------------------------------------------
@@ -247,7 +248,7 @@ def require_object(spark, base):
 
 
 def _objects(spark, base, queues) -> DataFrame:
-    return N.keep_where(_parsed(spark, base), (F.col("_u_kind") == "object") & F.col("queue").isin(*queues))
+    return N.keep_where(_parsed(spark, base, queues), F.col("_u_kind") == "object")
 
 
 def _names(fields_sql: str) -> F.Column:
@@ -309,7 +310,7 @@ def detect_key(spark, base):
 
 def project_to_schema(spark, base):
     """Accepted service messages as typed services columns."""
-    return N.project_to_schema(_parsed(spark, base), "services")
+    return N.project_to_schema(_parsed(spark, base, ["queue_services"]), "services")
 
 
 def normalize_messages(spark, base):
@@ -334,14 +335,15 @@ def key_column_profile(spark, base):
 
 def upsert_runs(spark, base):
     """Each table's keyed messages cut into runs of one key column, in seq order."""
-    accepted = _accepted(spark, base).filter(F.col("key_column").isNotNull())
+    accepted = N.normalize_messages(I.parse_batch(S.read_envelopes(spark, base, list(schemas.ROUTES))))
+    accepted = accepted.filter(F.col("key_column").isNotNull())
     return U.upsert_runs(accepted)
 
 
 # ---- upserts on bookings -----------------------------------------------------
 
 def _booking_patches(spark, base) -> DataFrame:
-    return N.typed_patches(_accepted(spark, base), "bookings")
+    return _patches(spark, base, "bookings")
 
 
 def _id_keyed_bookings(spark, base) -> DataFrame:
@@ -360,7 +362,7 @@ def partial_update(spark, base):
     cols = schemas.column_names("bookings")
     patches = _id_keyed_bookings(spark, base)
     folded = U.fold_patches(patches, "id", cols)
-    return U.partial_update(S.read_table(spark, base, "bookings"), folded, "id", cols, patches.count())
+    return U.partial_update(S.read_table(spark, base, "bookings"), folded, "id", cols)
 
 
 def insert_missing(spark, base):
@@ -368,7 +370,7 @@ def insert_missing(spark, base):
     cols = schemas.column_names("bookings")
     patches = _id_keyed_bookings(spark, base)
     folded = U.fold_patches(patches, "id", cols)
-    return U.insert_missing(S.read_table(spark, base, "bookings"), folded, "id", cols, patches.count())
+    return U.insert_missing(S.read_table(spark, base, "bookings"), folded, "id", cols)
 
 
 def ordered_upsert(spark, base):
@@ -379,14 +381,14 @@ def ordered_upsert(spark, base):
 
 def dynamic_key_upsert(spark, base):
     """Bookings after every accepted booking message, each on its own detected key."""
-    return U.apply_messages(spark, S.read_table(spark, base, "bookings"), _booking_patches(spark, base), schemas.BOOKINGS)
+    return U.apply_messages(S.read_tables(spark, base, ["bookings"]), {"bookings": _booking_patches(spark, base)})["bookings"]
 
 
 def append_keyless(spark, base):
     """Append every accepted tourist-profile message to a stored copy of the tourists table."""
     path = session.new_folder(spark, "tourists")
     S.read_table(spark, base, "tourists").write.parquet(path)
-    patches = N.typed_patches(_accepted(spark, base), "tourists")
+    patches = _patches(spark, base, "tourists")
     patches.filter(F.col("key_column").isNull()).select(*schemas.column_names("tourists")).write.mode("append").parquet(path)
     return spark.read.schema(schemas.TOURISTS).parquet(path)
 
@@ -394,8 +396,8 @@ def append_keyless(spark, base):
 def upsert_sink(spark, base):
     """Final services table written as a complete version, then read back from the newest version."""
     root = session.new_folder(spark, "state")
-    patches = N.typed_patches(_accepted(spark, base), "services")
-    merged = U.apply_messages(spark, S.read_table(spark, base, "services"), patches, schemas.SERVICES)
+    patches = _patches(spark, base, "services")
+    merged = U.apply_messages(S.read_tables(spark, base, ["services"]), {"services": patches})["services"]
     V.write_version(merged, root, "services", 0)
     return V.read_version(spark, root, "services", schemas.SERVICES)
 
@@ -404,31 +406,31 @@ def upsert_sink(spark, base):
 
 def batch_ingest(spark, base):
     """Backfill all envelopes into the six tables; the final rows as (target, JSON row)."""
-    return I.batch_ingest(spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state"))
+    return I.tables_as_rows(
+        I.batch_ingest(spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state")))
 
 
 def declared_key_ingest(spark, base):
     """Backfill with each table's declared key instead of the detected one."""
-    return I.batch_ingest(
+    return I.tables_as_rows(I.batch_ingest(
         spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state"),
-        schemas.DECLARED_KEYS,
-    )
+        schemas.DECLARED_KEYS))
 
 
 def stream_ingest(spark, base, source: str | None = None, **kwargs):
-    """Stream the envelope file(s) through the ingest and return the final tables as rows."""
+    """Stream the envelope file(s) through the ingest, store the final tables and return them as rows."""
     work = session.new_folder(spark, "stream")
     start = _tables(spark, base)
     SI.run_ingest(spark, source or S.table_path(base, "queue_messages"), start, f"{work}/state", f"{work}/checkpoint", **kwargs)
-    return I.tables_as_rows(SI.final_tables(spark, f"{work}/state", start))
+    return I.tables_as_rows(SI.merge(spark, f"{work}/state", start))
 
 
-def _live(spark, base, name, report, order_by=None):
+def _live(spark, base, name, tables, report, order_by=None):
     """Stream the envelopes, refresh ``report`` after every micro-batch, return the newest result."""
     work = session.new_folder(spark, "live")
-    start = _tables(spark, base)
+    start = S.read_tables(spark, base, tables)
     SI.run_ingest(spark, S.table_path(base, "queue_messages"), start, f"{work}/state", f"{work}/checkpoint",
-                  live={name: report})
+                  live={name: SI.LiveReport(tables, report)})
     out = SI.live_result(spark, f"{work}/state", name)
     if order_by is not None:
         count_col, key = order_by
@@ -438,20 +440,21 @@ def _live(spark, base, name, report, order_by=None):
 
 def live_admin_dashboard(spark, base):
     """The marketplace service counts, refreshed after every streamed micro-batch."""
-    return _live(spark, base, "admin_dashboard", lambda t: R.admin_dashboard(t["services"]))
+    return _live(spark, base, "admin_dashboard", ("services",), lambda t: R.admin_dashboard(t["services"]))
 
 
 def live_top_interests(spark, base):
     """The ten most frequent interest texts, refreshed after every micro-batch."""
-    return _live(spark, base, "top_interests", lambda t: R.top_interests(t["searches"]), ("total", "intereses"))
+    return _live(spark, base, "top_interests", ("searches",), lambda t: R.top_interests(t["searches"]), ("total", "intereses"))
 
 
 def live_top_active_providers(spark, base):
     """The five companies with most active services, refreshed after every micro-batch."""
-    return _live(spark, base, "top_active_providers", lambda t: R.top_active_providers(t["providers"], t["services"]),
-                 ("total", "nombre_empresa"))
+    return _live(spark, base, "top_active_providers", ("providers", "services"),
+                 lambda t: R.top_active_providers(t["providers"], t["services"]), ("total", "nombre_empresa"))
 
 
 def live_provider_dashboard(spark, base, p=PROVIDER):
     """Provider p's dashboard, refreshed after every micro-batch."""
-    return _live(spark, base, "provider_dashboard", lambda t: R.provider_dashboard(t["providers"], t["services"], p))
+    return _live(spark, base, "provider_dashboard", ("providers", "services"),
+                 lambda t: R.provider_dashboard(t["providers"], t["services"], p))

@@ -9,32 +9,20 @@ at a time.
 
 With one key column per batch (a declared key, or producers with a stable
 field order) the whole batch is one fold and one join.  When the key column
-varies, rows are replayed in parallel partitions (see ``replay``).
+varies, all rows that share their key values are followed at once (see ``reach``).
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tourlake import schemas, session
-from tourlake.operators import replay
-
-# Key sets up to this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 1_000_000
-# Target number of table rows per replay task.
-ROWS_PER_TASK = 200_000
-# Up to this many replicated message copies (messages x replay partitions),
-# every partition simply receives every message; above it messages are routed.
-REPLICATED_MESSAGES = 20_000_000
-
-
-def key_value(columns: list[str]) -> F.Column:
-    """The value of each patch's own key column."""
-    return F.coalesce(*[F.when(F.col("key_column") == c, F.col(c)) for c in columns])
+from tourlake.operators import reach
 
 
 def fold_patches(patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -52,19 +40,13 @@ def fold_patches(patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
     return patches.filter(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
 
 
-def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
-def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[str], folded_rows: int | None = None) -> DataFrame:
+def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Overwrite the folded columns on every table row whose key matches; NULL keys never match.
 
-    The folded side has one row per key of the batch; when its size is known
-    to be small it is broadcast, so the table is scanned once and not shuffled.
+    The folded side has one row per key of the batch. Stored first, its size is
+    known, and Spark sends a small one to the table instead of shuffling both.
     """
     f = folded.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_p_{c}") for c in columns if c != key])
-    if folded_rows is not None:
-        f = _maybe_broadcast(f, folded_rows)
     joined = table.join(f, table[key] == f["_k"], "left")
     return joined.select(
         *[
@@ -74,7 +56,7 @@ def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[
     )
 
 
-def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[str], folded_rows: int | None = None) -> DataFrame:
+def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Folded patches whose key value is held by no table row, as new rows.
 
     The keys the table already holds are found by a semi-join of the table's
@@ -82,30 +64,26 @@ def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[
     sized data is shuffled; the anti-join then runs between two small sides.
     """
     keys = folded.select(F.col(key).alias("_k"))
-    if folded_rows is not None:
-        keys = _maybe_broadcast(keys, folded_rows)
     existing = table.select(F.col(key).alias("_e")).join(keys, F.col("_e") == F.col("_k"), "left_semi").distinct()
     return folded.join(existing, folded[key] == existing["_e"], "left_anti").select(*columns)
 
 
 def ordered_upsert(table: DataFrame, patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Apply patches that all key on ``key``: fold, update matching rows, insert the rest."""
-    folded = fold_patches(patches, key, columns)
-    n = patches.count()
-    return partial_update(table, folded, key, columns, n).unionByName(insert_missing(table, folded, key, columns, n))
+    folded = session.materialize(fold_patches(patches, key, columns), "folded-patches")
+    return partial_update(table, folded, key, columns).unionByName(insert_missing(table, folded, key, columns))
 
 
 def match_existing(table: DataFrame, keyed: DataFrame, columns: list[str]) -> DataFrame:
     """For each keyed message, whether a table row holds its key value in its key column.
 
-    Per key column, the message values (batch sized, broadcast when small) are
-    semi-joined with the table's column, so the table itself is not shuffled.
+    Per key column, the table's column is semi-joined with the messages' values,
+    so only values that messages ask for are looked at further.
     """
-    n = keyed.count()
     out = None
-    for k in schemas_key_columns(columns):
+    for k in [c for c in columns if c.lower() in schemas.KEY_CANDIDATES]:
         part = keyed.filter(F.col("key_column") == k).select("seq", "key_column", F.col(k).alias("key_value"))
-        wanted = _maybe_broadcast(part.select(F.col("key_value").alias("_w")).distinct(), n)
+        wanted = part.select(F.col("key_value").alias("_w")).distinct()
         held = (
             table.select(F.col(k).alias("_v"))
             .join(wanted, F.col("_v") == F.col("_w"), "left_semi")
@@ -119,154 +97,29 @@ def match_existing(table: DataFrame, keyed: DataFrame, columns: list[str]) -> Da
     return out
 
 
-def schemas_key_columns(columns: list[str]) -> list[str]:
-    return [c for c in columns if c.lower() in schemas.KEY_CANDIDATES]
-
-
 def append_keyless(table: DataFrame, patches: DataFrame, columns: list[str]) -> DataFrame:
     """Append one row per keyless message, keeping duplicates."""
     return table.unionByName(patches.filter(F.col("key_column").isNull()).select(*columns))
 
 
-def _pandas_dtypes(schema: T.StructType) -> dict:
-    out = {}
-    for f in schema.fields:
-        if isinstance(f.dataType, T.LongType):
-            out[f.name] = "Int64"
-        elif isinstance(f.dataType, T.IntegerType):
-            out[f.name] = "Int32"
-        else:
-            out[f.name] = "object"
-    return out
-
+def apply_messages(tables: dict[str, DataFrame], patches: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Apply all patches of some tables: keyed ones in seq order, keyless ones appended.
 
-def apply_keyed(spark: SparkSession, table: DataFrame, keyed: DataFrame, schema: T.StructType) -> DataFrame:
-    """Apply keyed messages in seq order when their key columns may differ.
-
-    1. Rows whose original value in a used key column equals some message's
-       key value are the only rows any message can reach (a row is first
-       reached through its original values); the rest pass through untouched.
-    2. Touched rows are partitioned and each partition replays, in seq order,
-       the messages that can reach it (see ``_route``).
-    3. A message decided inside one partition (see ``_route``) also inserts
-       there; the other messages that reached no row are replayed once more
-       over the rows they insert, in one task per batch.
+    A table whose messages all have the same key column needs one fold and one join. The others are
+    settled together (see ``reach``).
     """
-    columns = schema.fieldNames()
-    counts = {r[0]: r[1] for r in keyed.groupBy("key_column").count().collect()}
-    used = sorted(counts)
-    if not used:
-        return table
-    if len(used) == 1:
-        return ordered_upsert(table, keyed, used[0], columns)
-
-    session.work_dir(spark)
-    session.ship_package(spark)
-    keyed = session.materialize(keyed.withColumn("_kv", key_value(used)), "keyed-messages")
-    n_keyed = sum(counts.values())
-    flagged = table
-    markers = []
-    for i, k in enumerate(used):
-        ks = keyed.filter(F.col("key_column") == k).select(F.col("_kv").alias(f"_t{i}")).distinct()
-        ks = _maybe_broadcast(ks, n_keyed)
-        flagged = flagged.join(ks, flagged[k] == ks[f"_t{i}"], "left")
-        markers.append(F.col(f"_t{i}").isNotNull())
-    touched_flag = markers[0]
-    for m in markers[1:]:
-        touched_flag = touched_flag | m
-    flagged = flagged.withColumn("_touched", touched_flag).select(*columns, "_touched")
-    untouched = flagged.filter(~F.col("_touched")).select(*columns)
-    touched = session.materialize(flagged.filter(F.col("_touched")).select(*columns), "touched-rows")
-
-    n_touched = touched.count()
-    parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_touched / ROWS_PER_TASK))
-    route_col = max(used, key=lambda k: counts[k])
-    rows_p, msgs_p, shared = _route(touched, keyed, columns, used, route_col, parts, n_keyed)
-
-    # The replay only compares and assigns values, so it takes them as text: pandas would turn integers
-    # beside a null into floats, which are inexact beyond 2**53.
-    as_text = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    rows_p, msgs_p, shared = (
-        df.withColumns({c: F.col(c).cast("string") for c in columns}) for df in (rows_p, msgs_p, shared))
-    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    dtypes = _pandas_dtypes(as_text)
-    out_schema = T.StructType(as_text.fields + [T.StructField("_hit", T.LongType())])
-
-    def run_existing(rows_pdf, msgs_pdf):
-        return replay.replay_existing(rows_pdf, msgs_pdf, columns, used, dtypes)
-
-    replayed = rows_p.groupBy("_p").cogroup(msgs_p.groupBy("_p")).applyInPandas(run_existing, out_schema)
-    replayed = session.materialize(replayed, "replayed-rows")
-    hits = replayed.filter(F.col("_hit").isNotNull()).select(F.col("_hit").alias("seq")).distinct().withColumn("_matched", F.lit(True))
-    msg_cols = ["seq", "key_column", *columns]
-    msgs_m = shared.join(hits, "seq", "left").withColumn(
-        "_matched", F.coalesce(F.col("_matched"), F.lit(False))
-    )
-
-    def run_inserts(pdf):
-        return replay.replay_inserts(pdf, columns, used, dtypes)
-
-    inserted = msgs_m.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(run_inserts, as_text)
-    return (
-        untouched.unionByName(replayed.filter(F.col("_hit").isNull()).select(*typed))
-        .unionByName(inserted.select(*typed))
-    )
-
-
-def _route(touched: DataFrame, keyed: DataFrame, columns: list[str], used: list[str], route_col: str,
-           parts: int, n_keyed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Assign replay partitions to touched rows and to the messages each partition needs.
-
-    Rows are placed by the hash of their value in ``route_col`` (the most
-    common key column of the batch).  A message keyed on ``route_col`` with
-    value v can only reach rows whose ``route_col`` is v now; such a row either
-    held v from the start (and sits in v's partition) or got v from a message
-    keyed on another column that carries v.  So a ``route_col`` message goes
-    only to v's partition unless some message keyed on another column carries
-    v; every other message goes to all partitions.  When one value holds too
-    many rows for one task, rows are spread by all columns and every message
-    goes everywhere; so it does when the batch is small enough for every
-    partition to receive every message (``REPLICATED_MESSAGES``).  Returns
-    the placed rows, the placed messages (with ``_local``) and the messages
-    that are not local, once each.
-    """
-    msg_cols = ["seq", "key_column", *columns]
-    spread = F.pmod(F.xxhash64(*columns), F.lit(parts))
-    everywhere = F.sequence(F.lit(0), F.lit(parts - 1))
-    if n_keyed * parts <= REPLICATED_MESSAGES:
-        rows_p = touched.withColumn("_p", spread)
-        msgs_p = keyed.select(*msg_cols).withColumn("_local", F.lit(False)).withColumn("_p", F.explode(everywhere))
-        return rows_p, msgs_p, keyed.select(*msg_cols)
-    hottest = (
-        touched.filter(F.col(route_col).isNotNull()).groupBy(route_col).count()
-        .agg(F.max("count")).first()[0] or 0
-    )
-    if hottest > ROWS_PER_TASK // 2:
-        rows_p = touched.withColumn("_p", spread)
-        msgs_p = keyed.select(*msg_cols).withColumn("_local", F.lit(False)).withColumn("_p", F.explode(everywhere))
-        return rows_p, msgs_p, keyed.select(*msg_cols)
-    owner = F.pmod(F.xxhash64(F.col(route_col)), F.lit(parts))
-    rows_p = touched.withColumn("_p", F.when(F.col(route_col).isNotNull(), owner).otherwise(spread))
-    carried = (
-        keyed.filter((F.col("key_column") != route_col) & F.col(route_col).isNotNull())
-        .select(F.col(route_col).alias("_carried")).distinct().withColumn("_shared", F.lit(True))
-    )
-    carried = _maybe_broadcast(carried, n_keyed)
-    msgs = keyed.join(carried, keyed["_kv"] == carried["_carried"], "left")
-    local = (F.col("key_column") == route_col) & F.col("_shared").isNull()
-    flagged = msgs.select(*msg_cols, F.col("_kv"), local.alias("_local"))
-    msgs_p = flagged.withColumn(
-        "_p", F.explode(F.when(F.col("_local"), F.array(F.pmod(F.xxhash64(F.col("_kv")), F.lit(parts)))).otherwise(everywhere))
-    ).select(*msg_cols, "_local", "_p")
-    return rows_p, msgs_p, flagged.filter(~F.col("_local")).select(*msg_cols)
-
-
-def apply_messages(spark: SparkSession, table: DataFrame, patches: DataFrame, schema: T.StructType) -> DataFrame:
-    """Apply all patches of one table: keyed ones in seq order, keyless ones appended."""
-    columns = schema.fieldNames()
-    keyed = patches.filter(F.col("key_column").isNotNull())
-    merged = apply_keyed(spark, table.select(*columns), keyed, schema)
-    return append_keyless(merged, patches, columns)
+    keyed = [p.where(F.col("key_column").isNotNull()).select(F.lit(name).alias("target"), "key_column") for name, p in patches.items()]
+    used: dict[str, dict[str, int]] = {}
+    for target, key, count in reduce(DataFrame.unionByName, keyed).groupBy("target", "key_column").count().collect():
+        used.setdefault(target, {})[key] = count
+    out = {name: tables[name].select(*schemas.column_names(name)) for name in patches}
+    changing = {name: counts for name, counts in used.items() if len(counts) > 1}
+    for name in used.keys() - changing.keys():
+        out[name] = ordered_upsert(out[name], patches[name], *used[name], schemas.column_names(name))
+    if changing:
+        out |= reach.apply_changing_keys({name: out[name] for name in changing}, {name: patches[name] for name in changing},
+                                         sum(sum(counts.values()) for counts in changing.values()))
+    return {name: append_keyless(table, patches[name], schemas.column_names(name)) for name, table in out.items()}
 
 
 def with_declared_key(patches: DataFrame, key: str | None) -> DataFrame:
@@ -313,7 +166,7 @@ def upsert_runs(keyed: DataFrame, rows_per_bucket: int = 1_000_000) -> DataFrame
         F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
         - F.sum("_cont").over(ws.rowsBetween(Window.unboundedPreceding, 0)),
     ).select("target", "_b", "_offset")
-    runs = df.join(F.broadcast(summary) if buckets <= BROADCAST_ROWS else summary, ["target", "_b"])
+    runs = df.join(summary, ["target", "_b"])
     runs = runs.withColumn("run", (F.col("_offset") + F.col("_local")).cast("bigint"))
     return runs.groupBy("target", "run").agg(
         F.first("key_column").alias("key_column"),

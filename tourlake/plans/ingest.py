@@ -1,20 +1,28 @@
 """Ingest jobs: envelopes applied to the six state tables, in batch.
 
-One micro-batch (or a whole backfill) goes through ``apply_batch``: the
-envelopes are deduplicated, parsed once and checkpointed, then each table
-receives its typed patches in seq order and rejects are set aside.
+Envelopes are deduplicated, parsed once and stored, then each table receives
+its typed patches in seq order and rejects are set aside.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tourlake import schemas, session
 from tourlake.operators import normalize as N
 from tourlake.operators import upsert as U
 from tourlake.sources import versions as V
 
+#: An accepted message: its table, the column it is keyed on (null: none) and the values it sends.
+MESSAGE = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("key_column", T.StringType()),
+    T.StructField("patch", T.MapType(T.StringType(), T.StringType())),
+])
+
 
 def parse_batch(envelopes: DataFrame) -> DataFrame:
     """Deduplicated, parsed envelopes, materialised once for the seven consumers."""
@@ -23,31 +31,17 @@ def parse_batch(envelopes: DataFrame) -> DataFrame:
     return session.materialize(kept, "parsed-envelopes")
 
 
-def apply_batch(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    envelopes: DataFrame,
-    declared_keys: dict[str, str | None] | None = None,
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply one batch of envelopes; return the new tables and the rejects.
+def apply_accepted(tables: dict[str, DataFrame], accepted: DataFrame,
+                   declared_keys: dict[str, str | None] | None = None) -> dict[str, DataFrame]:
+    """The tables after the accepted messages, in seq order; those without messages are returned as given.
 
-    With ``declared_keys`` every table keys on its declared column instead of
-    the detected one.  Tables without accepted messages are returned as given.
+    With ``declared_keys`` every table keys on its declared column instead of the detected one.
     """
-    session.work_dir(spark)
-    parsed = parse_batch(envelopes)
-    accepted = N.normalize_messages(parsed)
     present = {r[0] for r in accepted.select("target").distinct().collect()}
-    out = {}
-    for name, st in schemas.TABLES.items():
-        if name not in present:
-            out[name] = tables[name]
-            continue
-        patches = N.typed_patches(accepted, name)
-        if declared_keys is not None:
-            patches = U.with_declared_key(patches, declared_keys.get(name))
-        out[name] = U.apply_messages(spark, tables[name], patches, st)
-    return out, N.reject_messages(parsed)
+    patches = {name: N.typed_patches(accepted, name) for name in tables if name in present}
+    if declared_keys is not None:
+        patches = {name: U.with_declared_key(part, declared_keys.get(name)) for name, part in patches.items()}
+    return {**tables, **(U.apply_messages(tables, patches) if patches else {})}
 
 
 def tables_as_rows(tables: dict[str, DataFrame]) -> DataFrame:
@@ -67,12 +61,11 @@ def tables_as_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_state(spark: SparkSession, root: str, tables: dict[str, DataFrame], rejects: DataFrame, version: int, changed=None) -> None:
-    """Write rejects and each (changed) table as complete versions ``version``."""
+def write_state(root: str, tables: dict[str, DataFrame], rejects: DataFrame, version: int, changed: list[str]) -> None:
+    """Write rejects and each changed table as complete versions ``version``."""
     V.write_version(rejects, root, "_rejects", version)
-    for name, df in tables.items():
-        if changed is None or name in changed:
-            V.write_version(df, root, name, version)
+    for name in changed:
+        V.write_version(tables[name], root, name, version)
 
 
 def read_state(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -84,42 +77,12 @@ def read_state(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> d
     return out
 
 
-# Largest number of envelopes applied as one batch; a backfill above it runs as
-# several batches in seq order, which bounds the per-batch replay and insert work.
-MAX_BATCH_ENVELOPES = 1_000_000
-
-
-def seq_chunks(envelopes: DataFrame, max_rows: int) -> list[tuple[int, int]]:
-    """Contiguous seq ranges [lo, hi) holding about ``max_rows`` envelopes each."""
-    stats = envelopes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if not stats["n"]:
-        return []
-    pieces = max(1, -(-stats["n"] // max_rows))
-    if pieces == 1:
-        return [(stats["lo"], stats["hi"] + 1)]
-    cuts = envelopes.approxQuantile("seq", [i / pieces for i in range(1, pieces)], 0.001)
-    bounds = [stats["lo"]] + sorted({int(c) for c in cuts if stats["lo"] < c <= stats["hi"]}) + [stats["hi"] + 1]
-    return list(zip(bounds[:-1], bounds[1:]))
-
-
 def batch_ingest(spark: SparkSession, tables: dict[str, DataFrame], envelopes: DataFrame, root: str,
-                 declared_keys: dict[str, str | None] | None = None,
-                 max_batch_envelopes: int = MAX_BATCH_ENVELOPES) -> DataFrame:
-    """Backfill: apply the whole envelope table in seq order and read the final tables back as rows.
-
-    Envelopes are applied in contiguous seq ranges of bounded size; each range
-    writes versions like one micro-batch of the stream, so the result is the
-    stream's result for the same input.
-    """
-    current = tables
-    for version, (lo, hi) in enumerate(seq_chunks(envelopes, max_batch_envelopes)):
-        chunk = envelopes.filter((F.col("seq") >= lo) & (F.col("seq") < hi))
-        with session.temporary_folders(spark):
-            new_tables, rejects = apply_batch(spark, current, chunk, declared_keys)
-            changed = [n for n in schemas.TABLES if new_tables[n] is not current[n]]
-            write_state(spark, root, new_tables, rejects, version, changed)
-        current = {
-            n: (V.read_version(spark, root, n, schemas.TABLES[n]) if n in changed else current[n])
-            for n in schemas.TABLES
-        }
-    return tables_as_rows(current)
+                 declared_keys: dict[str, str | None] | None = None) -> dict[str, DataFrame]:
+    """Backfill: apply the whole envelope table in seq order, store what changed, and read the final tables back."""
+    session.work_dir(spark)
+    with session.temporary_folders(spark):
+        parsed = parse_batch(envelopes)
+        new = apply_accepted(tables, N.normalize_messages(parsed), declared_keys)
+        write_state(root, new, N.reject_messages(parsed), 0, [n for n in new if new[n] is not tables[n]])
+    return read_state(spark, root, tables)

@@ -23,9 +23,11 @@ def read_tables(spark: SparkSession, base: str, names=None) -> dict[str, DataFra
     return {n: read_table(spark, base, n) for n in (names or schemas.TABLES)}
 
 
-def read_envelopes(spark: SparkSession, base: str) -> DataFrame:
-    """The raw envelope table (``seq``, ``queue``, ``published_at``, ``body``)."""
+def read_envelopes(spark: SparkSession, base: str, queues: list[str] | None = None) -> DataFrame:
+    """The raw envelope table (``seq``, ``queue``, ``published_at``, ``body``), or only some queues' part of it."""
     df = spark.read.parquet(table_path(base, "queue_messages"))
+    if queues is not None:
+        df = df.where(F.col("queue").isin(list(queues)))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.ENVELOPE.fields])
 
 

@@ -1,33 +1,20 @@
 """Structured Streaming ingest of queue envelopes into the six state tables.
 
-``readStream`` of envelope files (declared schema) feeds ``foreachBatch``.
-The result is that of applying all messages once, in seq order, in whatever
-order and grouping their files arrive.  Each micro-batch ``b``:
-
-1. drops the envelopes that an earlier batch has already logged and logs the
-   others as version ``b`` of the message log;
-2. goes back to the newest kept state whose messages all come before the
-   batch's first ``seq``: normally that of the batch before, an older one (or
-   the starting tables) when a message arrives after its successors;
-3. applies everything logged since that state in seq order
-   (``plans.ingest.apply_batch``);
-4. writes rejects and every changed table as version ``b``, then the list of
-   kept states, which makes the batch visible to readers at once.
-
-A state is a version number for each table.  Kept are the newest state and one
-for each doubling of age, so their number grows with the logarithm of the
-batches; table versions that no kept state names are deleted.  How many states
-are kept decides how much is applied again for a late message, never the result.
-
-A replayed micro-batch recomputes from the same inputs and overwrites version
-``b``, so it neither loses nor doubles anything; the checkpoint skips batches
-already committed.  After each batch, optional live reports are recomputed on
-the new tables and written as version ``b`` too.
+``readStream`` of envelope files feeds ``foreachBatch``. A micro-batch stores its accepted messages
+and its rejects beside the tables and leaves the tables alone, so what it writes grows with its
+messages only. Readers apply the stored messages to the tables (``current_tables``); ``merge`` stores
+that result as complete tables, from which later reads go on. Merging changes no row that a reader sees.
+
+Messages apply in ``seq`` order, in whatever order and grouping their files arrive. A message that
+comes before merged ones is applied at its place: the tables are then derived from the start again.
+
+A replayed micro-batch rewrites its own version, so it neither loses nor doubles anything. A batch
+counts once its messages are complete, a merge once its record is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,25 +23,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tourlake import schemas, session
+from tourlake.operators import normalize as N
 from tourlake.plans import ingest as I
 from tourlake.sources import versions as V
 
-PROGRESS = "_progress"
-REJECTS = "_rejects"
-LOG = "_log"
-# One row for each kept state: the batch that wrote it, the highest seq it holds, and each table's version
-# (a table that no batch changed yet has none).
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("batch", T.LongType()),
-    T.StructField("max_seq", T.LongType()),
-    T.StructField("versions", T.MapType(T.StringType(), T.LongType())),
-])
+MESSAGES, REJECTS, MERGED = "_messages", "_rejects", "_merged"
+MERGED_SCHEMA = T.StructType([T.StructField("batch", T.LongType()), T.StructField("max_seq", T.LongType())])
 
 
-class State(NamedTuple):
-    batch: int
-    max_seq: int
-    versions: dict[str, int]
+class LiveReport(NamedTuple):
+    """A report that is computed anew after every micro-batch, and the tables it reads."""
+
+    tables: tuple[str, ...]
+    report: Callable[[dict[str, DataFrame]], DataFrame]
 
 
 def _as_glob(spark: SparkSession, path: str) -> str:
@@ -76,109 +57,80 @@ def envelope_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(_as_glob(spark, path))
 
 
-def kept_states(spark: SparkSession, root: str, below: int | None = None) -> list[State]:
-    """The states kept by the newest complete batch (below ``below``), oldest first."""
-    stored = V.read_version(spark, root, PROGRESS, PROGRESS_SCHEMA, below)
-    return [] if stored is None else [State(*row) for row in stored.orderBy("batch").collect()]
+def _messages(spark: SparkSession, root: str, after: int | None = None, through: int | None = None) -> DataFrame:
+    return V.read_all_versions(spark, root, MESSAGES, I.MESSAGE, after, through)
 
 
-def thin_out(states: list[State]) -> list[State]:
-    """The newest state and, for each doubling of age in batches, the oldest one of that age."""
-    newest = states[-1].batch
-    by_age: dict[int, State] = {}
-    for state in states:
-        by_age.setdefault((newest - state.batch).bit_length(), state)
-    return sorted(by_age.values())
+def _last_merge(spark: SparkSession, root: str):
+    stored = V.read_version(spark, root, MERGED, MERGED_SCHEMA)
+    return None if stored is None else stored.first()
 
 
-def state_tables(spark: SparkSession, root: str, start: dict[str, DataFrame], state: State | None) -> dict[str, DataFrame]:
-    """The tables of a state; a table without a version is its starting table."""
-    versions = state.versions if state else {}
-    return {
-        name: spark.read.schema(st).parquet(V.version_path(root, name, versions[name]))
-        if name in versions
-        else start[name].select(*st.fieldNames())
-        for name, st in schemas.TABLES.items()
-    }
+def _pending(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
+    """The merge to go on from (None: the starting tables), and the messages to apply to it."""
+    merged = _last_merge(spark, root)
+    if merged is None:
+        return None, _messages(spark, root).dropDuplicates(["seq"])
+    new = _messages(spark, root, after=merged.batch)
+    early = new.where(F.col("seq") <= merged.max_seq)
+    if not early.isEmpty():
+        known = _messages(spark, root, through=merged.batch).select("seq")
+        if not early.join(known, "seq", "left_anti").isEmpty():
+            return None, _messages(spark, root).dropDuplicates(["seq"])
+    return merged.batch, new.where(F.col("seq") > merged.max_seq).dropDuplicates(["seq"])
 
 
-def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The tables after the newest complete batch, or the starting tables before the first one."""
-    states = kept_states(spark, root)
-    return state_tables(spark, root, start, states[-1] if states else None)
+def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame],
+                   names: Iterable[str] = tuple(schemas.TABLES)) -> dict[str, DataFrame]:
+    """The named tables after all complete batches; ``start`` has them as they were before the stream."""
+    names = list(names)
+    merged, messages = _pending(spark, root)
+    tables = {}
+    for name in names:
+        stored = None if merged is None else V.read_version(spark, root, name, schemas.TABLES[name], below=merged + 1)
+        tables[name] = start[name].select(*schemas.column_names(name)) if stored is None else stored
+    return I.apply_accepted(tables, messages.where(F.col("target").isin(names)))
 
 
-def unseen_envelopes(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, newest: State | None) -> DataFrame:
-    """Envelopes of the batch that no earlier batch logged.
+def merge(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the current tables as complete new versions and return them.
 
-    A batch above every logged ``seq`` needs no look at the log.  Otherwise only
-    the log's ``seq`` column is read, within the range that overlaps.
+    Earlier versions stay, as readers may still use them.
     """
-    if newest is None:
-        return batch
-    span = batch.filter(F.col("seq") <= newest.max_seq).agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    if span["lo"] is None:
-        return batch
-    logged = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, through=batch_id - 1)
-    return batch.join(logged.filter(F.col("seq").between(span["lo"], span["hi"])).select("seq"), "seq", "left_anti")
+    newest, merged = V.latest_version(spark, root, MESSAGES), _last_merge(spark, root)
+    if newest is not None and (merged is None or merged.batch < newest):
+        with session.temporary_folders(spark):
+            for name, table in current_tables(spark, root, start).items():
+                V.write_version(table, root, name, newest)
+        top = _messages(spark, root, through=newest).agg(F.coalesce(F.max("seq"), F.lit(-(2**63)))).first()[0]
+        V.write_version(spark.createDataFrame([(newest, top)], MERGED_SCHEMA).coalesce(1), root, MERGED, newest)
+    return current_tables(spark, root, start)
 
 
 def make_batch_writer(
     spark: SparkSession,
     root: str,
     start: dict[str, DataFrame],
-    declared_keys: dict[str, str | None] | None = None,
-    live: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] | None = None,
+    live: dict[str, LiveReport] | None = None,
+    merge_every: int | None = None,
     after_batch: Callable[[int], None] | None = None,
-):
-    """The ``foreachBatch`` function that applies one micro-batch to the versioned tables.
+) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function that stores one micro-batch.
 
-    ``after_batch`` is called with the number of each batch once its results are complete.
+    Every ``merge_every`` batches the tables are merged. ``after_batch`` is called with the number of
+    each batch once its results are complete.
     """
-    written: set[tuple[str, int]] = set()
-
-    def retire(states: list[State], batch_id: int) -> None:
-        """Delete table and report versions written here that neither the last batch nor a kept state needs."""
-        needed = {item for state in states for item in state.versions.items()}
-        needed |= {(f"_live/{name}", batch_id - 1) for name in live or {}}
-        for table, version in [w for w in written if w[1] < batch_id and w not in needed]:
-            session.delete_folder(spark, V.version_path(root, table, version))
-            written.discard((table, version))
-
-    def apply_new(states: list[State], batch_id: int) -> list[State]:
-        """Apply the envelopes logged by this batch and return the states to keep after it."""
-        fresh = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, after=batch_id - 1, through=batch_id)
-        span = fresh.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        if span["lo"] is None:
-            return states
-        earlier = [s for s in states if s.max_seq < span["lo"]]
-        base = earlier[-1] if earlier else None
-        tables = state_tables(spark, root, start, base)
-        pending = V.read_all_versions(spark, root, LOG, schemas.ENVELOPE, after=base.batch if base else None, through=batch_id)
-        new_tables, rejects = I.apply_batch(spark, tables, pending, declared_keys)
-        if len(earlier) < len(states):
-            # Envelopes applied again were rejected by their own batch.
-            rejects = rejects.join(fresh.select("seq"), "seq", "left_semi")
-        changed = [n for n in schemas.TABLES if new_tables[n] is not tables[n]]
-        I.write_state(spark, root, new_tables, rejects, batch_id, changed)
-        written.update((name, batch_id) for name in changed)
-        versions = {**(base.versions if base else {}), **dict.fromkeys(changed, batch_id)}
-        top = max([span["hi"]] + [s.max_seq for s in states])
-        return thin_out([*earlier, State(batch_id, top, versions)])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        states = kept_states(spark, root, batch_id)
-        retire(states, batch_id)
-        unseen = unseen_envelopes(spark, root, batch, batch_id, states[-1] if states else None)
-        V.write_version(unseen, root, LOG, batch_id)
         with session.temporary_folders(spark):
-            states = apply_new(states, batch_id)
-        V.write_version(spark.createDataFrame(states, PROGRESS_SCHEMA).coalesce(1), root, PROGRESS, batch_id)
-        if live:
-            now = state_tables(spark, root, start, states[-1] if states else None)
-            for name, report in live.items():
-                V.write_version(report(now), root, f"_live/{name}", batch_id)
-                written.add((f"_live/{name}", batch_id))
+            parsed = I.parse_batch(batch)
+            V.write_version(N.reject_messages(parsed), root, REJECTS, batch_id)
+            V.write_version(N.normalize_messages(parsed), root, MESSAGES, batch_id)
+        if merge_every and (batch_id + 1) % merge_every == 0:
+            merge(spark, root, start)
+        for name, (tables, report) in (live or {}).items():
+            with session.temporary_folders(spark):
+                V.write_version(report(current_tables(spark, root, start, tables)), root, f"_live/{name}", batch_id)
         if after_batch:
             after_batch(batch_id)
 
@@ -191,17 +143,17 @@ def start_ingest(
     start: dict[str, DataFrame],
     root: str,
     checkpoint: str,
-    declared_keys: dict[str, str | None] | None = None,
-    live: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] | None = None,
+    live: dict[str, LiveReport] | None = None,
+    merge_every: int | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
     after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the streaming ingest; ``root`` holds table versions, ``checkpoint`` the stream state."""
+    """Start the streaming ingest; ``root`` holds messages and tables, ``checkpoint`` the stream state."""
     session.work_dir(spark)
     stream = envelope_stream(spark, source, max_files_per_trigger)
-    write_batch = make_batch_writer(spark, root, start, declared_keys, live, after_batch)
+    write_batch = make_batch_writer(spark, root, start, live, merge_every, after_batch)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
@@ -233,14 +185,11 @@ def run_ingest(spark: SparkSession, source: str, start: dict[str, DataFrame], ro
     return len(done)
 
 
-def final_tables(spark: SparkSession, root: str, start: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return current_tables(spark, root, start)
-
-
 def rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected envelopes of all complete batches, each once."""
-    newest = V.latest_version(spark, root, PROGRESS)
-    return V.read_all_versions(spark, root, REJECTS, schemas.REJECTS, through=-1 if newest is None else newest)
+    newest = V.latest_version(spark, root, MESSAGES)
+    stored = V.read_all_versions(spark, root, REJECTS, schemas.REJECTS, through=-1 if newest is None else newest)
+    return stored.dropDuplicates(["seq"])
 
 
 def live_result(spark: SparkSession, root: str, name: str) -> DataFrame | None:
