@@ -25,13 +25,13 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
-def test_ids(library, monkeypatch):
-    tokenizer = token_parts.PartTokenizer(token_parts.read_definition(None))
+def test_ids(library):
     want = [ids_of(library, t) for t in TEXTS]
     for remembered in (token_parts.REMEMBERED_WORDS, 1):
-        monkeypatch.setattr(token_parts, "REMEMBERED_WORDS", remembered)
-        ids, starts = tokenizer.encode(pa.array([t or "" for t in TEXTS], pa.large_string()))
-        assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == want
+        tokenizer = token_parts.PartTokenizer(token_parts.read_definition(None), remembered)
+        for _ in range(2):
+            ids, starts = tokenizer.encode(pa.array([t or "" for t in TEXTS], pa.large_string()))
+            assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:], strict=True)] == want
 
 
 def test_counts(spark, library):

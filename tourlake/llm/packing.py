@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tourlake.llm import words
-from tourlake.llm.token_parts import part_tokenizer, read_definition
+from tourlake.llm.token_parts import REMEMBERED_WORDS, part_tokenizer, read_definition
 
 LENGTH = 4096
 END_ID = 2
@@ -108,7 +108,8 @@ class SumOfSquaresPacker:
             yield sequence
 
 
-def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGTH, end_id: int = END_ID) -> DataFrame:
+def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGTH, end_id: int = END_ID,
+         remembered: int = REMEMBERED_WORDS) -> DataFrame:
     """Pieces of all documents (``doc_id``, ``text``) in sequences of at most ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizer definition (default:
@@ -118,14 +119,16 @@ def pack(documents: DataFrame, tokenizer: str | None = None, length: int = LENGT
     Each row is a piece: its document, ``start`` (ids of the document before
     it), ``length``, ``ids`` (little-endian 32-bit), ``doc_tokens``, its
     ``sequence_id`` and its ``offset`` there. Each task packs its own part of
-    the input, so nothing is shuffled.
+    the input, so nothing is shuffled. Worker processes keep the ids of up to
+    ``remembered`` words (about 150 bytes each); with fewer, more words are
+    encoded again.
     """
     words.prepare_python(documents.sparkSession)
     definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer))
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = part_tokenizer(definition.value), SumOfSquaresPacker(length)
+        encoder, packer = part_tokenizer(definition.value, remembered), SumOfSquaresPacker(length)
         sequence_id = TaskContext.get().partitionId() << 36
         id_type = None
 

@@ -19,8 +19,9 @@ from tourlake.llm import words
 #: Distinct words that a worker process remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 1_000_000
 
-#: Parts that the tokenizer gets as one line.
+#: Parts that the tokenizer gets as one line, and lines that it gets at once.
 _LINE = 500
+_LINES = 20
 
 
 def read_definition(path: str | None) -> str:
@@ -30,20 +31,20 @@ def read_definition(path: str | None) -> str:
 
 
 @lru_cache(maxsize=1)
-def part_tokenizer(definition: str) -> PartTokenizer:
+def part_tokenizer(definition: str, remembered: int = REMEMBERED_WORDS) -> PartTokenizer:
     """The worker process's tokenizer, with all that it remembers from earlier tasks."""
-    return PartTokenizer(definition)
+    return PartTokenizer(definition, remembered)
 
 
 class PartTokenizer:
     """Cuts words into parts and encodes parts."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         import regex
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.remembered = Tokenizer.from_str(definition), remembered
         parsed = json.loads(definition)
         self.special = [t["content"] for t in parsed.get("added_tokens", ())]
         steps = (parsed.get("pre_tokenizer") or {}).get("pretokenizers", ())
@@ -81,19 +82,21 @@ class PartTokenizer:
 
     def encode_parts(self, parts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts in a row, and the number of each part's."""
-        lines = [parts[i : i + _LINE] for i in range(0, len(parts), _LINE)]
-        encoded = self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for line, found in zip(lines, encoded, strict=True):
-            found = np.array(found.ids, np.uint32)
-            ends = np.flatnonzero(self._is_last[found])
-            if len(ends) == len(line):
-                ids.append(found)
-                lengths.append(np.diff(ends, prepend=-1))
-            else:  # not every part ends with a last token, so they are told apart one by one
-                each = [self.encode_whole(p) for p in line]
-                ids += each
-                lengths.append(np.array([len(x) for x in each], np.int64))
+        for begin in range(0, len(parts), _LINE * _LINES):
+            some = parts[begin : begin + _LINE * _LINES]
+            lines = [some[i : i + _LINE] for i in range(0, len(some), _LINE)]
+            encoded = self.tokenizer.encode_batch_fast([" ".join(x) for x in lines], add_special_tokens=False)
+            for line, tokens in zip(lines, encoded, strict=True):
+                found = np.array(tokens.ids, np.uint32)
+                ends = np.flatnonzero(self._is_last[found])
+                if len(ends) == len(line):
+                    ids.append(found)
+                    lengths.append(np.diff(ends, prepend=-1))
+                else:  # not every part ends with a last token, so they are told apart one by one
+                    each = [self.encode_whole(p) for p in line]
+                    ids += each
+                    lengths.append(np.array([len(x) for x in each], np.int64))
         return np.concatenate(ids), np.concatenate(lengths)
 
     def _encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +111,7 @@ class PartTokenizer:
 
     def _places(self, vocabulary: list[str]) -> np.ndarray:
         """Where the ids of each distinct word are remembered."""
-        if len(self._place) > REMEMBERED_WORDS:
+        if len(self._place) > self.remembered:
             self.forget()
         new = [w for w in vocabulary if w not in self._place]
         if new:

@@ -71,6 +71,7 @@ def slices(batches: Iterable[pa.RecordBatch], name: str, limit: int = SLICE_BYTE
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()  # worker processes live on
 
 
 def split_words(texts: pa.Array) -> Words:
