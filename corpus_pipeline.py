@@ -15,10 +15,12 @@ from tourlake.llm import exact_dedup, mixing, ngram_join, packing, toxicity
 from tourlake.llm.queries import read, toxicity_model
 from tourlake.session import materialize
 
-
 #: Columns that the stages work with. The others travel as one, so that none clashes with a result of a stage.
 USED = ("doc_id", "text", "source")
 
+#: Words whose ids a worker process keeps while packing; it also holds what earlier stages left in it.
+REMEMBERED_WORDS = 150_000
+
 
 def carried(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c not in USED]
@@ -52,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into training sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, remembered=REMEMBERED_WORDS)
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -66,7 +68,11 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each result is stored before the next stage reads it."""
+    """Apply all stages to the documents of a folder; each result is stored before the next stage reads it.
+
+    Null texts count as empty. Repeated rows are copies of each other, of which one stays. An empty
+    table gives an empty result.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"stage-{name}")
