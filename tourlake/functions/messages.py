@@ -274,13 +274,17 @@ def rename_field_sql(fields: str, old: str = "_idTuristaXPreferencia", new: str
     return let(fields, body)
 
 
-def element_text_sql(e: str) -> str:
-    """Text of one list element as the joined list spells it: None, True, False, strings as is."""
+def element_text_sql(e: str, written: str) -> str:
+    """Text of one list element as the joined list spells it: None, True, False, strings as is.
+
+    ``written`` is the element as the message has it. Integers too long for any number type keep their digits.
+    """
     return (
         f"CASE WHEN is_variant_null({e}) THEN 'None' "
         f"WHEN schema_of_variant({e}) = 'BOOLEAN' THEN "
         f"CASE WHEN variant_get({e}, '$', 'boolean') THEN 'True' ELSE 'False' END "
         f"WHEN schema_of_variant({e}) = 'STRING' THEN variant_get({e}, '$', 'string') "
+        f"WHEN schema_of_variant({e}) = 'DOUBLE' AND {written} RLIKE '^-?[0-9]+$' THEN {written} "
         f"ELSE to_json({e}) END"
     )
 
@@ -292,14 +296,17 @@ def joins_lists_sql(fields: str) -> str:
     return let(fields, lambda fs: let(_get_field(fs, "intereses"), body))
 
 
-def join_list_fields_sql(fields: str) -> str:
-    """When ``intereses`` is a non-empty array, every array field becomes comma-joined text."""
+def join_list_fields_sql(fields: str, text: str = "_u_text") -> str:
+    """When ``intereses`` is a non-empty array, every array field becomes comma-joined text.
+
+    ``text`` is the JSON text that the fields come from.
+    """
     def body(fs):
-        f = _var("f")
-        e = _var("e")
+        f, e, i = _var("f"), _var("e"), _var("i")
+        written = f"get(from_json(from_json({text}, 'map<string, string>')[{f}.name], 'array<string>'), {i})"
         joined = (
             f"transform({fs}, {f} -> CASE WHEN {_is_array(f + '.kind')} THEN named_struct('name', {f}.name, 'value', "
-            f"CAST(array_join(transform(try_cast({f}.value AS ARRAY<VARIANT>), {e} -> {element_text_sql(e)}), ',') AS VARIANT), "
+            f"CAST(array_join(transform(try_cast({f}.value AS ARRAY<VARIANT>), ({e}, {i}) -> {element_text_sql(e, written)}), ',') AS VARIANT), "
             f"'kind', 'string') "
             f"ELSE {f} END)"
         )

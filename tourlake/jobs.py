@@ -18,6 +18,7 @@ from tourlake.operators import normalize as N
 from tourlake.operators import upsert as U
 from tourlake.plans import export as X
 from tourlake.plans import ingest as I
+from tourlake.plans import insights as G
 from tourlake.plans import reports as R
 from tourlake.sources import tables as S
 from tourlake.sources import versions as V
@@ -458,3 +459,45 @@ def live_provider_dashboard(spark, base, p=PROVIDER):
     """Provider p's dashboard, refreshed after every micro-batch."""
     return _live(spark, base, "provider_dashboard", ("providers", "services"),
                  lambda t: R.provider_dashboard(t["providers"], t["services"], p))
+
+
+# ---- what an ingest leads to ---------------------------------------------------
+
+def reports_from_ingest(spark, base):
+    """Backfill all envelopes, store the final tables, and compute the marketplace's reports from what was stored."""
+    return X.reports_of_state(
+        I.batch_ingest(spark, _tables(spark, base), S.read_envelopes(spark, base), session.new_folder(spark, "state")))
+
+
+def table_changes(spark, base):
+    """The rows that a backfill removes, changes or adds, stored as a table of their own."""
+    start, root = _tables(spark, base), session.new_folder(spark, "state")
+    changes = I.table_changes(start, I.batch_ingest(spark, start, S.read_envelopes(spark, base), root))
+    V.write_version(changes, root, "_changes", 0)
+    return V.read_version(spark, root, "_changes", changes.schema)
+
+
+def tourist_profiles(spark, base):
+    """One current profile for each tourist; the profiles are also stored as a tourists table for the reports."""
+    root = session.new_folder(spark, "profiles")
+    V.write_version(I.tourist_profiles(S.read_table(spark, base, "tourists"), _patches(spark, base, "tourists")), root, "merged", 0)
+    merged = V.read_version(spark, root, "merged", None)
+    V.write_version(merged.select(*schemas.column_names("tourists")), root, "tourists", 0)
+    return merged
+
+
+# ---- insights ------------------------------------------------------------------
+
+def co_booked_services(spark, base, k=10):
+    """For every booked service, the active services that most often share its tourists."""
+    return G.co_booked_services(S.read_table(spark, base, "bookings"), S.read_table(spark, base, "services"), k)
+
+
+def label_variants(spark, base):
+    """Spellings of names and categories that split one group into several in the reports."""
+    return G.label_variants(_tables(spark, base))
+
+
+def interest_pairs(spark, base):
+    """Interests that travellers name together, and how much more often than chance."""
+    return G.interest_pairs(S.read_table(spark, base, "searches"), S.read_table(spark, base, "interests"))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.plans import reports as R
+from tourlake.session import materialize
 
 
 def json_records(df: DataFrame) -> DataFrame:
@@ -51,4 +54,18 @@ def export_marketplace_reports(spark: SparkSession, tables: dict[str, DataFrame]
 def export_provider_reports(spark: SparkSession, tables: dict[str, DataFrame], root: str, p=1) -> DataFrame:
     """The nine reports of provider ``p``, exported; a bad ``p`` fails before anything is read."""
     R.check_provider(p)
+    # Six of the reports read the provider's bookings, which are few: they are looked up once.
+    mine = tables["services"].where(F.col("idProveedor") == p).select(F.col("serviceid").alias("_idServicio"))
+    tables = {**tables, "bookings": materialize(tables["bookings"].join(mine, "_idServicio", "left_semi"), "provider-bookings")}
     return export_reports(spark, {n: R.provider_report(n, tables, p) for n in R.PROVIDER_REPORTS}, root)
+
+
+def reports_of_state(tables: dict[str, DataFrame]) -> DataFrame:
+    """The marketplace reports and those over all providers, as (report, record) with one row per report row.
+
+    Left out is the list of bookings with their services, which is a table rather than a report.
+    """
+    reports = {n: R.marketplace_report(n, tables) for n in R.MARKETPLACE_REPORTS if n != "bookings_with_service"}
+    reports |= {n: R.all_provider_report(n, tables) for n in R.ALL_PROVIDER_REPORTS}
+    return reduce(DataFrame.unionByName, [
+        json_records(df).select(F.lit(name).alias("report"), "record") for name, df in reports.items()])

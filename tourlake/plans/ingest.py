@@ -6,6 +6,8 @@ its typed patches in seq order and rejects are set aside.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,3 +88,46 @@ def batch_ingest(spark: SparkSession, tables: dict[str, DataFrame], envelopes: D
         new = apply_accepted(tables, N.normalize_messages(parsed), declared_keys)
         write_state(root, new, N.reject_messages(parsed), 0, [n for n in new if new[n] is not tables[n]])
     return read_state(spark, root, tables)
+
+
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows that a table holds more or fewer times than before, as (target, JSON row, copies).
+
+    Applying all of them to the tables before, in any order, gives the tables after. Rows are counted
+    where they are read, so a row with many copies is shuffled as one.
+    """
+    parts = []
+    for name in after:
+        if after[name] is before[name]:
+            continue
+        columns = schemas.column_names(name)
+        both = after[name].select(*columns, F.lit(1).alias("_n")).unionByName(before[name].select(*columns, F.lit(-1).alias("_n")))
+        changed = both.groupBy(*columns).agg(F.sum("_n").alias("copies")).where("copies <> 0")
+        parts.append(changed.select(
+            F.lit(name).alias("target"), F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row"), "copies"))
+    return reduce(DataFrame.unionByName, parts) if parts else tables_as_rows(before).limit(0).withColumn("copies", F.lit(0).cast("long"))
+
+
+def tourist_profiles(tourists: DataFrame, patches: DataFrame) -> DataFrame:
+    """One profile for each tourist, merged from stored rows and newly sent ones.
+
+    Each attribute is the last one sent; if none was sent, the commonest stored one, ties to the first
+    in code point order. ``merged`` counts the tourist's rows and messages.
+    """
+    attributes = [c for c in schemas.column_names("tourists") if c != "idTurista"]
+    sent = patches.where("idTurista is not null").groupBy("idTurista").agg(
+        F.count(F.lit(1)).alias("_sent"),
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_last_{c}") for c in attributes])
+    # Equal rows are counted first, so a tourist with many copies of a profile is a few rows.
+    rows = tourists.where("idTurista is not null").groupBy("idTurista", *attributes).agg(F.count(F.lit(1)).alias("_rows"))
+    values = rows.select("idTurista", "_rows", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in attributes])).alias("_v"))
+    counted = values.groupBy("idTurista", "_v.field", "_v.value").agg(F.sum("_rows").alias("_rows"))
+    stored = counted.groupBy("idTurista").agg(
+        F.sum(F.when(F.col("field") == attributes[0], F.col("_rows"))).alias("_stored"),
+        *[F.min_by("value", F.when((F.col("field") == c) & F.col("value").isNotNull(), F.struct(-F.col("_rows"), F.col("value")))).alias(
+            f"_commonest_{c}") for c in attributes])
+    both = stored.join(sent, "idTurista", "full")
+    return both.select(
+        "idTurista", *[F.coalesce(f"_last_{c}", f"_commonest_{c}").alias(c) for c in attributes],
+        (F.coalesce("_stored", F.lit(0)) + F.coalesce("_sent", F.lit(0))).alias("merged"))

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tourlake.session import materialize
+
 
 def _n(name: str) -> F.Column:
     return F.count(F.lit(1)).alias(name)
@@ -102,9 +104,13 @@ def bookings_with_service(bookings: DataFrame, services: DataFrame) -> DataFrame
 
 
 def orphan_bookings(bookings: DataFrame, services: DataFrame, tourists: DataFrame) -> DataFrame:
-    """Bookings whose service or tourist is unknown, with a flag for each."""
-    sids = services.select(F.col("serviceid").alias("_sid")).filter(F.col("_sid").isNotNull()).distinct()
-    tids = tourists.select(F.col("idTurista").alias("_tid")).filter(F.col("_tid").isNotNull()).distinct()
+    """Bookings whose service or tourist is unknown, with a flag for each.
+
+    The known numbers are stored first: their size then decides between sending them to all tasks and
+    a join that adaptive execution can split where one service has many bookings.
+    """
+    sids = materialize(services.select(F.col("serviceid").alias("_sid")).dropna().distinct(), "known-services")
+    tids = materialize(tourists.select(F.col("idTurista").alias("_tid")).dropna().distinct(), "known-tourists")
     flagged = (
         bookings.join(sids, bookings["_idServicio"] == sids["_sid"], "left")
         .join(tids, bookings["_idTurista"] == tids["_tid"], "left")
@@ -177,13 +183,13 @@ def provider_bookings_by_status(bookings: DataFrame, services: DataFrame, p: int
 def _guests_by(bookings: DataFrame, services: DataFrame, tourists: DataFrame, p: int, attr: str) -> DataFrame:
     """(booking, service, tourist) triples of p counted per tourist attribute.
 
-    Both sides are counted per tourist id first, then multiplied: repeated
-    tourist rows still multiply, as the plain triple join would.
+    The provider's bookings are counted per tourist, and each row of a tourist's profile adds that
+    count: repeated profiles multiply, as in a plain triple join, and only the few tourists of one
+    provider are looked at.
     """
     per_tourist = _booked(bookings, services, p).groupBy("_idTurista").agg(_n("_b"))
-    t = tourists.filter(F.col("idTurista").isNotNull()).groupBy("idTurista", attr).agg(_n("_t"))
-    joined = per_tourist.join(t, per_tourist["_idTurista"] == t["idTurista"])
-    return joined.groupBy(attr).agg(F.sum(F.col("_b") * F.col("_t")).cast("bigint").alias("total"))
+    joined = tourists.select("idTurista", attr).join(per_tourist, F.col("idTurista") == F.col("_idTurista"))
+    return joined.groupBy(attr).agg(F.sum("_b").cast("bigint").alias("total"))
 
 
 def provider_bookings_by_gender(bookings, services, tourists, p: int = 1) -> DataFrame:
@@ -285,6 +291,12 @@ MARKETPLACE_REPORTS = (
     "tourists_by_country", "bookings_with_service",
 )
 
+ALL_PROVIDER_REPORTS = (
+    "provider_dashboards_all", "provider_booking_counts_all", "provider_bookings_by_service_all",
+    "provider_bookings_by_status_all", "provider_bookings_by_gender_all", "provider_bookings_by_country_all",
+    "provider_bookings_by_marital_status_all",
+)
+
 PROVIDER_REPORTS = (
     "provider_dashboard", "provider_service_count", "provider_service_list", "provider_booking_count",
     "provider_bookings_by_service", "provider_bookings_by_status", "provider_bookings_by_gender",
@@ -308,6 +320,20 @@ def marketplace_report(name: str, t: dict[str, DataFrame]) -> DataFrame:
     }[name]()
 
 
+def all_provider_report(name: str, t: dict[str, DataFrame]) -> DataFrame:
+    """A report over all providers at once, by name."""
+    b, s, tu = t["bookings"], t["services"], t["tourists"]
+    return {
+        "provider_dashboards_all": lambda: provider_dashboards_all(t["providers"], s),
+        "provider_booking_counts_all": lambda: provider_booking_counts_all(b, s),
+        "provider_bookings_by_service_all": lambda: provider_bookings_by_service_all(b, s),
+        "provider_bookings_by_status_all": lambda: provider_bookings_by_status_all(b, s),
+        "provider_bookings_by_gender_all": lambda: provider_bookings_by_gender_all(b, s, tu),
+        "provider_bookings_by_country_all": lambda: provider_bookings_by_country_all(b, s, tu),
+        "provider_bookings_by_marital_status_all": lambda: provider_bookings_by_marital_status_all(b, s, tu),
+    }[name]()
+
+
 def provider_report(name: str, t: dict[str, DataFrame], p: int = 1) -> DataFrame:
     """A one-provider report by name over a dict of the six tables."""
     b, s, tu, pr = t["bookings"], t["services"], t["tourists"], t["providers"]
