@@ -7,6 +7,7 @@ and not on every occurrence.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -22,7 +23,9 @@ SLICE_BYTES = 1 << 20
 
 #: Bytes of an Arrow batch on its way to a task, where the session sets no limit of its own.
 BATCH_BYTES = 4 << 20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: Rows that Spark decodes at once from Parquet; whole texts of its default of 4096 rows fill the heap with large arrays.
+READ_ROWS = 256
+_LIMITS = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES, "spark.sql.parquet.columnarReaderBatchSize": READ_ROWS}
 
 #: A word, for functions that take a pattern.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -31,10 +34,14 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def prepare_python(spark: SparkSession) -> None:
-    """Ready a session for Python stages over texts: ship the package and keep batches of long texts small."""
+    """Ready a session for Python stages over texts: ship the package and keep batches of long texts small.
+
+    The limits hold for the whole session from then on, unless it sets its own.
+    """
     ship_package(spark)
-    if _BATCH_LIMIT not in spark.conf.getAll:
-        spark.conf.set(_BATCH_LIMIT, str(BATCH_BYTES))
+    for name, limit in _LIMITS.items():
+        if name not in spark.conf.getAll:
+            spark.conf.set(name, str(limit))
 
 
 @dataclass
@@ -55,6 +62,14 @@ class Words:
         return np.repeat(np.arange(len(self.starts) - 1), self.counts)
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system: worker processes live on, beside those of later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     """A text column with null read as empty text."""
     column = batch.column(name)
@@ -71,7 +86,7 @@ def slices(batches: Iterable[pa.RecordBatch], name: str, limit: int = SLICE_BYTE
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()  # worker processes live on
+    _return_memory()
 
 
 def split_words(texts: pa.Array) -> Words:
