@@ -1,13 +1,16 @@
 """Insights and the results of an ingest, against plain Python over whole tables with odd rows."""
 
 import collections
+import datetime
 import itertools
 import json
 import re
 import unicodedata
 
 import pytest
+import sequential_model as sm
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from tourlake import jobs, schemas
 from tourlake.functions import labels
@@ -126,6 +129,46 @@ def test_reports_read_the_ingested_tables(spark):
     assert {report for report, _ in got} == {*reports.MARKETPLACE_REPORTS, *reports.ALL_PROVIDER_REPORTS} - {"bookings_with_service"}
 
 
+def test_booking_status_changes(spark, folder):
+    status = lambda text: None if text is None else text.strip(" \t\n\r\x0b\x0c\xa0").lower()
+    now = collections.defaultdict(list)
+    for row in stored(spark, folder, "bookings"):
+        if row["id"] is not None:
+            now[row["id"]].append(status(row["estado"]))
+    changes, moved = collections.Counter(), collections.defaultdict(set)
+    for m in sorted(jobs._patches(spark, folder, "bookings").collect(), key=lambda m: m.seq):
+        if m.id is None:
+            continue
+        if m.id not in now:
+            now[m.id] = [status(m.estado)]
+        elif m.estado is not None:
+            for before in now[m.id]:
+                if before != status(m.estado):
+                    changes[before, status(m.estado)] += 1
+                    moved[before, status(m.estado)].add(m.id)
+            now[m.id] = [status(m.estado)] * len(now[m.id])
+    got = {(r.from_estado, r.to_estado): (r.changes, r.bookings) for r in jobs.booking_status_changes(spark, folder).collect()}
+    assert got == {pair: (n, len(moved[pair])) for pair, n in changes.items()}
+
+
+def test_interest_trends(spark, folder):
+    queue = next(q for q, target in schemas.ROUTES.items() if target == "searches")
+    naming, total, seen = collections.Counter(), collections.Counter(), set()
+    for e in S.read_envelopes(spark, folder, [queue]).select("seq", "queue", "body", F.unix_micros("published_at").alias("at")).collect():
+        result = sm.normalize(e.seq, e.queue, bytes(e.body))
+        if e.seq in seen or result[0] == "reject" or e.at is None:
+            continue
+        seen.add(e.seq)
+        day = datetime.date(1970, 1, 1) + datetime.timedelta(days=e.at // (24 * 3600 * 10**6))
+        week = day - datetime.timedelta(days=day.weekday())
+        parts = {p.strip(" \t\n\r\x0b\x0c\xa0") for p in (result[3].get("intereses") or "").split(",")} - {"", "None"}
+        names = {unicodedata.normalize("NFC", p).lower() for p in parts}
+        total[week] += bool(names)
+        naming.update((week, name) for name in names)
+    got = {(r.week, r.interest): (r.searches, r.share) for r in jobs.interest_trends(spark, folder).collect()}
+    assert got == {k: (n, pytest.approx(n / total[k[0]])) for k, n in naming.items()}
+
+
 def test_long_integers_in_lists_keep_their_digits(spark, tmp_path):
     digits = "123456789012345678901234567890123456789012345"
     body = '{"intereses": ["spa", %s, 7, 2.5, -%s, true, null]}' % (digits, digits)  # made up for the test

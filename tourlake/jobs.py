@@ -501,3 +501,25 @@ def label_variants(spark, base):
 def interest_pairs(spark, base):
     """Interests that travellers name together, and how much more often than chance."""
     return G.interest_pairs(S.read_table(spark, base, "searches"), S.read_table(spark, base, "interests"))
+
+
+def booking_status_changes(spark, base):
+    """How often bookings moved from one status to another, by declared key."""
+    return G.booking_status_changes(S.read_table(spark, base, "bookings"), _patches(spark, base, "bookings"))
+
+
+def interest_trends(spark, base, source: str | None = None, max_files_per_trigger: int | None = None):
+    """Stream the envelopes, keep each micro-batch's accepted searches, and count their interests by week."""
+    root, checkpoint = session.new_folder(spark, "trends"), session.new_folder(spark, "trends-checkpoint")
+    queues = [queue for queue, target in schemas.ROUTES.items() if target == "searches"]
+
+    def keep_searches(batch: DataFrame, batch_id: int) -> None:
+        envelopes = N.distinct_envelopes(batch.where(F.col("queue").isin(queues)))
+        parsed = N.keep_where(N.parse_envelopes(envelopes), F.col("reason").isNull())
+        V.write_version(parsed.select("seq", "published_at", F.col("patch")["intereses"].alias("intereses")), root, "searches", batch_id)
+
+    stream = SI.envelope_stream(spark, source or S.table_path(base, "queue_messages"), max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(keep_searches).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    kept = V.read_all_versions(spark, root, "searches", "seq long, published_at timestamp, intereses string")
+    return G.interest_trends(kept.dropDuplicates(["seq"]))

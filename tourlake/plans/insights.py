@@ -92,3 +92,41 @@ def interest_pairs(searches: DataFrame, interests: DataFrame) -> DataFrame:
     lift = F.col("together").cast("double") * F.lit(float(rows)) / (
         F.col("interest_total").cast("double") * F.col("other_total").cast("double"))
     return found.select("interest", "other", "interest_total", "other_total", "together", lift.alias("lift"))
+
+
+def booking_status_changes(bookings: DataFrame, patches: DataFrame) -> DataFrame:
+    """How often bookings moved from one status to another while messages keyed on ``id`` applied.
+
+    Rows that share an id change together and each counts; a new row's first status is no change. Case
+    and outer white space make no difference between statuses. ``bookings`` counts the ids that moved.
+    """
+    status = lambda c: F.lower(F.regexp_replace(c, f"^[{L.WHITE_SPACE}]+|[{L.WHITE_SPACE}]+$", ""))
+    stored = bookings.where("id is not null").groupBy("id", status("estado").alias("before")).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = stored.groupBy("id").agg(F.sum("rows").alias("stored"))
+    sent = patches.where("id is not null").select("id", "seq", status("estado").alias("after"))
+    sent = sent.withColumn("first", F.min("seq").over(Window.partitionBy("id"))).where("after is not null")
+    sent = sent.withColumn("before", F.lag("after").over(Window.partitionBy("id").orderBy("seq")))
+    sent = session.materialize(sent.join(sizes, "id", "left"), "sent-statuses")
+    later = sent.where("before is not null").select("id", "before", "after", F.coalesce("stored", F.lit(1)).alias("rows"))
+    opening = sent.where("before is null")
+    given = opening.where("stored is not null").select("id", "after").join(stored, "id").select("id", "before", "after", "rows")
+    new = opening.where("stored is null and seq > first").select("id", "before", "after", F.lit(1).cast("long").alias("rows"))
+    changes = later.unionByName(given).unionByName(new).where("not (before <=> after)")
+    return changes.groupBy(F.col("before").alias("from_estado"), F.col("after").alias("to_estado")).agg(
+        F.sum("rows").alias("changes"), F.count_distinct("id").alias("bookings"))
+
+
+def interest_trends(searches: DataFrame) -> DataFrame:
+    """Searches that name each interest, by week, and their share of the week's searches that name any.
+
+    ``searches`` has ``published_at`` and ``intereses``; a search counts in the week in which it was published.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("published_at") / 86_400_000_000).cast("int"))  # in UTC
+    week = F.trunc(day, "week").alias("week")
+    texts = searches.where("published_at is not null").groupBy(week, "intereses").agg(F.count(F.lit(1)).alias("rows"))
+    named = texts.select("week", "rows", L.interest_names("intereses").alias("names")).where("size(names) > 0")
+    named = session.materialize(named, "named-interests")
+    weeks = named.groupBy("week").agg(F.sum("rows").alias("_all"))
+    counted = named.select("week", "rows", F.explode("names").alias("interest")).groupBy("week", "interest").agg(
+        F.sum("rows").alias("searches"))
+    return counted.join(weeks, "week").select("week", "interest", "searches", (F.col("searches") / F.col("_all")).alias("share"))
