@@ -1,6 +1,7 @@
 """Cut passages that an earlier document already has, byte for byte.
 
-A passage counts as repeated if it is at least 50 bytes long. Every window of
+A document whose whole text an earlier one has is set aside first. Among the others, a passage
+counts as repeated if it is at least 50 bytes long. Every window of
 50 bytes has an anchor: its substring of 16 bytes with the smallest hash. Equal
 windows have equal anchors at the same place, so only windows whose anchor
 occurs in more than one document are looked at, and equal ones meet by their
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tourlake.llm import words
 from tourlake.llm.exact_dedup import repeated_fingerprints
-from tourlake.llm.routing import column_may_be_in, may_be_in
+from tourlake.llm.routing import column_is_in, column_may_be_in, may_be_in
 from tourlake.session import materialize
 
 WINDOW, ANCHOR = 50, 16
@@ -276,6 +277,19 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [piece.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["doc_id", *RESULT])
 
 
+def _without_later_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents of at least ``WINDOW`` bytes whose whole text an earlier one has, and all others.
+
+    Nothing of the former stays, so their texts need not meet any other.
+    """
+    texts = materialize(documents.select(
+        "doc_id", "document", "rank", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "digests")
+    first = texts.where(F.col("n_bytes") >= WINDOW).groupBy("digest").agg(
+        F.min("rank").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    copies = materialize(texts.join(first, "digest").where("rank > first").select("doc_id", "document", "n_bytes"), "copies")
+    return copies, documents.where(~column_is_in(F.col("document"), copies.select("document"), texts.select("document")))
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id`` (an integer) and what is left of every ``text``.
 
@@ -289,6 +303,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     documents = documents.select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("document"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    copies, documents = _without_later_copies(documents)
     repeated = materialize(
         repeated_fingerprints(documents.select("text"), _anchor_hashes), "anchors")
     look_up = may_be_in(repeated.select("fingerprint"))
@@ -305,6 +321,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     routed = documents.withColumn("routed", column_may_be_in(F.col("document"), ranges.select("document")))
     joined = routed.where("routed").join(ranges, "document", "left").select("doc_id", "text", "ranges")
     whole = routed.where("not routed").select("doc_id", "text", F.lit(None).cast(joined.schema["ranges"].dataType).alias("ranges"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return whole.unionByName(joined).mapInArrow(
+    rest = whole.unionByName(joined).mapInArrow(
         _cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    nothing = F.lit("")
+    return rest.unionByName(copies.select(
+        "doc_id", "n_bytes", F.col("n_bytes").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
+        F.sha2(nothing, 256).alias("kept_sha256"), nothing.alias("kept_text")))

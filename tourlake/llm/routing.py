@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourlake.session import materialize
+
 #: Size of the bitmap at most, as a power of two of bits (32 MB).
 MAX_BITS = 28
 
@@ -37,10 +39,48 @@ def may_be_in(keys: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     return look_up
 
 
+def is_in(keys: DataFrame, known: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """A test that tells exactly which of the ``known`` values are in the only column of ``keys``.
+
+    Values that pass the first filter by mistake fill a second one, keys that pass that by mistake a
+    third, and so on: each is many times smaller than the one before. The first filter that a value
+    does not pass decides.
+    """
+    inside = keys.toDF("key")
+    outside = known.toDF("key").join(inside, "key", "left_anti")
+    tests = []
+    while not tests or not inside.isEmpty():
+        turn = 13 * len(tests) % 64  # other bits lead in each filter
+        turned = F.col("key") if not turn else F.shiftleft("key", turn).bitwiseOR(F.shiftrightunsigned("key", 64 - turn))
+        test = may_be_in(inside.select(turned))
+        tests.append((np.uint64(turn), test))
+        mistaken = materialize(outside.where(_as_column(test, turned)), "mistaken")
+        inside, outside = mistaken, inside
+
+    def look_up(values: np.ndarray) -> np.ndarray:
+        values = values.astype(np.uint64)
+        found, open_ = np.zeros(len(values), bool), np.ones(len(values), bool)
+        for level, (turn, test) in enumerate(tests):
+            passed = test(values << turn | values >> (np.uint64(64) - turn) if turn else values)
+            found[open_ & ~passed] = level % 2 == 1
+            open_ &= passed
+        found[open_] = len(tests) % 2 == 1
+        return found
+
+    return look_up
+
+
 def column_may_be_in(key: Column, keys: DataFrame) -> Column:
     """``may_be_in`` for a column of hashes."""
-    look_up = may_be_in(keys)
+    return _as_column(may_be_in(keys), key)
+
+
+def column_is_in(key: Column, keys: DataFrame, known: DataFrame) -> Column:
+    """``is_in`` for a column of hashes."""
+    return _as_column(is_in(keys, known), key)
+
 
+def _as_column(look_up: Callable[[np.ndarray], np.ndarray], key: Column) -> Column:
     @F.arrow_udf("boolean")
     def run(values: pa.Array) -> pa.Array:
         return pa.array(look_up(values.to_numpy()))
