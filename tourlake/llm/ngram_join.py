@@ -206,11 +206,13 @@ def link_documents(
     full = materialize(_sets(chosen, size).join(met.select("set_key", "cluster", "copies"), "set_key"), "full-sets")
     blocks = full.groupBy("cluster").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.length("grams")) / (8 * BLOCK_NGRAMS))).cast("int").alias("blocks"))
+    blocks = materialize(blocks, "blocks")
     placed = full.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
         "cluster", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block",
         "set_key", "copies", "grams")
-    links = materialize(placed.groupBy("cluster", "one", "two").applyInArrow(
+    # One key for all three: sets that are already dealt by cluster would otherwise stay in one task.
+    links = materialize(placed.groupBy(F.struct("cluster", "one", "two").alias("pair")).applyInArrow(
         _links(similarity), "set_key long, links long, hub long"), "links")
 
     groups = connected_components(links.select("set_key", "hub")).toDF("set_key", "component")
