@@ -8,6 +8,7 @@ import re
 import unicodedata
 
 import pytest
+import regex
 import sequential_model as sm
 from conftest import data_dir
 from pyspark.sql import functions as F
@@ -129,6 +130,25 @@ def test_reports_read_the_ingested_tables(spark):
     assert {report for report, _ in got} == {*reports.MARKETPLACE_REPORTS, *reports.ALL_PROVIDER_REPORTS} - {"bookings_with_service"}
 
 
+def test_interest_supply(spark, folder):
+    wanted = collections.Counter()
+    for row in stored(spark, folder, "searches") + stored(spark, folder, "interests"):
+        parts = {p.strip(" \t\n\r\x0b\x0c\xa0") for p in (row["intereses"] or "").split(",")} - {"", "None"}
+        wanted.update({unicodedata.normalize("NFC", p).lower() for p in parts})
+    names = collections.defaultdict(set)
+    for s in stored(spark, folder, "services"):
+        if s["estado"] == 1 and s["serviceid"] is not None and s["serviceName"] is not None:
+            names[unicodedata.normalize("NFC", s["serviceName"]).lower()].add(s["serviceid"])
+    booked = collections.Counter(b["_idServicio"] for b in stored(spark, folder, "bookings"))
+    want = set()
+    for interest, rows in wanted.items():
+        phrase = regex.compile(r"(?<![\p{L}\p{M}\p{N}])" + regex.escape(interest) + r"(?![\p{L}\p{M}\p{N}])")
+        offering = {service for name, those in names.items() if interest in name and phrase.search(name) for service in those}
+        want.add((interest, rows, len(offering), sum(booked[service] for service in offering)))
+    assert {tuple(r) for r in jobs.interest_supply(spark, folder).collect()} == want
+    assert any(services for _, _, services, _ in want)
+
+
 def test_booking_status_changes(spark, folder):
     status = lambda text: None if text is None else text.strip(" \t\n\r\x0b\x0c\xa0").lower()
     now = collections.defaultdict(list)

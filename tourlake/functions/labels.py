@@ -34,6 +34,38 @@ def folded(label: Column | str) -> Column:
     return run(label)
 
 
+def in_reading_form(text: Column | str) -> Column:
+    """Text in Unicode form NFC and lower case."""
+
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([None if t is None else unicodedata.normalize("NFC", t).lower() for t in texts.to_pylist()], pa.string())
+
+    return run(text)
+
+
+def words_of(text: Column | str) -> Column:
+    """The different runs of letters, marks and numbers in a text, in order of appearance."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0)))
+
+
+def holds_phrase(text: Column | str, phrase: Column | str) -> Column:
+    """Whether a text contains a phrase that no letter, mark or number touches on either side."""
+
+    @F.arrow_udf("boolean")
+    def run(texts: pa.Array, phrases: pa.Array) -> pa.Array:
+        inside = lambda c: c != "" and unicodedata.category(c)[0] in "LMN"
+        found = []
+        for text, phrase in zip(texts.to_pylist(), phrases.to_pylist(), strict=True):
+            at = text.find(phrase)
+            while at >= 0 and (inside(text[max(at - 1, 0) : at]) or inside(text[at + len(phrase) : at + len(phrase) + 1])):
+                at = text.find(phrase, at + 1)
+            found.append(at >= 0)
+        return pa.array(found, pa.bool_())
+
+    return run(text, phrase)
+
+
 def interest_names(interests: Column | str) -> Column:
     """The different interests in a comma-joined text, in code point order: trimmed, in form NFC and lower case.
 

@@ -503,6 +503,11 @@ def interest_pairs(spark, base):
     return G.interest_pairs(S.read_table(spark, base, "searches"), S.read_table(spark, base, "interests"))
 
 
+def interest_supply(spark, base):
+    """How many travellers want each interest, beside the active services that offer it and their bookings."""
+    return G.interest_supply(*(S.read_table(spark, base, name) for name in ("searches", "interests", "services", "bookings")))
+
+
 def booking_status_changes(spark, base):
     """How often bookings moved from one status to another, by declared key."""
     return G.booking_status_changes(S.read_table(spark, base, "bookings"), _patches(spark, base, "bookings"))

@@ -130,3 +130,29 @@ def interest_trends(searches: DataFrame) -> DataFrame:
     counted = named.select("week", "rows", F.explode("names").alias("interest")).groupBy("week", "interest").agg(
         F.sum("rows").alias("searches"))
     return counted.join(weeks, "week").select("week", "interest", "searches", (F.col("searches") / F.col("_all")).alias("share"))
+
+
+def interest_supply(searches: DataFrame, interests: DataFrame, services: DataFrame, bookings: DataFrame) -> DataFrame:
+    """For each interest, the rows that name it, the active services whose name offers it, and their bookings.
+
+    A service offers an interest if its name holds it as a phrase of its own: España doesn't offer spa.
+    Names and interests meet by the interest's first word, so only likely pairs are compared. Interests
+    without any word, such as a lone sign, are compared with all names.
+    """
+    texts = searches.select("intereses").unionByName(interests.select("intereses")).groupBy("intereses").agg(
+        F.count(F.lit(1)).alias("rows"))
+    named = texts.select("rows", F.explode(L.interest_names("intereses")).alias("interest"))
+    wanted = session.materialize(named.groupBy("interest").agg(F.sum("rows").alias("wanted")), "wanted-interests")
+    phrases = wanted.select("interest", F.coalesce(F.get(L.words_of("interest"), F.lit(0)), F.lit("")).alias("word"))
+    active = services.where("estado = 1 and serviceid is not null and serviceName is not null").select("serviceid", "serviceName").distinct()
+    names = session.materialize(
+        active.select("serviceName").distinct().select("serviceName", L.in_reading_form("serviceName").alias("name")), "service-names")
+    offered = names.select("serviceName", "name", F.explode(F.concat(L.words_of("name"), F.array(F.lit("")))).alias("word")).join(
+        phrases, "word").where(L.holds_phrase("name", "interest")).select("serviceName", "interest")
+    offers = active.join(offered, "serviceName").select("interest", "serviceid").distinct()
+    booked = bookings.groupBy(F.col("_idServicio").alias("serviceid")).agg(F.count(F.lit(1)).alias("booked"))
+    supply = offers.join(booked, "serviceid", "left").groupBy("interest").agg(
+        F.count(F.lit(1)).alias("services"), F.sum("booked").alias("bookings"))
+    return wanted.join(supply, "interest", "left").select(
+        "interest", "wanted", F.coalesce("services", F.lit(0)).cast("long").alias("services"),
+        F.coalesce("bookings", F.lit(0)).cast("long").alias("bookings"))
