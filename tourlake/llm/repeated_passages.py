@@ -13,12 +13,12 @@ and each task first reduces equal ones to the smallest id it has seen.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,10 +172,10 @@ def _passages(is_repeated: Callable[[np.ndarray], np.ndarray], is_common: Callab
         bucket = (words.mix(numbers[0]) % np.uint64(buckets)).astype(np.int64)
         ends = np.cumsum(numbers[4].astype(np.int64))
         order = np.argsort(bucket, kind="stable")
-        rows = []
+        rows, compress = [], zstandard.ZstdCompressor(level=5).compress
         for at in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
             text = b"".join(data[e - n : e].tobytes() for e, n in zip(ends[at].tolist(), numbers[4][at].tolist(), strict=True))
-            packed = zlib.compress(np.ascontiguousarray(numbers[:, at]).tobytes() + text, 1)
+            packed = compress(np.ascontiguousarray(numbers[:, at]).tobytes() + text)
             rows.append((int(bucket[at[0]]), len(at), packed))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "n", "packed"])
 
@@ -231,7 +231,7 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers, texts = [], []
     for batch in batches:
         for n, packed in zip(batch.column("n").to_pylist(), batch.column("packed").to_pylist(), strict=True):
-            raw = zlib.decompress(packed)
+            raw = zstandard.decompress(packed)
             numbers.append(np.frombuffer(raw, np.int64, 5 * n).reshape(5, n))
             texts.append(np.frombuffer(raw, np.uint8, offset=40 * n))
     numbers, data = np.concatenate(numbers, axis=1), np.concatenate(texts)
@@ -283,7 +283,7 @@ def _without_later_copies(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     Nothing of the former stays, so their texts need not meet any other.
     """
     texts = materialize(documents.select(
-        "doc_id", "document", "rank", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "digests")
+        "doc_id", "document", "rank", F.octet_length("text").cast("long").alias("n_bytes"), F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("digest")), "digests")
     first = texts.where(F.col("n_bytes") >= WINDOW).groupBy("digest").agg(
         F.min("rank").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     copies = materialize(texts.join(first, "digest").where("rank > first").select("doc_id", "document", "n_bytes"), "copies")
