@@ -5,7 +5,7 @@ import sequential_model as sm
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tourlake import schemas
+from tourlake import schemas, session
 from tourlake.operators import reach
 from tourlake.operators import upsert as U
 
@@ -148,3 +148,21 @@ def test_neighbouring_large_ids_stay_apart(spark):
         (big, None, "a", 1, 1), (big + 1, 5, "changed", None, 1), (None, big + 3, "also", 1, None),
         (big + 2, None, "new", None, None)}
     assert len(got) == 4
+
+
+def test_long_paths_leave_other_rows_alone(spark, monkeypatch):
+    written = []
+    materialize = session.materialize
+
+    def counted(df, name):
+        out = materialize(df, name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(session, "materialize", counted)
+    rows = [{"id": i, "_idServicio": 1 + i % 2, "_idTurista": i, "estado": "x"} for i in range(600)]
+    # Service 1 is passed on by message after message; the rows of service 2 are reached once.
+    msgs = [(1, "_idServicio", {"_idServicio": 2, "estado": "z"})]
+    msgs += [(10 + i, "_idServicio", {"_idServicio": 1, "_idTurista": i, "id": 1000 + i}) for i in range(70)]
+    assert apply(spark, rows, msgs) == expected(rows, msgs)
+    assert sum(written) < 6 * (len(rows) + len(msgs))

@@ -1,19 +1,17 @@
 """Ordered upserts whose key column changes from message to message, settled in parallel.
 
 A message reaches the rows that hold its key value at its turn, and sets what it sends. What a row
-goes through next depends only on the values of its key columns, so rows are followed as *states*:
-the key values that a row holds after message ``at``, until the next message that changes one. All
-rows in one state share their future, whatever their number.
-
-1. Every sent key value is linked to the next message keyed on it that sends other key columns too.
-2. From the stored rows and from the messages, states are followed to their successors until no new
-   ones appear. Most messages send all key columns, which leads every row that they reach to one
-   state, so paths meet soon however long they are.
-3. A message inserts a row if no state holds its key value at its turn. After a message that sends
-   all key columns its state is held for certain, whether it found a row or inserted one. The others
-   are decided in rounds, those first that no undecided one could prevent.
-4. Paths are shortened to a quarter in each step, until every state knows its last key values and the
-   last value sent for each other column.
+goes through next depends only on the values of its key columns. A message that sends all key columns
+therefore leads every row that it reaches to one future, whatever their number: it is a *meeting point*.
+
+1. Every sent key value is linked to the next messages that are keyed on it.
+2. Stored rows and meeting points are followed up to the next meeting point, or to their end. Only those
+   that a message with some of the key columns reaches need a join on the way.
+3. A message inserts a row if nothing holds its key value at its turn. After a meeting point its key
+   values are held for certain, whether it found a row or inserted one. The other messages are decided in
+   rounds, those first that no undecided one could prevent.
+4. Paths between meeting points are shortened to a quarter in each step, until each one knows the last
+   values of its rows. Rows then take over those of the first meeting point that they come to.
 
 Each step is a join, an aggregation or a running maximum that is split by ``seq`` too, so no task
 holds all messages of a batch or of one key.
@@ -33,8 +31,8 @@ from tourlake import schemas, session
 ROWS_PER_BUCKET = 1_000_000
 
 _START, _END = -(2**63), 2**63 - 1  # before and after all messages
-_STATE = ["target", "at", "keys"]
-_HOPS = 4  # states that are followed in one job
+_HOPS = 4  # messages that a path passes in one job, once few paths are left
+_PATH = "array<struct<slot: int, key: long, at: long, until: long, asks: boolean>>"
 
 
 def layout(table: str) -> tuple[list[str], list[str]]:
@@ -43,11 +41,15 @@ def layout(table: str) -> tuple[list[str], list[str]]:
     return keys, [c for c in schemas.column_names(table) if c not in keys]
 
 
-def as_arrays(table: str) -> list[Column]:
-    """The columns of a table as ``keys`` and ``data``, a form that all tables share."""
+def as_arrays(table: str, time: Column) -> list[Column]:
+    """The columns of a table as ``keys`` and ``data``, a form that all tables share.
+
+    Each value of ``data`` comes with the ``time`` when it was set.
+    """
     keys, others = layout(table)
+    data = [F.when(F.col(c).isNotNull(), F.struct(time.alias("time"), F.col(c).cast("string").alias("value"))) for c in others]
     return [F.array(*[F.col(c).cast("long") for c in keys]).alias("keys"),
-            F.array(*[F.col(c).cast("string") for c in others]).cast("array<string>").alias("data")]
+            F.array(*data).cast("array<struct<time: long, value: string>>").alias("data")]
 
 
 def from_arrays(rows: DataFrame, table: str) -> DataFrame:
@@ -56,8 +58,8 @@ def from_arrays(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(*[places[f.name].cast(f.dataType).alias(f.name) for f in schemas.TABLES[table].fields])
 
 
-def running_max(events: DataFrame, value: Column, name: str, buckets: int, descending: bool = False) -> DataFrame:
-    """Add the greatest ``value`` of the events before each one, of the same ``target``, ``slot`` and ``key``.
+def running_max(events: DataFrame, values: dict[str, Column], buckets: int, descending: bool = False) -> DataFrame:
+    """Add the greatest of each of the ``values`` among the events before each one, of the same ``target``, ``slot`` and ``key``.
 
     Events follow each other by ``time``, then ``kind``. Each key's events are cut into buckets by time;
     the maxima of whole buckets then pass from one to the next.
@@ -66,7 +68,7 @@ def running_max(events: DataFrame, value: Column, name: str, buckets: int, desce
     order = [F.desc("time"), F.desc("kind")] if descending else ["time", "kind"]
     if buckets == 1:
         window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return events.withColumn(name, F.max(value).over(window))
+        return events.select("*", *[F.max(value).over(window).alias(name) for name, value in values.items()])
     span = events.where(F.col("time").between(_START + 1, _END - 1)).agg(F.min("time"), F.max("time")).first()
     width = max(1, ((span[1] or 0) - (span[0] or 0)) // buckets + 1)
     low = span[0] or 0
@@ -76,147 +78,186 @@ def running_max(events: DataFrame, value: Column, name: str, buckets: int, desce
     window = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*group).orderBy(F.desc("_bucket") if descending else "_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    whole = events.groupBy(*group, "_bucket").agg(F.max(value).alias("_whole")).select(
-        *group, "_bucket", F.max("_whole").over(before).alias("_before"))
-    return events.withColumn("_within", F.max(value).over(window)).join(whole, [*group, "_bucket"]).withColumn(
-        name, F.greatest("_within", "_before")).drop("_bucket", "_within", "_before")
+    whole = events.groupBy(*group, "_bucket").agg(*[F.max(value).alias(f"_whole_{name}") for name, value in values.items()]).select(
+        *group, "_bucket", *[F.max(f"_whole_{name}").over(before).alias(f"_before_{name}") for name in values])
+    within = events.select("*", *[F.max(value).over(window).alias(f"_within_{name}") for name, value in values.items()])
+    return within.join(whole, [*group, "_bucket"]).select(
+        *[c for c in events.columns if c != "_bucket"],
+        *[F.greatest(f"_within_{name}", f"_before_{name}").alias(name) for name in values])
 
 
-def _exploded(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row for each key value, with its ``slot`` among the key columns."""
-    return rows.select(*columns, F.posexplode("keys").alias("slot", "key")).where("key is not null")
+def _later(new: str, old: str) -> Column:
+    """The values of ``old``, replaced by those of ``new`` that were sent."""
+    return F.expr(f"zip_with({new}, {old}, (new, old) -> coalesce(new, old))")
 
 
 class Settlement:
-    """The keyed messages of a batch (``target``, ``seq``, ``slot``, ``keys``, ``data``) and what they lead to."""
+    """The keyed messages of a batch (``target``, ``seq``, ``slot``, ``keys``, ``data``) and what they lead to.
+
+    ``next`` has for each key value the next message that sends other key columns too (``seq``, and whether
+    it sends ``all``), and the next one that does not (``calm``).
+    """
 
     def __init__(self, messages: DataFrame, count: int):
         self.buckets = max(1, math.ceil(count / ROWS_PER_BUCKET))
-        messages = messages.withColumn("moves", F.size(F.filter("keys", F.isnotnull)) > 1)
-        held = _exploded(messages, "target", F.col("seq").alias("time"), F.lit(0).alias("kind"), "moves",
-                         F.col("slot").alias("own"))
-        moves = F.when(F.col("moves") & (F.col("own") == F.col("slot")), -F.col("time"))
-        linked = running_max(held, moves, "then", self.buckets, descending=True)
-        following = linked.groupBy("target", F.col("time").alias("seq")).agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", -F.col("then")))).alias("following"))
+        messages = messages.withColumn("moves", F.size(F.filter("keys", F.isnotnull)) > 1).withColumn(
+            "all", F.forall("keys", F.isnotnull))
+        held = messages.select(
+            "target", F.col("seq").alias("time"), F.lit(0).alias("kind"), "moves", "all", F.col("slot").alias("own"),
+            F.posexplode("keys").alias("slot", "key")).where("key is not null")
+        keyed = F.col("own") == F.col("slot")
+        linked = running_max(held, {
+            "move": F.when(keyed & F.col("moves"), F.struct((-F.col("time")).alias("time"), "all")),
+            "calm": F.when(keyed & ~F.col("moves"), -F.col("time")),
+        }, self.buckets, descending=True).where("move is not null or calm is not null")
+        following = linked.groupBy("target", F.col("time").alias("seq")).agg(F.map_from_entries(F.collect_list(F.struct(
+            "slot", F.struct((-F.col("move.time")).alias("seq"), F.col("move.all").alias("all"), (-F.col("calm")).alias("calm"))))).alias("following"))
         self.messages = session.materialize(
-            messages.join(following, ["target", "seq"]).withColumn(
+            messages.join(following, ["target", "seq"], "left").withColumn(
                 "next", F.expr("transform(keys, (k, i) -> following[i])")).drop("following"), "linked-messages")
-        self.all_keys = F.forall("keys", F.isnotnull)
-        key = F.expr("keys[slot]")
-        #: For each key value that a message is keyed on, the first message that moves rows away from it.
+        #: For each key value that a message is keyed on, the first messages that are.
+        first = F.min(F.when(F.col("moves"), F.struct("seq", "all")))
         self.wanted = session.materialize(
-            self.messages.groupBy("target", "slot", key.alias("key")).agg(
-                F.min(F.when(F.col("moves"), F.col("seq"))).alias("first")), "wanted-keys")
+            self.messages.groupBy("target", "slot", F.expr("keys[slot]").alias("key")).agg(
+                first.alias("move"), F.min(F.when(~F.col("moves"), F.col("seq"))).alias("calm")).select(
+                "target", "slot", "key", F.struct("move.seq", "move.all", "calm").alias("first")), "wanted-keys")
 
     def touched(self, table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-        """Rows of a table that no message can reach, as they are, and the others in array form with ``next``."""
+        """Rows of a table that no message can reach, as they are, and the others as the start of paths."""
         keys, _ = layout(name)
         flagged = table
         for i, column in enumerate(keys):
             wanted = self.wanted.where((F.col("target") == name) & (F.col("slot") == i)).select(
                 F.col("key").alias(f"_key{i}"), F.col("first").alias(f"_first{i}"))
             flagged = flagged.join(wanted, F.col(column) == F.col(f"_key{i}"), "left")
+        following = F.array(*[F.col(f"_first{i}") for i in range(len(keys))])
         reached = reduce(Column.__or__, [F.col(f"_key{i}").isNotNull() for i in range(len(keys))])
-        rest = flagged.where(~reached).select(*table.columns)
-        rows = flagged.where(reached).select(
-            F.lit(name).alias("target"), *as_arrays(name), F.array(*[F.col(f"_first{i}") for i in range(len(keys))]).alias("next"))
-        return rest, rows
+        flagged = session.materialize(flagged.select(
+            *table.columns, F.when(reached, following).alias("_next"),
+            F.when(reached, F.monotonically_increasing_id()).alias("_row")), "flagged-rows")
+        rows = flagged.where("_next is not null").select(
+            F.lit(name).alias("target"), F.lit(_START).alias("at"), F.col("_row").alias("row"),
+            *as_arrays(name, F.lit(_START)), F.col("_next").alias("next"))
+        return flagged.where("_next is null").select(*table.columns), rows
 
     def births(self, messages: DataFrame) -> DataFrame:
-        """The states of rows that messages insert."""
-        return messages.select("target", F.col("seq").alias("at"), "keys", "next", "data")
+        """The start of the paths of rows that messages insert."""
+        return messages.select("target", F.col("seq").alias("at"), F.col("seq").alias("row"), "keys", "data", "next")
 
-    def follow(self, states: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The states and all that come after them, without known ones.
+    def follow(self, starts: DataFrame) -> DataFrame:
+        """Follow paths to the next meeting point ``link`` (null: to their end).
 
-        ``until`` is the message that ends a state (null: none), ``then`` the key values after it.
+        ``path`` lists the wanted key values that were held on the way, each ``until`` the message that
+        reached the row next (null: none), and whether it ``asks`` for messages that changed no key.
         """
-        message = self.messages.select(
-            "target", F.col("seq").alias("until"), F.col("keys").alias("_keys"), F.col("next").alias("_next"),
-            F.col("data").alias("_data"), self.all_keys.alias("_all"))
-        state = F.struct("at", "keys", "data", "until", F.expr("zip_with(_keys, keys, (new, old) -> coalesce(new, old))").alias("then"))
-        # What follows a message that sends all key columns is among the states that messages begin.
-        goes_on = F.col("until").isNotNull() & ~F.col("_all")
-        parts = []
+        message = self.messages.where("moves and not all").select(
+            "target", F.col("seq").alias("_at"), F.col("keys").alias("_keys"), F.col("data").alias("_data"), F.col("next").alias("_next"))
+
+        def with_path(paths: DataFrame, before: str) -> DataFrame:
+            return paths.withColumn("until", F.expr(
+                "array_min(transform(filter(next, n -> n.seq is not null), n -> struct(n.seq, n.all)))")).withColumn("path", F.expr(
+                    f"concat({before}, cast(filter(transform(next, (n, i) -> if(n is null or keys[i] is null, null, struct(i, keys[i], at, until.seq, "
+                    f"coalesce(n.calm < coalesce(until.seq, {_END}), false)))), p -> p is not null) as {_PATH}))"))
+
+        paths, parts, hops = with_path(starts.withColumn("first", F.col("at")), f"cast(array() as {_PATH})"), [], 1
         while True:
-            states = states.withColumn("path", F.array().cast("array<struct<at: long, keys: array<long>, data: array<string>, until: long, then: array<long>>>"))
-            for _ in range(_HOPS):
-                ended = states.withColumn("until", F.array_min("next")).join(message, ["target", "until"], "left")
-                ended = ended.withColumn("path", F.when(F.col("at").isNull(), F.col("path")).otherwise(F.concat("path", F.array(state))))
-                states = ended.select(
-                    "target", "path", F.when(goes_on, F.col("until")).alias("at"), F.when(goes_on, F.col("_data")).alias("data"),
-                    F.when(goes_on, F.element_at("path", -1)["then"]).alias("keys"),
-                    F.when(goes_on, F.expr("transform(_keys, (k, i) -> if(k is null, next[i], _next[i]))")).alias("next"))
-            states = session.materialize(states, "states")
-            parts.append(states.select("target", F.explode("path").alias("_s")).select("target", "_s.*"))
-            states = states.where("at is not null").drop("path")
-            if states.isEmpty():
+            parts.append(paths.where("until is null or until.all"))
+            paths = paths.where("not until.all")
+            if paths.isEmpty():
                 break
-            states = states.dropDuplicates(_STATE)
-        found = reduce(DataFrame.unionByName, parts)
-        found = found.dropDuplicates(_STATE)
-        if known is not None:
-            found = found.join(known.select(*_STATE), _STATE, "left_anti")
-        return session.materialize(found, "followed-states")
-
-    def unreached(self, messages: DataFrame, states: DataFrame) -> DataFrame:
-        """Messages whose key value no state holds at their turn."""
-        spans = _exploded(states, "target", "at", "until").groupBy("target", "slot", "key", F.col("at").alias("time")).agg(
-            F.max(F.coalesce("until", F.lit(_END))).alias("until"))
+            for _ in range(hops):
+                passed = paths.withColumn("_at", F.expr("if(until.all, null, until.seq)")).join(message, ["target", "_at"], "left")
+                on = F.col("_keys").isNotNull()
+                paths = with_path(passed.select(
+                    "target", "first", "row", F.when(on, F.col("_at")).otherwise(F.col("at")).alias("at"),
+                    F.when(on, _later("_keys", "keys")).otherwise(F.col("keys")).alias("keys"),
+                    F.when(on, _later("_data", "data")).otherwise(F.col("data")).alias("data"),
+                    F.when(on, F.expr("transform(_keys, (k, i) -> if(k is null, next[i], _next[i]))")).otherwise(F.col("next")).alias("next"),
+                    F.col("path").alias("_path"), on.alias("_on")), "_path").withColumn(
+                        "path", F.when(F.col("_on"), F.col("path")).otherwise(F.col("_path"))).drop("_path", "_on")
+            paths, hops = session.materialize(paths, "paths"), _HOPS
+        return reduce(DataFrame.unionByName, [p.select(
+            "target", "first", "row", F.col("until.seq").alias("link"), "keys", "data", "path") for p in parts])
+
+    def spans(self, paths: DataFrame) -> DataFrame:
+        """From when until when key values are held."""
+        return paths.select("target", F.explode("path").alias("p")).groupBy("target", "p.slot", "p.key", F.col("p.at").alias("time")).agg(
+            F.max(F.coalesce("p.until", F.lit(_END))).alias("until"))
+
+    def unreached(self, messages: DataFrame, spans: DataFrame) -> DataFrame:
+        """``target`` and ``seq`` of the messages whose key value nothing holds at their turn."""
         turns = messages.select("target", "slot", F.expr("keys[slot]").alias("key"), F.col("seq").alias("time"))
         events = spans.withColumn("kind", F.lit(1)).unionByName(turns.withColumn("kind", F.lit(0)), allowMissingColumns=True)
-        seen = running_max(events, F.col("until"), "held", self.buckets).where(
+        return running_max(events, {"held": F.col("until")}, self.buckets).where(
             "kind = 0 and (held is null or held < time)").select("target", F.col("time").alias("seq"))
-        return messages.join(seen, ["target", "seq"], "left_semi")
 
-    def settle(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """All states that rows go through, and the messages that insert a row."""
-        certain = self.follow(stored.unionByName(self.births(self.messages.where(self.all_keys))))
-        undecided = session.materialize(self.unreached(self.messages.where(~self.all_keys), certain), "undecided")
-        inserting = []
+    def settle(self, stored: DataFrame) -> DataFrame:
+        """The last ``keys`` and ``data`` of all rows that messages reach or insert."""
+        some, whole = self.messages.where("not all"), self.messages.where("all")
+        stored, points = self.follow(stored), self.follow(self.births(whole))
+        certain = session.materialize(self.spans(stored.unionByName(points)), "held-keys")
+        undecided = session.materialize(some.join(self.unreached(some, certain), ["target", "seq"], "left_semi"), "undecided")
+        rows = [stored]
         while not undecided.isEmpty():
-            possible = self.follow(self.births(undecided), certain)
-            free = session.materialize(self.unreached(undecided, possible), "inserting")
-            inserting.append(free)
-            new = self.follow(self.births(free), certain)
+            possible = self.follow(self.births(undecided))
+            free = session.materialize(self.unreached(undecided, self.spans(possible)), "inserting")
+            # What a message leads to if it inserts a row is known from following all undecided ones.
+            inserted = possible.join(free.withColumnRenamed("seq", "first"), ["target", "first"], "left_semi")
+            rows.append(inserted)
+            new = session.materialize(self.spans(inserted), "held-keys")
             certain = certain.unionByName(new)
-            undecided = session.materialize(
-                self.unreached(undecided.join(free, ["target", "seq"], "left_anti"), new), "undecided")
-        inserting.append(self.unreached(self.messages.where(self.all_keys), certain))
-        return certain, reduce(DataFrame.unionByName, inserting)
-
-    def last_values(self, states: DataFrame) -> DataFrame:
-        """Each state with the ``keys`` and ``data`` that its rows end with, as ``last_keys`` and ``last_data``."""
-        quiet = self.messages.where("not moves and exists(data, d -> d is not null)").select(
+            left = undecided.join(free, ["target", "seq"], "left_anti")
+            undecided = session.materialize(left.join(self.unreached(left, new), ["target", "seq"], "left_semi"), "undecided")
+        last = self.last_values(self.with_calm(points))
+        inserting = self.unreached(whole, certain).join(last, ["target", "seq"]).select("target", "keys", F.expr("data.value").alias("data"))
+        paths = session.materialize(self.with_calm(reduce(DataFrame.unionByName, rows)).select(
+            "target", "link", F.when(F.col("link").isNull(), F.col("keys")).alias("keys"), F.expr("data.value").alias("data")), "followed-rows")
+        ends = last.select("target", F.col("seq").alias("link"), F.col("keys").alias("_keys"), F.expr("data.value").alias("_data"))
+        met = paths.where("link is not null").drop("keys").join(ends, ["target", "link"]).select(
+            "target", F.col("_keys").alias("keys"), _later("_data", "data").alias("data"))
+        return paths.where("link is null").drop("link").unionByName(met).unionByName(inserting)
+
+    def with_calm(self, paths: DataFrame) -> DataFrame:
+        """Add to the data of paths what messages sent that changed no key."""
+        calm = self.messages.where("not moves and exists(data, d -> d is not null)").select(
             "target", "slot", F.expr("keys[slot]").alias("key"), F.col("seq").alias("time"), "data")
-        states = session.materialize(states.select(F.monotonically_increasing_id().alias("id"), "*"), "all-states")
-        # Messages that send no other key column leave states as they are, but change their rows' data.
-        asked = _exploded(states, "target", "id", "at", F.coalesce("until", F.lit(_END)).alias("time")).join(
-            quiet.select("target", "slot", "key").distinct(), ["target", "slot", "key"], "left_semi")
-        events = quiet.withColumn("kind", F.lit(0)).unionByName(
+        asks = F.exists("path", lambda p: p["asks"])
+        asked = paths.where(asks).select("target", "first", "row", F.explode("path").alias("p")).where("p.asks").select(
+            "target", "first", "row", "p.slot", "p.key", "p.at", F.coalesce("p.until", F.lit(_END)).alias("time"))
+        events = calm.withColumn("kind", F.lit(0)).unionByName(
             asked.select("target", "slot", "key", "time").distinct().withColumn("kind", F.lit(1)), allowMissingColumns=True)
         width = max(len(layout(t)[1]) for t in schemas.TABLES)
-        for i in range(width):
-            sent = F.get("data", F.lit(i))
-            events = running_max(events, F.when(sent.isNotNull(), F.struct("time", sent.alias("value"))), f"_last{i}", self.buckets)
-        answers = events.where("kind = 1").drop("kind", "data")
-        changed = asked.join(answers, ["target", "slot", "key", "time"]).groupBy("id").agg(F.array(*[
-            F.max(F.when(F.col(f"_last{i}.time") > F.col("at"), F.col(f"_last{i}")))["value"] for i in range(width)]).alias("_sent"))
-        links = states.select("target", F.col("at").alias("until"), F.col("keys").alias("then"), F.col("id").alias("next"))
-        paths = states.join(changed, "id", "left").join(links, ["target", "until", "then"], "left").select(
-            "id", "next", "keys", F.expr("transform(data, (d, i) -> coalesce(_sent[i], d))").alias("data"))
-        paths = session.materialize(paths, "paths")
-        while not paths.where("next is not null").isEmpty():
-            ahead = paths.select(F.col("id").alias("next"), F.col("next").alias("_next"), F.col("keys").alias("_keys"),
-                                 F.col("data").alias("_data"))
+        answers = running_max(events, {f"_last{i}": F.get("data", F.lit(i)) for i in range(width)}, self.buckets).where(
+            "kind = 1").drop("kind", "data")
+        sent = asked.join(answers, ["target", "slot", "key", "time"]).groupBy("target", "first", "row").agg(F.array(*[
+            F.max(F.when(F.col(f"_last{i}.time") > F.col("at"), F.col(f"_last{i}"))) for i in range(width)]).alias("_sent"))
+        changed = paths.where(asks).join(sent, ["target", "first", "row"], "left").withColumn("data", F.expr(
+            "transform(data, (d, i) -> if(d is null or _sent[i].time > d.time, coalesce(_sent[i], d), d))")).drop("_sent")
+        return paths.where(~asks).unionByName(changed).drop("path")
+
+    def last_values(self, points: DataFrame) -> DataFrame:
+        """Each meeting point ``seq`` with the ``keys`` and ``data`` that its rows end with."""
+        points = session.materialize(points.select("target", F.col("first").alias("seq"), "link", "keys", "data"), "meeting-points")
+
+        def ahead(ends: DataFrame) -> DataFrame:
+            return ends.select("target", F.col("seq").alias("link"), F.col("link").alias("_link"), F.col("keys").alias("_keys"), F.col("data").alias("_data"))
+
+        # Only points that others lead to lie within paths.
+        linked = points.where("link is not null").select("target", F.col("link").alias("seq")).distinct()
+        within = session.materialize(points.join(linked, ["target", "seq"], "left_semi"), "paths")
+        done = within.where("link is null")
+        going = within.where("link is not null")
+        while not going.isEmpty():
+            further = ahead(done.unionByName(going))
             for _ in range(3):  # a path's length shrinks to a quarter
-                paths = paths.join(ahead, "next", "left").select(
-                    "id", F.col("_next").alias("next"), F.coalesce("_keys", "keys").alias("keys"),
-                    F.expr("transform(data, (d, i) -> coalesce(_data[i], d))").alias("data"))
-            paths = session.materialize(paths, "paths")
-        return states.select("id", *_STATE).join(
-            paths.select("id", F.col("keys").alias("last_keys"), F.col("data").alias("last_data")), "id").drop("id")
+                going = going.join(further, ["target", "link"], "left").select(
+                    "target", "seq", F.col("_link").alias("link"), F.coalesce("_keys", "keys").alias("keys"),
+                    F.when(F.col("_data").isNull(), F.col("data")).otherwise(_later("_data", "data")).alias("data"))
+            going = session.materialize(going, "paths")
+            done, going = done.unionByName(going.where("link is null")), going.where("link is not null")
+        led = points.where("link is not null").join(ahead(done), ["target", "link"]).select(
+            "target", "seq", F.col("_keys").alias("keys"), _later("_data", "data").alias("data"))
+        return session.materialize(points.where("link is null").drop("link").unionByName(led), "last-values")
 
 
 def apply_changing_keys(tables: dict[str, DataFrame], patches: dict[str, DataFrame], count: int) -> dict[str, DataFrame]:
@@ -225,21 +266,12 @@ def apply_changing_keys(tables: dict[str, DataFrame], patches: dict[str, DataFra
         part.where(F.col("key_column").isNotNull()).select(
             F.lit(name).alias("target"), "seq",
             (F.array_position(F.array(*[F.lit(c) for c in layout(name)[0]]), F.col("key_column")) - 1).cast("int").alias("slot"),
-            *as_arrays(name))
+            *as_arrays(name, F.col("seq")))
         for name, part in patches.items()])
     work = Settlement(messages, count)
     rest, reached = {}, []
     for name, table in tables.items():
         rest[name], rows = work.touched(table, name)
         reached.append(rows)
-    rows = session.materialize(reduce(DataFrame.unionByName, reached), "reached-rows")
-    nothing = F.expr("transform(data, d -> cast(null as string))").alias("data")
-    stored = rows.select("target", F.lit(_START).alias("at"), "keys", "next", nothing).dropDuplicates(_STATE)
-    states, inserting = work.settle(stored)
-    last = work.last_values(states)
-    updated = rows.join(last.where(F.col("at") == _START), ["target", "keys"]).select(
-        "target", F.col("last_keys").alias("keys"), F.expr("zip_with(last_data, data, (new, old) -> coalesce(new, old))").alias("data"))
-    inserted = inserting.select("target", F.col("seq").alias("at"), "keys").join(last, _STATE).select(
-        "target", F.col("last_keys").alias("keys"), F.col("last_data").alias("data"))
-    final = session.materialize(updated.unionByName(inserted), "settled-rows")
+    final = session.materialize(work.settle(reduce(DataFrame.unionByName, reached)), "settled-rows")
     return {name: rest[name].unionByName(from_arrays(final.where(F.col("target") == name), name)) for name in tables}
