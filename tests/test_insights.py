@@ -13,7 +13,7 @@ import sequential_model as sm
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from tourlake import jobs, schemas
+from tourlake import jobs, schemas, session
 from tourlake.functions import labels
 from tourlake.plans import insights, reports
 from tourlake.plans import ingest as I
@@ -49,6 +49,24 @@ def test_co_booked_services(spark, folder, monkeypatch, block):
     assert {tuple(r) for r in jobs.co_booked_services(spark, folder).collect()} == want
 
 
+def test_co_booked_services_store_no_pairs(spark, monkeypatch):
+    written = []
+    materialize = session.materialize
+
+    def counted(df, name):
+        out = materialize(df, name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(session, "materialize", counted)
+    monkeypatch.setattr(insights, "TOURISTS_PER_PART", 2)
+    bookings = spark.createDataFrame([(t, s) for t in range(3) for s in range(60)], "_idTurista long, _idServicio long")
+    services = spark.createDataFrame([(s, 1) for s in range(60)], "serviceid long, estado int")
+    got = {tuple(r) for r in insights.co_booked_services(bookings, services, 2).collect()}
+    assert got == {(s, rank, o, 3, 1.0) for s in range(60) for rank, o in enumerate([o for o in range(3) if o != s][:2], 1)}
+    assert sum(written) <= 3 * bookings.count()
+
+
 def plain_key(text):
     text = "".join(c for c in unicodedata.normalize("NFD", text) if not unicodedata.category(c).startswith("M")).casefold()
     return re.sub(f"[{labels.WHITE_SPACE}]+", " ", text).strip()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,10 @@ from tourlake.functions import labels as L
 
 #: Services of one tourist that meet in one task at most, on average; busier tourists are split.
 SERVICES_PER_BLOCK = 200
+#: Tourists of one service whose other services meet in one task, on average.
+TOURISTS_PER_PART = 10_000
+#: Pairs of services of one tourist that a task counts, on average.
+PAIRS_PER_TASK = 1_000_000
 
 
 def co_booked_services(bookings: DataFrame, services: DataFrame, k: int = 10) -> DataFrame:
@@ -21,30 +26,39 @@ def co_booked_services(bookings: DataFrame, services: DataFrame, k: int = 10) ->
     ``similarity`` is the number of tourists who booked both services divided by that of tourists who
     booked one of them at least; ties go to the smaller service number.
 
-    A tourist's services are dealt to blocks, and each pair of blocks is a join key of its own, so
-    neither a busy tourist nor a popular service meets in one task.
+    Each service travels with lists of the other services of its tourists, which takes far less room than
+    pairs do. A tourist's services are dealt to blocks, and each pair of blocks is a join key of its own; the
+    others of a popular service are dealt to parts. So neither a busy tourist nor a popular service meets in one task.
     """
     booked = session.materialize(
         bookings.select(F.col("_idTurista").alias("tourist"), F.col("_idServicio").alias("service")).dropna().distinct(),
         "booked-services")
-    tourists = booked.groupBy("service").agg(F.count(F.lit(1)).alias("tourists"))
-    blocks = booked.groupBy("tourist").agg(F.ceil(F.count(F.lit(1)) / SERVICES_PER_BLOCK).cast("int").alias("blocks"))
-    dealt = booked.join(blocks.where("blocks > 1"), "tourist", "left").select(
-        "tourist", "service", F.coalesce("blocks", F.lit(1)).alias("blocks")).withColumn(
-        "own", F.pmod(F.xxhash64("service"), "blocks").cast("int"))
+    active = services.where("estado = 1").select(F.col("serviceid").alias("service")).distinct().withColumn("active", F.lit(True))
+    sizes = session.materialize(
+        booked.groupBy("service").agg(F.count(F.lit(1)).alias("tourists")).join(active, "service", "left"), "service-sizes")
+    blocks = booked.groupBy("tourist").agg(
+        F.count(F.lit(1)).alias("together"), F.ceil(F.count(F.lit(1)) / SERVICES_PER_BLOCK).cast("int").alias("blocks"))
+    dealt = session.materialize(booked.join(sizes, "service").join(blocks, "tourist").withColumn(
+        "own", F.pmod(F.xxhash64("service"), "blocks").cast("int")), "dealt-services")
     each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = dealt.select("tourist", "service", F.col("own").alias("row"), each.alias("column"))
-    right = dealt.select("tourist", F.col("service").alias("other"), each.alias("row"), F.col("own").alias("column"))
-    shared = left.join(right, ["tourist", "row", "column"]).where("service < other").groupBy("service", "other").agg(
-        F.count(F.lit(1)).alias("shared"))
-    shared = session.materialize(shared, "shared-tourists")
-    both = shared.unionByName(shared.select(F.col("other").alias("service"), F.col("service").alias("other"), "shared"))
-    active = services.where("estado = 1").select(F.col("serviceid").alias("other")).distinct()
-    scored = both.join(active, "other", "left_semi").join(tourists, "service").join(
-        tourists.select(F.col("service").alias("other"), F.col("tourists").alias("others")), "other")
-    scored = scored.withColumn("similarity", F.col("shared") / (F.col("tourists") + F.col("others") - F.col("shared")))
-    best = Window.partitionBy("service").orderBy(F.desc("similarity"), "other")
-    return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+    left = dealt.select("tourist", "service", "tourists", F.col("own").alias("row"), each.alias("column"))
+    lists = dealt.where("active").groupBy("tourist", "blocks", F.col("own").alias("column")).agg(
+        F.sort_array(F.collect_list(F.struct("service", "tourists"))).alias("others"))
+    right = lists.select("tourist", "column", F.col("others.service").alias("others"), F.col("others.tourists").alias("sizes"), each.alias("row"))
+    met = left.join(right, ["tourist", "row", "column"]).withColumn(
+        "parts", F.ceil(F.col("tourists") / TOURISTS_PER_PART)).withColumn(
+        "part", F.explode(F.expr("if(parts = 1, array(0L), array_distinct(transform(others, o -> pmod(xxhash64(o), parts))))")))
+    met = met.select("service", "tourists", "parts", "part", "others", "sizes").repartition(
+        max(1, math.ceil((dealt.agg(F.sum("together")).first()[0] or 0) / PAIRS_PER_TASK)), "service", "part")
+    pairs = met.select("service", "tourists", "parts", "part", F.explode(F.arrays_zip("others", "sizes")).alias("o")).select(
+        "service", "part", "parts", "tourists", F.col("o.others").alias("other"), F.col("o.sizes").alias("others")).where(
+        "service <> other and (parts = 1 or pmod(xxhash64(other), parts) = part)")
+    shared = pairs.groupBy("service", "part", "other").agg(
+        F.count(F.lit(1)).alias("shared"), F.max("tourists").alias("tourists"), F.max("others").alias("others"))
+    scored = shared.withColumn("similarity", F.col("shared") / (F.col("tourists") + F.col("others") - F.col("shared")))
+    best = [F.desc("similarity"), F.asc("other")]
+    first = scored.withColumn("rank", F.row_number().over(Window.partitionBy("service", "part").orderBy(*best))).where(F.col("rank") <= k)
+    return first.withColumn("rank", F.row_number().over(Window.partitionBy("service").orderBy(*best))).where(F.col("rank") <= k).select(
         F.col("service").alias("serviceid"), "rank", F.col("other").alias("suggested"), "shared", "similarity")
 
 
