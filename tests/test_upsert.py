@@ -166,3 +166,18 @@ def test_long_paths_leave_other_rows_alone(spark, monkeypatch):
     msgs += [(10 + i, "_idServicio", {"_idServicio": 1, "_idTurista": i, "id": 1000 + i}) for i in range(70)]
     assert apply(spark, rows, msgs) == expected(rows, msgs)
     assert sum(written) < 6 * (len(rows) + len(msgs))
+
+
+def test_match_existing_looks_up_distinct_values(spark):
+    rows = [{"id": i, "_idServicio": 1} for i in range(50)]
+    keyed = patches(spark, [(1, "_idServicio", {"_idServicio": 1}), (2, "id", {"id": 7}), (3, "id", {"id": 99})])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many messages
+    try:
+        found = U.match_existing(table(spark, rows), keyed, COLS)
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert {tuple(r) for r in found.collect()} == {(1, "_idServicio", 1, True), (2, "id", 7, True), (3, "id", 99, False)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [i for i, line in enumerate(plan) if "Join LeftSemi" in line]
+    assert joins and all("Aggregate" in plan[i + 1] for i in joins)

@@ -59,12 +59,13 @@ def partial_update(table: DataFrame, folded: DataFrame, key: str, columns: list[
 def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Folded patches whose key value is held by no table row, as new rows.
 
-    The keys the table already holds are found by a semi-join of the table's
-    key column against the (broadcast, when small) batch keys, so only batch
-    sized data is shuffled; the anti-join then runs between two small sides.
+    The keys the table already holds are found by a semi-join of its distinct
+    keys, so a key on many rows is one row there. Spark applies a small batch's
+    keys before it looks for distinct ones, so only batch sized data is
+    shuffled; the anti-join then runs between two small sides.
     """
     keys = folded.select(F.col(key).alias("_k"))
-    existing = table.select(F.col(key).alias("_e")).join(keys, F.col("_e") == F.col("_k"), "left_semi").distinct()
+    existing = table.select(F.col(key).alias("_e")).distinct().join(keys, F.col("_e") == F.col("_k"), "left_semi")
     return folded.join(existing, folded[key] == existing["_e"], "left_anti").select(*columns)
 
 
@@ -77,8 +78,8 @@ def ordered_upsert(table: DataFrame, patches: DataFrame, key: str, columns: list
 def match_existing(table: DataFrame, keyed: DataFrame, columns: list[str]) -> DataFrame:
     """For each keyed message, whether a table row holds its key value in its key column.
 
-    Per key column, the table's column is semi-joined with the messages' values,
-    so only values that messages ask for are looked at further.
+    Per key column, the table's distinct values are semi-joined with the messages' values,
+    so a value on many rows is one row for the task that looks it up.
     """
     out = None
     for k in [c for c in columns if c.lower() in schemas.KEY_CANDIDATES]:
@@ -86,8 +87,8 @@ def match_existing(table: DataFrame, keyed: DataFrame, columns: list[str]) -> Da
         wanted = part.select(F.col("key_value").alias("_w")).distinct()
         held = (
             table.select(F.col(k).alias("_v"))
-            .join(wanted, F.col("_v") == F.col("_w"), "left_semi")
             .distinct()
+            .join(wanted, F.col("_v") == F.col("_w"), "left_semi")
             .withColumn("_m", F.lit(True))
         )
         part = part.join(held, part["key_value"] == held["_v"], "left").select(
