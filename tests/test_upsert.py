@@ -162,7 +162,7 @@ def test_long_paths_leave_other_rows_alone(spark, monkeypatch):
     monkeypatch.setattr(session, "materialize", counted)
     rows = [{"id": i, "_idServicio": 1 + i % 2, "_idTurista": i, "estado": "x"} for i in range(600)]
     # Service 1 is passed on by message after message; the rows of service 2 are reached once.
-    msgs = [(1, "_idServicio", {"_idServicio": 2, "estado": "z"})]
+    msgs = [(1, "_idServicio", {"_idServicio": 2, "estado": "z"}), (2, "id", {"id": 3, "estado": "w"})]
     msgs += [(10 + i, "_idServicio", {"_idServicio": 1, "_idTurista": i, "id": 1000 + i}) for i in range(70)]
     assert apply(spark, rows, msgs) == expected(rows, msgs)
     assert sum(written) < 6 * (len(rows) + len(msgs))
