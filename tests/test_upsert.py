@@ -181,3 +181,31 @@ def test_match_existing_looks_up_distinct_values(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     joins = [i for i, line in enumerate(plan) if "Join LeftSemi" in line]
     assert joins and all("Aggregate" in plan[i + 1] for i in joins)
+
+
+def test_many_keys_and_paths_equal_one_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(reach, "FEW_KEYS", 0)
+    monkeypatch.setattr(reach, "FEW_PATHS", 0)
+    test_hot_values_and_long_chains(spark, monkeypatch, 1_000_000)
+
+
+def test_few_keys_and_paths_shuffle_neither_table_nor_messages(spark, monkeypatch):
+    plans = []
+    materialize = session.materialize
+
+    def planned(df, name):
+        plans.append((name, df._jdf.queryExecution().executedPlan().toString()))
+        return materialize(df, name)
+
+    monkeypatch.setattr(session, "materialize", planned)
+    rows = [{"id": i, "_idServicio": 1, "_idTurista": i} for i in range(5)]
+    msgs = [(1, "_idServicio", {"_idServicio": 1, "_idTurista": 9}), (2, "_idTurista", {"_idTurista": 9, "_idServicio": 2}),
+            (3, "id", {"id": 2, "_idServicio": 1, "estado": "a"})]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        assert apply(spark, rows, msgs) == expected(rows, msgs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    joins = [plan for name, plan in plans if name in ("flagged-rows", "paths") and "Join" in plan and "LeftSemi" not in plan]
+    assert len(joins) > 1 and not any("SortMergeJoin" in plan for plan in joins)

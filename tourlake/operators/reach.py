@@ -32,6 +32,10 @@ ROWS_PER_BUCKET = 1_000_000
 
 _START, _END = -(2**63), 2**63 - 1  # before and after all messages
 _HOPS = 4  # messages that a path passes in one job, once few paths are left
+#: So many paths are few: they are sent to the messages, which then need no shuffle.
+FEW_PATHS = 100_000
+#: So many wanted key values are sent to a table, which then need not be shuffled by that key.
+FEW_KEYS = 500_000
 _PATH = "array<struct<slot: int, key: long, at: long, until: long, asks: boolean>>"
 
 
@@ -121,15 +125,18 @@ class Settlement:
             self.messages.groupBy("target", "slot", F.expr("keys[slot]").alias("key")).agg(
                 first.alias("move"), F.min(F.when(~F.col("moves"), F.col("seq"))).alias("calm")).select(
                 "target", "slot", "key", F.struct("move.seq", "move.all", "calm").alias("first")), "wanted-keys")
+        self.wanted_counts = {(r[0], r[1]): r[2] for r in self.wanted.groupBy("target", "slot").count().collect()}
 
     def touched(self, table: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Rows of a table that no message can reach, as they are, and the others as the start of paths."""
         keys, _ = layout(name)
         flagged = table
-        for i, column in enumerate(keys):
+        # Rows are widest after the look-ups, so those that shuffle the table come first.
+        for i in sorted(range(len(keys)), key=lambda i: -self.wanted_counts.get((name, i), 0)):
             wanted = self.wanted.where((F.col("target") == name) & (F.col("slot") == i)).select(
                 F.col("key").alias(f"_key{i}"), F.col("first").alias(f"_first{i}"))
-            flagged = flagged.join(wanted, F.col(column) == F.col(f"_key{i}"), "left")
+            few = self.wanted_counts.get((name, i), 0) <= FEW_KEYS
+            flagged = flagged.join(F.broadcast(wanted) if few else wanted, F.col(keys[i]) == F.col(f"_key{i}"), "left")
         following = F.array(*[F.col(f"_first{i}") for i in range(len(keys))])
         reached = reduce(Column.__or__, [F.col(f"_key{i}").isNotNull() for i in range(len(keys))])
         flagged = session.materialize(flagged.select(
@@ -152,6 +159,10 @@ class Settlement:
         """
         message = self.messages.where("moves and not all").select(
             "target", F.col("seq").alias("_at"), F.col("keys").alias("_keys"), F.col("data").alias("_data"), F.col("next").alias("_next"))
+        # Paths that have come to their end within a job meet an empty message.
+        none = message.sparkSession.range(1).select(
+            F.explode(F.array(*[F.lit(t) for t in schemas.TABLES])).alias("target"), F.lit(_START).alias("_at"))
+        message = message.unionByName(none, allowMissingColumns=True)
 
         def with_path(paths: DataFrame, before: str) -> DataFrame:
             return paths.withColumn("until", F.expr(
@@ -159,14 +170,18 @@ class Settlement:
                     f"concat({before}, cast(filter(transform(next, (n, i) -> if(n is null or keys[i] is null, null, struct(i, keys[i], at, until.seq, "
                     f"coalesce(n.calm < coalesce(until.seq, {_END}), false)))), p -> p is not null) as {_PATH}))"))
 
-        paths, parts, hops = with_path(starts.withColumn("first", F.col("at")), f"cast(array() as {_PATH})"), [], 1
+        paths, parts = with_path(starts.withColumn("first", F.col("at")), f"cast(array() as {_PATH})"), []
         while True:
+            paths = session.materialize(paths.withColumn("next", F.when(F.expr("not until.all"), F.col("next"))), "paths")
             parts.append(paths.where("until is null or until.all"))
             paths = paths.where("not until.all")
-            if paths.isEmpty():
+            count = paths.count()
+            if not count:
                 break
-            for _ in range(hops):
-                passed = paths.withColumn("_at", F.expr("if(until.all, null, until.seq)")).join(message, ["target", "_at"], "left")
+            few = count <= FEW_PATHS
+            for _ in range(_HOPS if few else 1):
+                passed = paths.withColumn("_at", F.expr(f"coalesce(if(until.all, null, until.seq), {_START})"))
+                passed = (F.broadcast(passed) if few else passed).join(message, ["target", "_at"])
                 on = F.col("_keys").isNotNull()
                 paths = with_path(passed.select(
                     "target", "first", "row", F.when(on, F.col("_at")).otherwise(F.col("at")).alias("at"),
@@ -175,7 +190,6 @@ class Settlement:
                     F.when(on, F.expr("transform(_keys, (k, i) -> if(k is null, next[i], _next[i]))")).otherwise(F.col("next")).alias("next"),
                     F.col("path").alias("_path"), on.alias("_on")), "_path").withColumn(
                         "path", F.when(F.col("_on"), F.col("path")).otherwise(F.col("_path"))).drop("_path", "_on")
-            paths, hops = session.materialize(paths, "paths"), _HOPS
         return reduce(DataFrame.unionByName, [p.select(
             "target", "first", "row", F.col("until.seq").alias("link"), "keys", "data", "path") for p in parts])
 
@@ -240,20 +254,23 @@ class Settlement:
         points = session.materialize(points.select("target", F.col("first").alias("seq"), "link", "keys", "data"), "meeting-points")
 
         def ahead(ends: DataFrame) -> DataFrame:
-            return ends.select("target", F.col("seq").alias("link"), F.col("link").alias("_link"), F.col("keys").alias("_keys"), F.col("data").alias("_data"))
+            # The last point of a path leads to itself: passing it again changes nothing.
+            return ends.select("target", F.col("seq").alias("link"), F.coalesce("link", "seq").alias("_link"), F.col("link").isNull().alias("_last"),
+                               F.col("keys").alias("_keys"), F.col("data").alias("_data"))
 
         # Only points that others lead to lie within paths.
         linked = points.where("link is not null").select("target", F.col("link").alias("seq")).distinct()
         within = session.materialize(points.join(linked, ["target", "seq"], "left_semi"), "paths")
         done = within.where("link is null")
         going = within.where("link is not null")
-        while not going.isEmpty():
+        while count := going.count():
             further = ahead(done.unionByName(going))
             for _ in range(3):  # a path's length shrinks to a quarter
-                going = going.join(further, ["target", "link"], "left").select(
-                    "target", "seq", F.col("_link").alias("link"), F.coalesce("_keys", "keys").alias("keys"),
-                    F.when(F.col("_data").isNull(), F.col("data")).otherwise(_later("_data", "data")).alias("data"))
-            going = session.materialize(going, "paths")
+                going = (F.broadcast(going) if count <= FEW_PATHS else going).join(further, ["target", "link"]).select(
+                    "target", "seq", F.col("_link").alias("link"), F.col("_last").alias("last"), F.col("_keys").alias("keys"),
+                    _later("_data", "data").alias("data"))
+            going = session.materialize(going.select(
+                "target", "seq", F.when(~F.col("last"), F.col("link")).alias("link"), "keys", "data"), "paths")
             done, going = done.unionByName(going.where("link is null")), going.where("link is not null")
         led = points.where("link is not null").join(ahead(done), ["target", "link"]).select(
             "target", "seq", F.col("_keys").alias("keys"), _later("_data", "data").alias("data"))
