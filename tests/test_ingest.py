@@ -169,3 +169,17 @@ def test_keys_cut_into_buckets_change_nothing(spark, odd_model, monkeypatch):
     folder = data_dir("odd")
     got = I.batch_ingest(spark, S.read_tables(spark, folder), S.read_envelopes(spark, folder), session.new_folder(spark, "state"))
     assert spark_rows(I.tables_as_rows(got)) == odd_model[0]
+
+
+def test_messages_of_several_batches_are_compared_once(spark):
+    root = session.new_folder(spark, "state")
+
+    def store(batch, *seqs):
+        rows = [(seq, "searches", None, {"intereses": "spa"}) for seq in seqs]
+        V.write_version(spark.createDataFrame(rows, I.MESSAGE), root, SI.MESSAGES, batch)
+        pending = SI._pending(spark, root)[1]
+        assert "Aggregate" not in pending._jdf.queryExecution().optimizedPlan().toString()
+        return sorted(r.seq for r in pending.collect())
+
+    assert store(0, 1, 2) == [1, 2]
+    assert store(1, 2, 3) == [1, 2, 3]

@@ -61,6 +61,16 @@ def _messages(spark: SparkSession, root: str, after: int | None = None, through:
     return V.read_all_versions(spark, root, MESSAGES, I.MESSAGE, after, through)
 
 
+def _each_once(spark: SparkSession, root: str, after: int | None = None) -> DataFrame:
+    """The messages of the batches above ``after``, each once.
+
+    A batch has each message once. Those of several batches are compared here and stored, as every table reads them.
+    """
+    messages = _messages(spark, root, after)
+    batches = [v for v in V.complete_versions(spark, root, MESSAGES) if after is None or v > after]
+    return messages if len(batches) < 2 else session.materialize(messages.dropDuplicates(["seq"]), "pending-messages")
+
+
 def _last_merge(spark: SparkSession, root: str):
     stored = V.read_version(spark, root, MERGED, MERGED_SCHEMA)
     return None if stored is None else stored.first()
@@ -70,14 +80,14 @@ def _pending(spark: SparkSession, root: str) -> tuple[int | None, DataFrame]:
     """The merge to go on from (None: the starting tables), and the messages to apply to it."""
     merged = _last_merge(spark, root)
     if merged is None:
-        return None, _messages(spark, root).dropDuplicates(["seq"])
+        return None, _each_once(spark, root)
     new = _messages(spark, root, after=merged.batch)
     early = new.where(F.col("seq") <= merged.max_seq)
     if not early.isEmpty():
         known = _messages(spark, root, through=merged.batch).select("seq")
         if not early.join(known, "seq", "left_anti").isEmpty():
-            return None, _messages(spark, root).dropDuplicates(["seq"])
-    return merged.batch, new.where(F.col("seq") > merged.max_seq).dropDuplicates(["seq"])
+            return None, _each_once(spark, root)
+    return merged.batch, _each_once(spark, root, merged.batch).where(F.col("seq") > merged.max_seq)
 
 
 def current_tables(spark: SparkSession, root: str, start: dict[str, DataFrame],
