@@ -183,3 +183,10 @@ def test_messages_of_several_batches_are_compared_once(spark):
 
     assert store(0, 1, 2) == [1, 2]
     assert store(1, 2, 3) == [1, 2, 3]
+
+
+def test_only_rejected_envelopes_are_stored_with_their_body(spark):
+    envelopes = spark.createDataFrame(
+        [(1, "queue_services", None, bytearray(b'{"serviceid": 1}')), (2, "queue_services", None, bytearray(b"{"))], schemas.ENVELOPE)
+    stored = {r.seq: r.body for r in I.parse_batch(envelopes).collect()}
+    assert stored == {1: None, 2: b"{"}

@@ -27,9 +27,10 @@ MESSAGE = T.StructType([
 
 
 def parse_batch(envelopes: DataFrame) -> DataFrame:
-    """Deduplicated, parsed envelopes, materialised once for the seven consumers."""
+    """Deduplicated, parsed envelopes, materialised once for the seven consumers; only rejected ones keep their body."""
     parsed = N.parse_envelopes(N.distinct_envelopes(envelopes))
-    kept = parsed.select("seq", "queue", "body", "target", "reason", "key_field", "key_column", "patch")
+    body = F.when(F.col("reason").isNotNull(), F.col("body")).alias("body")
+    kept = parsed.select("seq", "queue", body, "target", "reason", "key_column", "patch")
     return session.materialize(kept, "parsed-envelopes")
 
 
