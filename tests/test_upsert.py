@@ -189,6 +189,26 @@ def test_many_keys_and_paths_equal_one_at_a_time(spark, monkeypatch):
     test_hot_values_and_long_chains(spark, monkeypatch, 1_000_000)
 
 
+def test_long_paths_do_not_carry_their_steps(spark, monkeypatch):
+    """What a path has passed is stored once, however many messages follow, also when paths are many."""
+    stored = []
+    materialize = session.materialize
+
+    def kept(df, name):
+        out = materialize(df, name)
+        if name == "paths" and "path" in out.columns:
+            stored.append(out)
+        return out
+
+    monkeypatch.setattr(session, "materialize", kept)
+    monkeypatch.setattr(reach, "FEW_PATHS", 0)
+    rows = [{"id": i, "_idServicio": 1, "estado": "a"} for i in range(3)]
+    msgs = [(seq, "_idServicio", {"_idServicio": 1, "_idTurista": seq}) for seq in range(1, 9)] + [(9, "id", {"id": 1, "estado": "z"})]
+    assert apply(spark, rows, msgs) == expected(rows, msgs)
+    assert len(stored) > 8
+    assert max(r[0] for paths in stored for r in paths.selectExpr("size(path)").collect()) <= len(reach.layout("bookings")[0])
+
+
 def test_few_keys_and_paths_shuffle_neither_table_nor_messages(spark, monkeypatch):
     plans = []
     materialize = session.materialize

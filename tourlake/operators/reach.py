@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,6 +96,17 @@ def _later(new: str, old: str) -> Column:
     return F.expr(f"zip_with({new}, {old}, (new, old) -> coalesce(new, old))")
 
 
+class Followed(NamedTuple):
+    """Paths up to their next meeting point or end, and the ``steps`` they took.
+
+    A step is a wanted key value that a path's row held from ``at`` on, ``until`` the message that reached
+    the row next (null: none), and whether it ``asks`` for messages that changed no key. Paths tell whether any step does.
+    """
+
+    paths: DataFrame
+    steps: DataFrame
+
+
 class Settlement:
     """The keyed messages of a batch (``target``, ``seq``, ``slot``, ``keys``, ``data``) and what they lead to.
 
@@ -151,11 +163,11 @@ class Settlement:
         """The start of the paths of rows that messages insert."""
         return messages.select("target", F.col("seq").alias("at"), F.col("seq").alias("row"), "keys", "data", "next")
 
-    def follow(self, starts: DataFrame) -> DataFrame:
+    def follow(self, starts: DataFrame) -> Followed:
         """Follow paths to the next meeting point ``link`` (null: to their end).
 
-        ``path`` lists the wanted key values that were held on the way, each ``until`` the message that
-        reached the row next (null: none), and whether it ``asks`` for messages that changed no key.
+        What a path has passed is stored once, as ``steps``, and not carried along: a path of many
+        messages would else be written again with each of them.
         """
         message = self.messages.where("moves and not all").select(
             "target", F.col("seq").alias("_at"), F.col("keys").alias("_keys"), F.col("data").alias("_data"), F.col("next").alias("_next"))
@@ -170,33 +182,41 @@ class Settlement:
                     f"concat({before}, cast(filter(transform(next, (n, i) -> if(n is null or keys[i] is null, null, struct(i, keys[i], at, until.seq, "
                     f"coalesce(n.calm < coalesce(until.seq, {_END}), false)))), p -> p is not null) as {_PATH}))"))
 
-        paths, parts = with_path(starts.withColumn("first", F.col("at")), f"cast(array() as {_PATH})"), []
+        empty = f"cast(array() as {_PATH})"
+        paths, parts, steps = with_path(starts.withColumn("first", F.col("at")).withColumn("asks", F.lit(False)), empty), [], []
         while True:
-            paths = session.materialize(paths.withColumn("next", F.when(F.expr("not until.all"), F.col("next"))), "paths")
+            paths = session.materialize(paths.withColumn("next", F.when(F.expr("not until.all"), F.col("next"))).withColumn(
+                "asks", F.col("asks") | F.exists("path", lambda p: p["asks"])), "paths")
+            steps.append(paths.select("target", "first", "row", F.inline("path")))
             parts.append(paths.where("until is null or until.all"))
-            paths = paths.where("not until.all")
-            count = paths.count()
+            paths = paths.where("not until.all").withColumn("path", F.expr(empty))
+            count, ahead = paths.agg(F.count(F.lit(1)), F.approx_count_distinct("until.seq")).first()
             if not count:
                 break
             few = count <= FEW_PATHS
+            reached = message
+            if not few and ahead <= FEW_KEYS:
+                # Many paths often go on to few messages: only those are shuffled.
+                reached = message.join(F.broadcast(paths.select("target", F.col("until.seq").alias("_at")).distinct()), ["target", "_at"], "left_semi")
             for _ in range(_HOPS if few else 1):
                 passed = paths.withColumn("_at", F.expr(f"coalesce(if(until.all, null, until.seq), {_START})"))
-                passed = (F.broadcast(passed) if few else passed).join(message, ["target", "_at"])
+                passed = (F.broadcast(passed) if few else passed).join(reached, ["target", "_at"])
                 on = F.col("_keys").isNotNull()
                 paths = with_path(passed.select(
-                    "target", "first", "row", F.when(on, F.col("_at")).otherwise(F.col("at")).alias("at"),
+                    "target", "first", "row", "asks", F.when(on, F.col("_at")).otherwise(F.col("at")).alias("at"),
                     F.when(on, _later("_keys", "keys")).otherwise(F.col("keys")).alias("keys"),
                     F.when(on, _later("_data", "data")).otherwise(F.col("data")).alias("data"),
                     F.when(on, F.expr("transform(_keys, (k, i) -> if(k is null, next[i], _next[i]))")).otherwise(F.col("next")).alias("next"),
                     F.col("path").alias("_path"), on.alias("_on")), "_path").withColumn(
                         "path", F.when(F.col("_on"), F.col("path")).otherwise(F.col("_path"))).drop("_path", "_on")
-        return reduce(DataFrame.unionByName, [p.select(
-            "target", "first", "row", F.col("until.seq").alias("link"), "keys", "data", "path") for p in parts])
+        return Followed(reduce(DataFrame.unionByName, [p.select(
+            "target", "first", "row", F.col("until.seq").alias("link"), "keys", "data", "asks") for p in parts]),
+            reduce(DataFrame.unionByName, steps))
 
-    def spans(self, paths: DataFrame) -> DataFrame:
+    def spans(self, steps: DataFrame) -> DataFrame:
         """From when until when key values are held."""
-        return paths.select("target", F.explode("path").alias("p")).groupBy("target", "p.slot", "p.key", F.col("p.at").alias("time")).agg(
-            F.max(F.coalesce("p.until", F.lit(_END))).alias("until"))
+        return steps.groupBy("target", "slot", "key", F.col("at").alias("time")).agg(
+            F.max(F.coalesce("until", F.lit(_END))).alias("until"))
 
     def unreached(self, messages: DataFrame, spans: DataFrame) -> DataFrame:
         """``target`` and ``seq`` of the messages whose key value nothing holds at their turn."""
@@ -209,35 +229,34 @@ class Settlement:
         """The last ``keys`` and ``data`` of all rows that messages reach or insert."""
         some, whole = self.messages.where("not all"), self.messages.where("all")
         stored, points = self.follow(stored), self.follow(self.births(whole))
-        certain = session.materialize(self.spans(stored.unionByName(points)), "held-keys")
+        certain = session.materialize(self.spans(stored.steps.unionByName(points.steps)), "held-keys")
         undecided = session.materialize(some.join(self.unreached(some, certain), ["target", "seq"], "left_semi"), "undecided")
         rows = [stored]
         while not undecided.isEmpty():
             possible = self.follow(self.births(undecided))
-            free = session.materialize(self.unreached(undecided, self.spans(possible)), "inserting")
+            free = session.materialize(self.unreached(undecided, self.spans(possible.steps)), "inserting")
             # What a message leads to if it inserts a row is known from following all undecided ones.
-            inserted = possible.join(free.withColumnRenamed("seq", "first"), ["target", "first"], "left_semi")
+            inserted = Followed(*[part.join(free.withColumnRenamed("seq", "first"), ["target", "first"], "left_semi") for part in possible])
             rows.append(inserted)
-            new = session.materialize(self.spans(inserted), "held-keys")
+            new = session.materialize(self.spans(inserted.steps), "held-keys")
             certain = certain.unionByName(new)
             left = undecided.join(free, ["target", "seq"], "left_anti")
             undecided = session.materialize(left.join(self.unreached(left, new), ["target", "seq"], "left_semi"), "undecided")
         last = self.last_values(self.with_calm(points))
         inserting = self.unreached(whole, certain).join(last, ["target", "seq"]).select("target", "keys", F.expr("data.value").alias("data"))
-        paths = session.materialize(self.with_calm(reduce(DataFrame.unionByName, rows)).select(
+        paths = session.materialize(self.with_calm(Followed(*[reduce(DataFrame.unionByName, parts) for parts in zip(*rows, strict=True)])).select(
             "target", "link", F.when(F.col("link").isNull(), F.col("keys")).alias("keys"), F.expr("data.value").alias("data")), "followed-rows")
         ends = last.select("target", F.col("seq").alias("link"), F.col("keys").alias("_keys"), F.expr("data.value").alias("_data"))
         met = paths.where("link is not null").drop("keys").join(ends, ["target", "link"]).select(
             "target", F.col("_keys").alias("keys"), _later("_data", "data").alias("data"))
         return paths.where("link is null").drop("link").unionByName(met).unionByName(inserting)
 
-    def with_calm(self, paths: DataFrame) -> DataFrame:
+    def with_calm(self, followed: Followed) -> DataFrame:
         """Add to the data of paths what messages sent that changed no key."""
         calm = self.messages.where("not moves and exists(data, d -> d is not null)").select(
             "target", "slot", F.expr("keys[slot]").alias("key"), F.col("seq").alias("time"), "data")
-        asks = F.exists("path", lambda p: p["asks"])
-        asked = paths.where(asks).select("target", "first", "row", F.explode("path").alias("p")).where("p.asks").select(
-            "target", "first", "row", "p.slot", "p.key", "p.at", F.coalesce("p.until", F.lit(_END)).alias("time"))
+        paths, steps = followed
+        asked = steps.where("asks").select("target", "first", "row", "slot", "key", "at", F.coalesce("until", F.lit(_END)).alias("time"))
         events = calm.withColumn("kind", F.lit(0)).unionByName(
             asked.select("target", "slot", "key", "time").distinct().withColumn("kind", F.lit(1)), allowMissingColumns=True)
         width = max(len(layout(t)[1]) for t in schemas.TABLES)
@@ -245,9 +264,9 @@ class Settlement:
             "kind = 1").drop("kind", "data")
         sent = asked.join(answers, ["target", "slot", "key", "time"]).groupBy("target", "first", "row").agg(F.array(*[
             F.max(F.when(F.col(f"_last{i}.time") > F.col("at"), F.col(f"_last{i}"))) for i in range(width)]).alias("_sent"))
-        changed = paths.where(asks).join(sent, ["target", "first", "row"], "left").withColumn("data", F.expr(
+        changed = paths.where("asks").join(sent, ["target", "first", "row"], "left").withColumn("data", F.expr(
             "transform(data, (d, i) -> if(d is null or _sent[i].time > d.time, coalesce(_sent[i], d), d))")).drop("_sent")
-        return paths.where(~asks).unionByName(changed).drop("path")
+        return paths.where("not asks").unionByName(changed).drop("asks")
 
     def last_values(self, points: DataFrame) -> DataFrame:
         """Each meeting point ``seq`` with the ``keys`` and ``data`` that its rows end with."""
