@@ -4,6 +4,7 @@ import pytest
 import sequential_model as sm
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tourlake import schemas, session
 from tourlake.operators import reach
@@ -229,3 +230,40 @@ def test_few_keys_and_paths_shuffle_neither_table_nor_messages(spark, monkeypatc
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     joins = [plan for name, plan in plans if name in ("flagged-rows", "paths") and "Join" in plan and "LeftSemi" not in plan]
     assert len(joins) > 1 and not any("SortMergeJoin" in plan for plan in joins)
+
+
+@pytest.mark.parametrize("few_paths", [0, 100_000])
+def test_long_paths_read_only_messages_ahead(spark, monkeypatch, few_paths):
+    ahead = []
+    materialize = session.materialize
+
+    def counted(df, name):
+        out = materialize(df, name)
+        if name == "messages-ahead":
+            ahead.append(out.count())
+        return out
+
+    monkeypatch.setattr(session, "materialize", counted)
+    monkeypatch.setattr(reach, "FEW_MESSAGES", 0)
+    monkeypatch.setattr(reach, "FEW_PATHS", few_paths)
+    rows = [{"id": i, "_idServicio": i, "estado": "x"} for i in range(40)]
+    # Most rows are reached once, service 1 by message after message.
+    msgs = [(i, "id", {"id": i, "_idTurista": i}) for i in range(2, 40)]
+    msgs += [(100 + i, "_idServicio", {"_idServicio": 1, "_idTurista": 100 + i}) for i in range(4)]
+    assert apply(spark, rows, msgs) == expected(rows, msgs)
+    assert ahead and max(ahead) <= 4
+
+
+def test_only_frequent_keys_are_cut_into_buckets(spark, monkeypatch):
+    monkeypatch.setattr(reach, "ROWS_PER_BUCKET", 2)
+
+    def maxima(rows):
+        events = spark.createDataFrame([("bookings", 0, key, time, 0) for key, time in rows], "target string, slot int, key long, time long, kind int")
+        found = reach.running_max(events, {"last": F.col("time")}, 5)
+        return {(r["key"], r["time"]): r["last"] for r in found.collect()}, found._jdf.queryExecution().optimizedPlan().toString()
+
+    found, plan = maxima([(key, time) for key in range(5) for time in (key, key + 10)])
+    assert found == {(key, time): None if time == key else key for key in range(5) for time in (key, key + 10)}
+    assert "Join" not in plan
+    found, _ = maxima([(7, time) for time in range(9)] + [(8, 3), (8, 5)])
+    assert found == {(7, time): time - 1 if time else None for time in range(9)} | {(8, 3): None, (8, 5): 3}

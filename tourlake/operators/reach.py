@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 
 from tourlake import schemas, session
 
-#: Messages of one key that a task sorts, on average.
+#: Messages of one key that a task sorts at most, on average.
 ROWS_PER_BUCKET = 1_000_000
 
 _START, _END = -(2**63), 2**63 - 1  # before and after all messages
-_HOPS = 4  # messages that a path passes in one job, once few paths are left
+_HOPS = 8  # messages that a path passes in one job, once few paths are left
 #: So many paths are few: they are sent to the messages, which then need no shuffle.
 FEW_PATHS = 100_000
+#: So many messages are few: they are read again and again without looking for those that paths can still meet.
+FEW_MESSAGES = 10_000
 #: So many wanted key values are sent to a table, which then need not be shuffled by that key.
 FEW_KEYS = 500_000
 _PATH = "array<struct<slot: int, key: long, at: long, until: long, asks: boolean>>"
@@ -66,29 +68,33 @@ def from_arrays(rows: DataFrame, table: str) -> DataFrame:
 def running_max(events: DataFrame, values: dict[str, Column], buckets: int, descending: bool = False) -> DataFrame:
     """Add the greatest of each of the ``values`` among the events before each one, of the same ``target``, ``slot`` and ``key``.
 
-    Events follow each other by ``time``, then ``kind``. Each key's events are cut into buckets by time;
-    the maxima of whole buckets then pass from one to the next.
+    Events follow each other by ``time``, then ``kind``. A task sorts the events of a key. Only keys with more
+    than ``ROWS_PER_BUCKET`` are cut into buckets by time; the maxima of whole buckets then pass from one to the next.
     """
     group = ["target", "slot", "key"]
     order = [F.desc("time"), F.desc("kind")] if descending else ["time", "kind"]
-    if buckets == 1:
-        window = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return events.select("*", *[F.max(value).over(window).alias(name) for name, value in values.items()])
-    span = events.where(F.col("time").between(_START + 1, _END - 1)).agg(F.min("time"), F.max("time")).first()
-    width = max(1, ((span[1] or 0) - (span[0] or 0)) // buckets + 1)
-    low = span[0] or 0
+
+    def within(*part: str) -> Window:
+        return Window.partitionBy(*group, *part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+    frequent = None if buckets == 1 else session.materialize(
+        events.groupBy(*group).count().where(F.col("count") > ROWS_PER_BUCKET).select(*group, F.lit(True).alias("_cut")), "frequent-keys")
+    if frequent is None or frequent.isEmpty():
+        return events.select("*", *[F.max(value).over(within()).alias(name) for name, value in values.items()])
+    cut = events.join(F.broadcast(frequent), group, "left")
+    low, high = cut.where("_cut").where(F.col("time").between(_START + 1, _END - 1)).agg(
+        F.coalesce(F.min("time"), F.lit(0)), F.coalesce(F.max("time"), F.lit(0))).first()
+    width = (high - low) // buckets + 1
     bucket = F.when(F.col("time") < low, -1).when(F.col("time") == _END, buckets).otherwise(
         F.floor((F.col("time") - F.lit(low)) / width))
-    events = events.withColumn("_bucket", bucket.cast("long"))
-    window = Window.partitionBy(*group, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    cut = cut.withColumn("_bucket", F.when(F.col("_cut"), bucket.cast("long")))
     before = Window.partitionBy(*group).orderBy(F.desc("_bucket") if descending else "_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
-    whole = events.groupBy(*group, "_bucket").agg(*[F.max(value).alias(f"_whole_{name}") for name, value in values.items()]).select(
+    whole = cut.where("_cut").groupBy(*group, "_bucket").agg(*[F.max(value).alias(f"_whole_{name}") for name, value in values.items()]).select(
         *group, "_bucket", *[F.max(f"_whole_{name}").over(before).alias(f"_before_{name}") for name in values])
-    within = events.select("*", *[F.max(value).over(window).alias(f"_within_{name}") for name, value in values.items()])
-    return within.join(whole, [*group, "_bucket"]).select(
-        *[c for c in events.columns if c != "_bucket"],
-        *[F.greatest(f"_within_{name}", f"_before_{name}").alias(name) for name in values])
+    parts = cut.select("*", *[F.max(value).over(within("_bucket")).alias(f"_within_{name}") for name, value in values.items()])
+    return parts.join(F.broadcast(whole), [*group, "_bucket"], "left").select(
+        *events.columns, *[F.greatest(f"_within_{name}", f"_before_{name}").alias(name) for name in values])
 
 
 def _later(new: str, old: str) -> Column:
@@ -115,6 +121,7 @@ class Settlement:
     """
 
     def __init__(self, messages: DataFrame, count: int):
+        self.count = count
         self.buckets = max(1, math.ceil(count / ROWS_PER_BUCKET))
         messages = messages.withColumn("moves", F.size(F.filter("keys", F.isnotnull)) > 1).withColumn(
             "all", F.forall("keys", F.isnotnull))
@@ -174,7 +181,7 @@ class Settlement:
         # Paths that have come to their end within a job meet an empty message.
         none = message.sparkSession.range(1).select(
             F.explode(F.array(*[F.lit(t) for t in schemas.TABLES])).alias("target"), F.lit(_START).alias("_at"))
-        message = message.unionByName(none, allowMissingColumns=True)
+        left, hops = self.count, 1 if self.count > FEW_MESSAGES else _HOPS
 
         def with_path(paths: DataFrame, before: str) -> DataFrame:
             return paths.withColumn("until", F.expr(
@@ -194,11 +201,18 @@ class Settlement:
             if not count:
                 break
             few = count <= FEW_PATHS
-            reached = message
+            if len(parts) > 1 and hops == 1:
+                # Paths go on to messages that they or the messages before these lead to. All others are done with.
+                led = [paths.select("target", F.explode("next.seq").alias("_at")), message.select("target", F.explode("_next.seq").alias("_at"))]
+                message = session.materialize(message.join(
+                    reduce(DataFrame.unionByName, led).where("_at is not null").distinct(), ["target", "_at"], "left_semi"), "messages-ahead")
+                before, left = left, message.count()
+                hops = _HOPS if few and (left <= FEW_MESSAGES or 2 * left > before) else 1
+            reached = message.unionByName(none, allowMissingColumns=True)
             if not few and ahead <= FEW_KEYS:
                 # Many paths often go on to few messages: only those are shuffled.
-                reached = message.join(F.broadcast(paths.select("target", F.col("until.seq").alias("_at")).distinct()), ["target", "_at"], "left_semi")
-            for _ in range(_HOPS if few else 1):
+                reached = reached.join(F.broadcast(paths.select("target", F.col("until.seq").alias("_at")).distinct()), ["target", "_at"], "left_semi")
+            for _ in range(hops if few else 1):
                 passed = paths.withColumn("_at", F.expr(f"coalesce(if(until.all, null, until.seq), {_START})"))
                 passed = (F.broadcast(passed) if few else passed).join(reached, ["target", "_at"])
                 on = F.col("_keys").isNotNull()
@@ -228,8 +242,10 @@ class Settlement:
     def settle(self, stored: DataFrame) -> DataFrame:
         """The last ``keys`` and ``data`` of all rows that messages reach or insert."""
         some, whole = self.messages.where("not all"), self.messages.where("all")
-        stored, points = self.follow(stored), self.follow(self.births(whole))
-        certain = session.materialize(self.spans(stored.steps.unionByName(points.steps)), "held-keys")
+        followed = self.follow(stored.unionByName(self.births(whole)))
+        stored, points = (Followed(*[part.where(F.col("first") == _START if old else F.col("first") != _START) for part in followed])
+                          for old in (True, False))
+        certain = session.materialize(self.spans(followed.steps), "held-keys")
         undecided = session.materialize(some.join(self.unreached(some, certain), ["target", "seq"], "left_semi"), "undecided")
         rows = [stored]
         while not undecided.isEmpty():
