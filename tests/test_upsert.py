@@ -267,3 +267,19 @@ def test_only_frequent_keys_are_cut_into_buckets(spark, monkeypatch):
     assert "Join" not in plan
     found, _ = maxima([(7, time) for time in range(9)] + [(8, 3), (8, 5)])
     assert found == {(7, time): time - 1 if time else None for time in range(9)} | {(8, 3): None, (8, 5): 3}
+
+
+def test_many_folded_patches_meet_unsorted_rows(spark, monkeypatch):
+    monkeypatch.setattr(reach, "FEW_KEYS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many messages
+    try:
+        merged = U.ordered_upsert(table(spark, [{"id": 1, "estado": "x"}, {"id": 1}, {"_idServicio": 5}, {"id": 2}]),
+                                  patches(spark, [(1, "id", {"id": 1, "estado": "a"}), (2, "id", {"id": 3})]), "id", COLS)
+        plan = merged._jdf.queryExecution().executedPlan().toString().splitlines()
+        got = {(tuple(r), n) for r, n in collections.Counter(merged.collect()).items()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert got == {((1, None, None, "a"), 2), ((None, 5, None, None), 1), ((2, None, None, None), 1), ((3, None, None, None), 1)}
+    joins = [line for line in plan if "LeftOuter" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)

@@ -72,6 +72,9 @@ def insert_missing(table: DataFrame, folded: DataFrame, key: str, columns: list[
 def ordered_upsert(table: DataFrame, patches: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Apply patches that all key on ``key``: fold, update matching rows, insert the rest."""
     folded = session.materialize(fold_patches(patches, key, columns), "folded-patches")
+    if folded.count() > reach.FEW_KEYS:
+        # Tasks then hold the folded patches of their keys instead of sorting the table's rows.
+        folded = folded.hint("shuffle_hash")
     return partial_update(table, folded, key, columns).unionByName(insert_missing(table, folded, key, columns))
 
 
